@@ -73,6 +73,9 @@ FEATURE_COLUMNS_SQL = (
     "bb_width, bb_signal, rsi_14, rsi_signal, volume_spike, price_gap_pct, gap_flag"
 )
 
+CURRENT_BARS_SQL = f"""WITH {CURRENT_BARS_CTE}
+SELECT date, open, high, low, close, volume, symbol FROM b"""
+
 FEATURES_SQL = _with(f"SELECT {FEATURE_COLUMNS_SQL} FROM f")
 
 SMA_SQL = _with("SELECT symbol, date, sma_20 FROM f")

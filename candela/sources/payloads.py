@@ -132,7 +132,8 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
     return kinds.select("*", reason.alias("reason")).drop("_j")
 
 
-def _bars_of(judged: DataFrame, *keep: str) -> DataFrame:
+def judged_bars(judged: DataFrame, *keep: str) -> DataFrame:
+    """The bars of the accepted payloads among judged ones; ``keep`` names extra columns."""
     accepted = judged.filter(F.col("reason_kind").isNull())
     day = accepted.select(*keep, "symbol", F.explode("_days").alias("_d"))
     values = [
@@ -147,7 +148,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
     The symbol is the one that was requested, never the one the body claims.
     """
-    return _bars_of(judge_payloads(payloads), "fetch_id")
+    return judged_bars(judge_payloads(payloads), "fetch_id")
 
 
 def reject_payloads(payloads: DataFrame) -> DataFrame:
@@ -177,7 +178,7 @@ def latest_payloads(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
 
 def ingest_bars(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
     """The bars an ingest run lands: each tracked symbol's latest payload, when it is accepted."""
-    return _bars_of(judge_payloads(latest_payloads(payloads, tracked))).select(*BAR_COLUMNS)
+    return judged_bars(judge_payloads(latest_payloads(payloads, tracked))).select(*BAR_COLUMNS)
 
 
 def refresh_rejections(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
