@@ -25,6 +25,9 @@ MESSAGE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
 # The symbol field must hold a JSON string, not a number, object or null.
 STRING_SYMBOL_PATTERN = r"\"symbol\"\s*:\s*\""
 
+# Columns of a decoded bar record.
+DECODED_COLUMNS = ["msg_id", "published_at", "date", "symbol", *PRICE_COLUMNS]
+
 _CORRUPT = "_corrupt_record"
 # Numbers are read as text and cast afterwards: a value that is not a number then yields a
 # NULL field instead of spoiling the whole record.
