@@ -73,4 +73,4 @@ def ticker_tape(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "ticker_tape")
     sink = f"{folder}/lines"
     jobs.run_to_end(jobs.ticker_stream(topic_source(spark, data_dir), sink, f"{folder}/_checkpoint"))
-    return spark.read.schema("msg_id BIGINT, line STRING").parquet(sink)
+    return jobs.read_ticker_lines(spark, sink)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
+from candela.functions.columns import evaluate_once
 from candela.functions.rounding import nan_to_null
 from candela.operators.bars import keep_tracked
 from candela.schemas import BAR_COLUMNS, PRICE_COLUMNS
@@ -74,8 +75,8 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
     ``_days`` is the series as an array of (day, values) in provider order, values as text.
     """
     body = F.col("body")
-    parsed = payloads.select(
-        "*", F.from_json(body, _BODY_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_j")
+    parsed = evaluate_once(
+        payloads, F.from_json(body, _BODY_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}), "_j"
     )
 
     series = F.col("_j").getField(SERIES_KEY)
@@ -86,7 +87,7 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
             F.map_values(F.from_json(e["value"], "map<string,string>")).alias("vals"),
         ),
     )
-    with_days = parsed.select("*", days.alias("_days"))
+    with_days = evaluate_once(parsed, days, "_days")
 
     is_object = (
         body.isNotNull()

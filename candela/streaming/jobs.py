@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from candela.operators.indicators import compute_features
+from candela.plans.tables import spread_small_input
 from candela.schemas import BAR_COLUMNS, DECODED_BAR_SCHEMA, FEATURE_SCHEMA, MESSAGE_SCHEMA
 from candela.sources.feature_files import read_features, write_features
 from candela.streaming.topic import bad_records, decode_bars, latest_bars, records_from_kafka, ticker_tape
@@ -55,7 +56,7 @@ def land_topic(records: DataFrame, folder: str, checkpoint: str, trigger: dict |
     one sub-folder per micro-batch, copies included."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = spread_small_input(batch).persist()
         _write_batch(decode_bars(batch), f"{folder}/{LANDED}", batch_id)
         _write_batch(bad_records(batch), f"{folder}/{QUARANTINE}", batch_id)
         batch.unpersist()
@@ -75,14 +76,21 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append one ticker line per decodable record to the Parquet folder ``sink``.
+    """Append one ticker line per decodable record to ``sink``, one folder per micro-batch.
 
-    The file sink commits each micro-batch once, so a restart neither loses nor repeats lines.
+    A retried batch overwrites its own folder, so a restart neither loses nor repeats lines.
     Malformed records give no line and never stop the stream.
     """
-    lines = ticker_tape(records)
-    writer = lines.writeStream.format("parquet").option("path", sink).outputMode("append")
-    return _start(writer, checkpoint, trigger)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(ticker_tape(spread_small_input(batch)), sink, batch_id)
+
+    return _start(records.writeStream.foreachBatch(each_batch), checkpoint, trigger)
+
+
+def read_ticker_lines(spark: SparkSession, sink: str) -> DataFrame:
+    """The lines ``ticker_stream`` appended."""
+    return spark.read.schema("msg_id BIGINT, line STRING").parquet(sink).drop("batch")
 
 
 def stream_features(records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -110,7 +118,7 @@ def stream_features(records: DataFrame, folder: str, checkpoint: str, trigger: d
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = spread_small_input(batch).persist()
         _write_batch(bad_records(batch), f"{folder}/{QUARANTINE}", batch_id)
         fresh = latest_bars(decode_bars(batch))
         touched = fresh.select("symbol").distinct()

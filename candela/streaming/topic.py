@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from candela.functions.columns import evaluate_once
 from candela.functions.rounding import nan_to_null
 from candela.schemas import PRICE_COLUMNS
 
@@ -39,8 +40,8 @@ _VALUE_SCHEMA = StructType(
 
 def _decoded(records: DataFrame) -> DataFrame:
     value = F.col("value")
-    parsed = records.select(
-        "*", F.from_json(value, _VALUE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_m")
+    parsed = evaluate_once(
+        records, F.from_json(value, _VALUE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}), "_m"
     )
     m = F.col("_m")
     day_text = m["date"]
