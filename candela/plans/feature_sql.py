@@ -1,4 +1,4 @@
-"""Reference SQL for the feature queries, written for DuckDB over views named after the tables.
+"""Expected-result SQL for the feature queries, written for DuckDB over views named after the tables.
 
 Each constant states what the Spark query of the same name in ``feature_queries`` returns. The
 tests run both and compare. All share the current-bars CTE and the features CTE below. ``r2`` is

@@ -52,15 +52,15 @@ def ingest(store: BarStore, payloads: DataFrame, tracked: DataFrame) -> DataFram
 
     An accepted payload replaces all of its symbol's stored bars, even dates it lacks; a
     rejected one leaves them as they were and adds a row to the ``rejections`` table. The
-    latest payloads are judged once and checkpointed to the shared folder, so the bars, the
+    latest payloads are classified once and checkpointed to the shared folder, so the bars, the
     rejections and the report read one result.
     """
     shared_folder(store.spark)
-    judged = pl.judge_payloads(pl.latest_payloads(payloads, tracked)).checkpoint()
-    accepted = pl.judged_bars(judged)
+    classified = pl.classify_payloads(pl.latest_payloads(payloads, tracked)).checkpoint()
+    accepted = pl.classified_bars(classified)
     store.replace_bars(accepted)
     store.write_table(
-        judged.filter(F.col("reason_kind").isNotNull()).select(
+        classified.filter(F.col("reason_kind").isNotNull()).select(
             "symbol", "fetch_id", "status", "reason_kind", "reason"
         ),
         REJECTIONS,

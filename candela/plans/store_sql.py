@@ -1,4 +1,4 @@
-"""Reference SQL for the store queries that SQL can state, for DuckDB over the table views."""
+"""Expected-result SQL for the store queries that SQL can state, for DuckDB over the table views."""
 
 from __future__ import annotations
 

@@ -69,7 +69,7 @@ def _unique_days(entries: Column) -> Column:
     return F.when(has_repeats, F.reverse(last_only)).otherwise(entries)
 
 
-def judge_payloads(payloads: DataFrame) -> DataFrame:
+def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Payload rows with ``reason_kind`` and ``reason`` (NULL when accepted) and ``_days``.
 
     ``_days`` is the series as an array of (day, values) in provider order, values as text.
@@ -133,9 +133,9 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
     return kinds.select("*", reason.alias("reason")).drop("_j")
 
 
-def judged_bars(judged: DataFrame, *keep: str) -> DataFrame:
-    """The bars of the accepted payloads among judged ones; ``keep`` names extra columns."""
-    accepted = judged.filter(F.col("reason_kind").isNull())
+def classified_bars(classified: DataFrame, *keep: str) -> DataFrame:
+    """The bars of the accepted payloads among classified ones; ``keep`` names extra columns."""
+    accepted = classified.filter(F.col("reason_kind").isNull())
     day = accepted.select(*keep, "symbol", F.explode("_days").alias("_d"))
     values = [
         nan_to_null(F.col("_d.vals").getItem(i).try_cast("double")).alias(name)
@@ -149,13 +149,13 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
     The symbol is the one that was requested, never the one the body claims.
     """
-    return judged_bars(judge_payloads(payloads), "fetch_id")
+    return classified_bars(classify_payloads(payloads), "fetch_id")
 
 
 def reject_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload that fails, with the first failure kind that applies and a reason."""
     return (
-        judge_payloads(payloads)
+        classify_payloads(payloads)
         .filter(F.col("reason_kind").isNotNull())
         .select("fetch_id", "symbol", "status", "reason_kind", "reason")
     )
@@ -179,13 +179,13 @@ def latest_payloads(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
 
 def ingest_bars(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
     """The bars an ingest run lands: each tracked symbol's latest payload, when it is accepted."""
-    return judged_bars(judge_payloads(latest_payloads(payloads, tracked))).select(*BAR_COLUMNS)
+    return classified_bars(classify_payloads(latest_payloads(payloads, tracked))).select(*BAR_COLUMNS)
 
 
 def refresh_rejections(payloads: DataFrame, tracked: DataFrame) -> DataFrame:
     """Tracked symbols whose latest payload failed, with the kind of failure."""
     return (
-        judge_payloads(latest_payloads(payloads, tracked))
+        classify_payloads(latest_payloads(payloads, tracked))
         .filter(F.col("reason_kind").isNotNull())
         .select("symbol", "fetch_id", "status", "reason_kind", "reason")
     )

@@ -1,4 +1,4 @@
-"""Each indicator and report query equals its reference SQL on the small and the odd tables."""
+"""Each indicator and report query equals its expected SQL on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from candela.plans import feature_queries as q
 from candela.plans import feature_sql as sql
 from tests.conftest import assert_matches_sql, data_dir
 
-# (query, reference SQL, whether the row order is part of the result)
+# (query, expected SQL, whether the row order is part of the result)
 CASES = [
     (q.sma, sql.SMA_SQL, False),
     (q.avg_volume, sql.AVG_VOLUME_SQL, False),
@@ -49,7 +49,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("query,reference,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, folder, query, reference, ordered):
+@pytest.mark.parametrize("query,expected_sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+def test_query_matches_expected_sql(spark, folder, query, expected_sql, ordered):
     d = data_dir(folder)
-    assert_matches_sql(query(spark, d), d, reference, ordered=ordered, rel=1e-9, absolute=1e-7)
+    assert_matches_sql(query(spark, d), d, expected_sql, ordered=ordered, rel=1e-9, absolute=1e-7)

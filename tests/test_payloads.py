@@ -1,4 +1,4 @@
-"""Payload judging and unnesting, against a plain-Python reading of the same bodies."""
+"""Payload classifying and unnesting, against a plain-Python reading of the same bodies."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ def _date_ok(k: str) -> bool:
         return False
 
 
-def brute_judge(status, body):
+def brute_classify(status, body):
     """(kind, rows) for one payload, written directly from the acceptance rules."""
     if status >= 400:
         return "http_error", []
@@ -65,7 +65,7 @@ def test_parse_and_reject_match_brute_force(spark, folder):
     d = data_dir(folder)
     want_bars, want_rejects = [], []
     for fetch_id, symbol, status, body in _payload_rows(d):
-        kind, rows = brute_judge(status, body)
+        kind, rows = brute_classify(status, body)
         if kind is None:
             want_bars += [(fetch_id, r[0], *r[1:], symbol) for r in rows]
         else:

@@ -18,7 +18,7 @@ from candela.schemas import BAR_SCHEMA, LANDED_BAR_SCHEMA, PAYLOAD_SCHEMA
 from candela.sources.bar_files import read_bars_csv, write_bars_csv
 from candela.sources.store import BarStore
 from tests.conftest import assert_matches_sql, assert_rows_match, data_dir, duck
-from tests.test_payloads import brute_judge
+from tests.test_payloads import brute_classify
 
 ROUND_TRIPS = [
     (q.write_bars_csv, store_sql.WRITE_BARS_CSV_SQL),
@@ -31,10 +31,10 @@ ROUND_TRIPS = [
 ]
 
 
-@pytest.mark.parametrize("query,reference", ROUND_TRIPS, ids=[c[0].__name__ for c in ROUND_TRIPS])
-def test_round_trip_matches_reference_sql(spark, query, reference):
+@pytest.mark.parametrize("query,expected_sql", ROUND_TRIPS, ids=[c[0].__name__ for c in ROUND_TRIPS])
+def test_round_trip_matches_expected_sql(spark, query, expected_sql):
     d = data_dir("odd")
-    assert_matches_sql(query(spark, d), d, reference, rel=1e-9, absolute=1e-7)
+    assert_matches_sql(query(spark, d), d, expected_sql, rel=1e-9, absolute=1e-7)
 
 
 def test_csv_write_replaces_only_written_symbols(spark):
@@ -69,7 +69,7 @@ def _brute_new_bars(folder):
     new = []
     accepted = set()
     for symbol, (_, status, body) in latest.items():
-        kind, rows = brute_judge(status, body)
+        kind, rows = brute_classify(status, body)
         if kind is None:
             accepted.add(symbol)
             new += [(r[0], *r[1:], symbol) for r in rows]

@@ -18,7 +18,7 @@ from tests.test_topic import _records, brute_decode
 
 
 def _expected_features(folder):
-    """Features by the reference SQL over the newest bar per (symbol, date), decoded by hand."""
+    """Features by the expected SQL over the newest bar per (symbol, date), decoded by hand."""
     newest = {}
     for msg_id, published, value in _records(folder):
         dec = brute_decode(value)
