@@ -39,11 +39,14 @@ def land_bars(store: BarStore, landed: DataFrame) -> None:
 def cleanup(store: BarStore, tracked: DataFrame) -> DataFrame:
     """Remove symbols no longer tracked from the bar and feature layers.
 
-    Returns the (layer, symbol) rows removed. The list is written before anything is dropped,
-    so the report survives the removal it describes.
+    Returns the (layer, symbol) rows removed. The list is written before anything is removed,
+    so the report survives the removal it describes. When nothing is stale, nothing is
+    rewritten.
     """
     report = store.write_table(stale_symbols(store.bars(), tracked, layers=(BARS, FEATURES)), CLEANUP_REPORT)
-    store.drop_symbols(report)
+    if not report.isEmpty():
+        shared_folder(store.spark)
+        store.keep_only(symbols_of(tracked))
     return report
 
 

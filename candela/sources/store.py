@@ -10,8 +10,8 @@ Tables, all partitioned by ``symbol`` where they hold per-symbol data:
 * ``bar_features`` - the published table every query endpoint reads.
 
 Per-symbol replacement is a dynamic partition overwrite: a write replaces exactly the symbols it
-holds. Removing symbols drops their partitions through the catalog, which owns the files of a
-managed table.
+holds. Removing symbols rewrites a layer with the remaining symbols in a full overwrite, so the
+catalog, which owns the files of a managed table, drops the others' partitions.
 """
 
 from __future__ import annotations
@@ -35,8 +35,6 @@ _FEATURES_DDL = (
     "bb_signal STRING, rsi_14 DOUBLE, rsi_signal STRING, volume_spike BOOLEAN, "
     "price_gap_pct DOUBLE, gap_flag BOOLEAN, symbol STRING"
 )
-# Partitions dropped per ALTER TABLE statement.
-_DROP_BATCH = 500
 
 
 def _literal(text: str) -> str:
@@ -79,26 +77,30 @@ class BarStore:
     # --- writing ---------------------------------------------------------------------------
 
     @contextmanager
-    def _per_symbol_overwrite(self):
+    def _overwrite_mode(self, mode: str):
         # A table insert takes its overwrite mode from the session; scope it to this write.
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
+        self.spark.conf.set(key, mode)
         try:
             yield
         finally:
             self.spark.conf.set(key, previous)
 
-    def _replace_partitions(self, df: DataFrame, name: str) -> None:
+    def _insert(self, df: DataFrame, name: str, mode: str) -> None:
         target = self.table(name)
         ordered = df.select(*self.spark.table(target).columns)
-        with self._per_symbol_overwrite():
+        with self._overwrite_mode(mode):
             (
                 ordered.repartition("symbol")
                 .sortWithinPartitions("symbol", "date")
                 .write.insertInto(target, overwrite=True)
             )
 
+    def _replace_partitions(self, df: DataFrame, name: str) -> None:
+        # Dynamic: only the symbols present in ``df`` are replaced.
+        self._insert(df, name, "dynamic")
+
     def replace_bars(self, bars: DataFrame) -> None:
         """Replace the stored bars of every symbol in ``bars``; other symbols keep theirs."""
         self._replace_partitions(bars.select(*BAR_COLUMNS), BARS)
@@ -112,19 +114,17 @@ class BarStore:
         df.write.mode("overwrite").format("parquet").saveAsTable(self.table(name))
         return self.spark.table(self.table(name))
 
-    def drop_symbols(self, symbols: DataFrame, layers=(BARS, FEATURES)) -> None:
-        """Drop the partitions of the given symbols from each layer.
+    def keep_only(self, symbols: DataFrame, layers=(BARS, FEATURES)) -> None:
+        """Rewrite each layer with only the rows of ``symbols``; every other symbol's partition
+        is removed.
 
-        The list of partitions to drop is partition metadata, which the catalog keeps on the
-        driver anyway; it holds one short name per stale symbol.
+        The kept rows are checkpointed to the shared folder first, which cuts the plan off from
+        the table it then overwrites in full. The work is spread over the cluster; no list of
+        symbols passes through the driver.
         """
-        names = [r.symbol for r in symbols.select("symbol").distinct().collect()]
         for layer in layers:
-            for start in range(0, len(names), _DROP_BATCH):
-                specs = ", ".join(
-                    f"PARTITION (symbol = {_literal(s)})" for s in names[start : start + _DROP_BATCH]
-                )
-                self.spark.sql(f"ALTER TABLE {self.table(layer)} DROP IF EXISTS {specs}")
+            kept = only_symbols(self.spark.table(self.table(layer)), symbols).checkpoint()
+            self._insert(kept, layer, "static")
 
     def publish(self, feat: DataFrame | None = None) -> DataFrame:
         """Create or fully replace the published feature table from a new folder."""
