@@ -97,3 +97,40 @@ def test_stream_decoding_matches_batch(spark, folder):
             rel=0,
             absolute=0,
         )
+
+
+def test_late_bars_replays_and_restart_give_the_hand_checked_features(spark):
+    import datetime as dt
+    import json
+
+    from candela.operators.indicators import compute_features
+    from candela.schemas import BAR_SCHEMA, MESSAGE_SCHEMA
+    from tests.test_indicators import FIVE_BARS
+
+    def message(msg_id, bar, published):
+        d, o, h, lo, c, v = bar
+        value = json.dumps({"date": d, "symbol": "AAA", "open": o, "high": h, "low": lo, "close": c, "volume": v})
+        return (msg_id, "bars-raw", 0, published, None, value)
+
+    t0 = dt.datetime(2024, 1, 9, 12)
+    first = [message(i, FIVE_BARS[i], t0) for i in (0, 1, 3)]
+    second = [message(10, FIVE_BARS[4], t0 + dt.timedelta(hours=1)), message(11, FIVE_BARS[2], t0 + dt.timedelta(hours=2))]
+    # A replay of all five bars, plus a made-up malformed record.
+    third = [message(20 + i, bar, t0 + dt.timedelta(days=1)) for i, bar in enumerate(FIVE_BARS)]
+    third.append((30, "bars-raw", 0, t0 + dt.timedelta(days=1), None, '{"date": "2024-01-0'))
+
+    folder = run_folder(spark, "test_stream_hand")
+    source, checkpoint = f"{folder}/topic", f"{folder}/_checkpoint"
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{source}/part={i}")
+    jobs.run_to_end(jobs.stream_features(jobs.read_topic(spark, source, maxFilesPerTrigger=1), folder, checkpoint))
+    spark.createDataFrame(third, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{source}/part=2")
+    jobs.run_to_end(jobs.stream_features(jobs.read_topic(spark, source, maxFilesPerTrigger=1), folder, checkpoint))
+
+    got = [tuple(r) for r in jobs.read_stream_features(spark, folder).orderBy("date").collect()]
+    bars = spark.createDataFrame(
+        [(dt.date.fromisoformat(d), o, h, lo, c, v, "AAA") for d, o, h, lo, c, v in FIVE_BARS], BAR_SCHEMA
+    )
+    want = [tuple(r) for r in compute_features(bars).orderBy("date").collect()]
+    assert got == want
+    assert [r.msg_id for r in jobs.read_quarantine(spark, folder).collect()] == [30]
