@@ -110,12 +110,35 @@ def latest_bars(decoded: DataFrame) -> DataFrame:
     )
 
 
+# Java's scientific form of a double: sign, one digit, fraction digits, exponent.
+_SCIENTIFIC = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+
+
 def _plain_number(x: Column) -> Column:
-    # Shortest round-trip digits, in plain notation with at least one fraction digit.
+    """Shortest round-trip digits of a double, in plain notation with a fraction digit.
+
+    Spark prints doubles below 1e-3 or from 1e7 on in scientific form (``5.0E-4``); those are
+    rewritten exactly by moving the decimal point, never through a decimal cast that would cap
+    the digits.
+    """
     text = x.cast("string")
-    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), "0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+    sign = F.regexp_extract(text, _SCIENTIFIC, 1)
+    mantissa = F.concat(F.regexp_extract(text, _SCIENTIFIC, 2), F.regexp_extract(text, _SCIENTIFIC, 3))
+    digits = F.regexp_replace(mantissa, "0+$", "")
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    exponent = F.regexp_extract(text, _SCIENTIFIC, 4).try_cast("int")
+    # Below 1: zeros after the point, then the digits.
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    # From 1 on: the first exponent + 1 digits are the whole part, padded with zeros if short.
+    whole = exponent + 1
+    fraction = F.substr(digits, whole + 1, F.length(digits))
+    large = F.concat(
+        F.rpad(F.substr(digits, F.lit(1), whole), whole, "0"),
+        F.lit("."),
+        F.when(fraction == "", F.lit("0")).otherwise(fraction),
+    )
+    plain = F.concat(sign, F.when(exponent < 0, small).otherwise(large))
+    return F.when(exponent.isNull(), text).otherwise(plain)
 
 
 def ticker_line(decoded: DataFrame) -> DataFrame:
