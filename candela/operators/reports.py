@@ -305,17 +305,27 @@ def spike_strength(feat: DataFrame) -> DataFrame:
     """Spike table rows with the spike ratio, share of the largest spike volume across all
     symbols, volume in millions and gap direction.
 
-    The largest spike volume is a scalar subquery: Spark evaluates it once and hands every task
-    the single value, so no cross join and no unpartitioned window is needed.
+    The spike rows (a small share of all bars) are checkpointed to the session's checkpoint
+    folder, so the features are computed once: the largest spike volume is a scalar subquery
+    over the checkpoint, which Spark evaluates once and hands every task as a single value; no
+    cross join and no unpartitioned window is needed.
     """
-    rows = spikes(feat)
-    top = F.greatest(F.max("volume"), F.lit(1.0))
-    largest = rows.select(top).scalar()
+    rows = (
+        feat.filter(F.col("volume_spike"))
+        .select("symbol", "date", "volume", "avg_volume_20", r2("price_gap_pct").alias("gap_pct"))
+        .checkpoint()
+    )
+    largest = rows.select(F.greatest(F.max("volume"), F.lit(1.0))).scalar()
     gap = F.col("gap_pct")
     return rows.select(
-        "*",
+        "symbol",
+        _date_text().alias("date"),
+        "volume",
+        "avg_volume_20",
+        "gap_pct",
         r1(F.try_divide(F.col("volume"), F.col("avg_volume_20"))).alias("ratio"),
         F.round(F.col("volume") / largest * F.lit(100.0)).cast("bigint").alias("pct_of_max"),
         r1(F.col("volume") / F.lit(1e6)).alias("volume_m"),
         F.when(gap >= 0, F.lit("up")).when(gap < 0, F.lit("down")).alias("gap_direction"),
-    )
+        F.col("date").alias("_day"),
+    ).orderBy(F.col("_day").desc(), F.col("symbol").asc()).drop("_day")

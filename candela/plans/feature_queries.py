@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candela.operators import indicators as ind
 from candela.operators import reports as rep
 from candela.operators.bars import current_bars, recent_bars as keep_recent, rows_per_symbol as count_rows
-from candela.plans.tables import read_landed_bars
+from candela.plans.tables import read_landed_bars, shared_folder
 from candela.schemas import BAR_COLUMNS
 
 # The symbol the endpoint queries use when none is given (upper-cased before matching).
@@ -175,6 +175,7 @@ def overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spike_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_folder(spark)
     return rep.spike_strength(features(spark, data_dir))
 
 
