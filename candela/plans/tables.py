@@ -25,8 +25,8 @@ def read_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed provider responses, one row per request."""
-    return spark.read.schema(PAYLOAD_SCHEMA).parquet(table_path(data_dir, "payloads"))
+    """Landed provider responses, one row per request, spread over the cores when small."""
+    return spread_small_input(spark.read.schema(PAYLOAD_SCHEMA).parquet(table_path(data_dir, "payloads")))
 
 
 def read_landed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
