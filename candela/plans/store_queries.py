@@ -75,6 +75,14 @@ def load_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load(store).table
 
 
+def load_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storage run's spike report: spike rows of the published table newest first, the gap
+    rounded to 2 places and the date kept as a DATE."""
+    store = open_store(spark, data_dir, "load")
+    jobs.process(store)
+    return jobs.load(store).spikes
+
+
 def cleanup_stale_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored symbols no longer tracked, per layer, as removed from the bar and feature layers."""
     store = open_store(spark, data_dir, "cleanup")

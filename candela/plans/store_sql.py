@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from candela.plans.feature_sql import CURRENT_BARS_SQL, FEATURES_SQL
+from candela.plans.feature_sql import CURRENT_BARS_SQL, FEATURES_CTE, FEATURES_SQL
 
 # The stored bar layer read back after writing it.
 WRITE_BARS_CSV_SQL = CURRENT_BARS_SQL
@@ -19,3 +19,9 @@ CLEANUP_STALE_SYMBOLS_SQL = """
 SELECT layer, symbol
 FROM (SELECT DISTINCT symbol FROM bars WHERE symbol NOT IN (SELECT symbol FROM tracked)) s,
      (VALUES ('bars'), ('features')) l(layer)"""
+
+# The storage run's spike report: the date stays a DATE.
+LOAD_SPIKES_SQL = f"""WITH {FEATURES_CTE}
+SELECT symbol, date, volume, avg_volume_20,
+  round(round(price_gap_pct * 1e6) / 1e4) / 100 + 0.0 AS gap_pct
+FROM f WHERE volume_spike ORDER BY date DESC, symbol"""

@@ -41,6 +41,14 @@ def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drained_features(spark, data_dir)
 
 
+def stream_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current-bar table the streaming job keeps once the topic is drained: one bar per
+    symbol and date, the newest publication winning."""
+    folder = run_folder(spark, "stream_features")
+    jobs.run_to_end(jobs.stream_features(topic_source(spark, data_dir), folder, f"{folder}/_checkpoint"))
+    return jobs.read_current(spark, folder)
+
+
 def stream_spike_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume spikes over the stream-kept feature table, newest first."""
     return reports.spike_report(_drained_features(spark, data_dir))

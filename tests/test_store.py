@@ -28,6 +28,7 @@ ROUND_TRIPS = [
     (q.compute_features, store_sql.COMPUTE_FEATURES_SQL),
     (q.load_feature_table, store_sql.LOAD_FEATURE_TABLE_SQL),
     (q.cleanup_stale_symbols, store_sql.CLEANUP_STALE_SYMBOLS_SQL),
+    (q.load_spikes, store_sql.LOAD_SPIKES_SQL),
 ]
 
 

@@ -134,3 +134,12 @@ def test_late_bars_replays_and_restart_give_the_hand_checked_features(spark):
     want = [tuple(r) for r in compute_features(bars).orderBy("date").collect()]
     assert got == want
     assert [r.msg_id for r in jobs.read_quarantine(spark, folder).collect()] == [30]
+
+
+def test_stream_current_bars_equal_batch_landing(spark):
+    from candela.plans.topic_queries import latest_bars_from_messages
+
+    d = data_dir("odd")
+    got = [tuple(r) for r in q.stream_current_bars(spark, d).collect()]
+    want = [tuple(r) for r in latest_bars_from_messages(spark, d).collect()]
+    assert_rows_match(got, want, rel=0, absolute=0)
