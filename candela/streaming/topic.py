@@ -102,11 +102,11 @@ def latest_bars(decoded: DataFrame) -> DataFrame:
     """
     order = F.struct("published_at", "msg_id")
     bar = F.struct(*PRICE_COLUMNS, "published_at", "msg_id")
+    kept = [*PRICE_COLUMNS, "published_at", "msg_id"]
     return (
         decoded.groupBy("symbol", "date")
         .agg(F.max_by(bar, order).alias("_bar"))
-        .select("symbol", "date", *[F.col(f"_bar.{c}").alias(c) for c in PRICE_COLUMNS],
-                F.col("_bar.published_at").alias("published_at"), F.col("_bar.msg_id").alias("msg_id"))
+        .select("symbol", "date", *[F.col(f"_bar.{c}").alias(c) for c in kept])
     )
 
 
