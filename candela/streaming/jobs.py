@@ -2,11 +2,12 @@
 
 * ``land_topic`` decodes each micro-batch into bars and quarantined records.
 * ``ticker_stream`` appends one ticker line per decodable record to a sink.
-* ``stream_features`` keeps a current-bar table and the feature table up to date.
+* ``stream_features`` keeps a current-bar table and the feature table up to date, both in a
+  fixed number of hash buckets of the symbol.
 
 Sources are read from the earliest record. Each job checkpoints its progress in
 ``checkpoint``; stopping and restarting with the same checkpoint resumes where it left off.
-Writes inside ``foreachBatch`` go to folders keyed by the batch id or are per-symbol
+Writes inside ``foreachBatch`` go to folders keyed by the batch id or are per-bucket
 overwrites of a newest-wins merge, so a retried batch overwrites its own output and the final
 tables do not depend on batch boundaries, arrival order or restarts.
 
@@ -16,22 +17,27 @@ replayed (old) bars instead of merging them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from candela.operators.indicators import compute_features
 from candela.plans.tables import spread_small_input
-from candela.schemas import BAR_COLUMNS, DECODED_BAR_SCHEMA, FEATURE_SCHEMA, MESSAGE_SCHEMA
-from candela.sources.feature_files import read_features, write_features
+from candela.schemas import BAR_COLUMNS, DECODED_BAR_SCHEMA, FEATURE_COLUMNS, FEATURE_SCHEMA, MESSAGE_SCHEMA
 from candela.streaming.topic import bad_records, decode_bars, latest_bars, records_from_kafka, ticker_tape
 
 CURRENT, FEATURES, QUARANTINE, STAGING, LANDED = "current", "features", "quarantine", "staging", "landed"
 
 _CURRENT_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume", "published_at", "msg_id"]
+# Hash buckets of the symbol that partition the stream's current-bar and feature tables.
+DEFAULT_BUCKETS = 64
+
 _CURRENT_DDL = (
     "date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, "
-    "published_at TIMESTAMP, msg_id BIGINT, symbol STRING"
+    "published_at TIMESTAMP, msg_id BIGINT, symbol STRING, bucket INT"
 )
+_FEATURES_DDL = StructType(FEATURE_SCHEMA.fields + [StructField("bucket", IntegerType())])
 
 
 def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
@@ -93,58 +99,82 @@ def read_ticker_lines(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema("msg_id BIGINT, line STRING").parquet(sink).drop("batch")
 
 
-def stream_features(records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def symbol_bucket(buckets: int) -> Column:
+    """The hash bucket of a symbol: a stable partition key for the stream's tables."""
+    return F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int")
+
+
+def _write_buckets(df: DataFrame, path: str) -> None:
+    # One task, and so one file, per bucket; rows sorted for row-group pruning on symbol.
+    (
+        df.repartition("bucket")
+        .sortWithinPartitions("bucket", "symbol", "date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+
+
+def stream_features(
+    records: DataFrame,
+    folder: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> StreamingQuery:
     """Keep ``folder/current`` (one bar per symbol and date, newest publication winning) and
     ``folder/features`` current from the bar topic.
 
-    Row frames and ``lag`` are not allowed on a streaming DataFrame, so each micro-batch is
-    handled as a batch job:
+    Both tables are partitioned into ``buckets`` hash buckets of the symbol, so the file count
+    stays bounded however many symbols there are. Keep ``buckets`` fixed for a folder. Row
+    frames and ``lag`` are not allowed on a streaming DataFrame, so each micro-batch is handled
+    as a batch job:
 
     1. bad records go to ``folder/quarantine/batch=<id>``;
     2. the batch's newest bar per (symbol, date) is merged, newest wins, with the current bars
-       of the symbols it touches, and the merge is written to ``folder/staging``, which cuts
-       the plan off from the table it is about to replace;
-    3. the staged bars replace those symbols' partitions of ``current``, and their features
-       are recomputed and replace their partitions of ``features``.
+       of the buckets it touches (read with a partition filter), and the merge is written to
+       ``folder/staging``, which cuts the plan off from the table it is about to replace;
+    3. the staged bars replace those buckets of ``current``, and their features are recomputed
+       and replace the same buckets of ``features``.
 
-    Only touched symbols are read and rewritten; a late or corrected bar changes its own row
-    and the 19 after it, and recomputing the symbol covers that exactly.
+    A bucket holds whole symbol histories, so a late or corrected bar, which changes its own
+    row and the 19 after it, is covered exactly. Buckets no record touches are not read.
     """
     spark = records.sparkSession
-    current = f"{folder}/{CURRENT}"
-    spark.createDataFrame([], _CURRENT_DDL).write.mode("append").partitionBy("symbol").parquet(current)
-    spark.createDataFrame([], FEATURE_SCHEMA).write.mode("append").partitionBy("symbol").parquet(
-        f"{folder}/{FEATURES}"
-    )
+    current, features = f"{folder}/{CURRENT}", f"{folder}/{FEATURES}"
+    spark.createDataFrame([], _CURRENT_DDL).write.mode("append").partitionBy("bucket").parquet(current)
+    spark.createDataFrame([], _FEATURES_DDL).write.mode("append").partitionBy("bucket").parquet(features)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         batch = spread_small_input(batch).persist()
         _write_batch(bad_records(batch), f"{folder}/{QUARANTINE}", batch_id)
-        fresh = latest_bars(decode_bars(batch))
-        touched = fresh.select("symbol").distinct()
-        stored = batch.sparkSession.read.schema(_CURRENT_DDL).parquet(current)
-        before = stored.join(touched, on="symbol", how="left_semi").select(*_CURRENT_COLUMNS)
-        merged = latest_bars(before.unionByName(fresh.select(*_CURRENT_COLUMNS)))
-        merged.write.mode("overwrite").parquet(f"{folder}/{STAGING}")
+        decoded = decode_bars(batch)
+        # At most ``buckets`` small integers: a bounded list for static partition pruning.
+        touched = [r.bucket for r in decoded.select(symbol_bucket(buckets).alias("bucket")).distinct().collect()]
+        if touched:
+            stored = session.read.schema(_CURRENT_DDL).parquet(current).filter(F.col("bucket").isin(touched))
+            fresh = latest_bars(decoded).select(*_CURRENT_COLUMNS)
+            merged = latest_bars(stored.select(*_CURRENT_COLUMNS).unionByName(fresh))
+            merged.withColumn("bucket", symbol_bucket(buckets)).write.mode("overwrite").parquet(
+                f"{folder}/{STAGING}"
+            )
         batch.unpersist()
+        if not touched:
+            return
 
-        staged = batch.sparkSession.read.schema(_CURRENT_DDL).parquet(f"{folder}/{STAGING}")
-        (
-            staged.repartition("symbol")
-            .sortWithinPartitions("symbol", "date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("symbol")
-            .parquet(current)
-        )
-        write_features(compute_features(staged.select(*BAR_COLUMNS)), f"{folder}/{FEATURES}")
+        staged = session.read.schema(_CURRENT_DDL).parquet(f"{folder}/{STAGING}")
+        _write_buckets(staged, current)
+        feat = compute_features(staged.select(*BAR_COLUMNS)).withColumn("bucket", symbol_bucket(buckets))
+        _write_buckets(feat, features)
 
     return _start(records.writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
 
 def read_stream_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table kept by ``stream_features``."""
-    return read_features(spark, f"{folder}/{FEATURES}")
+    return spark.read.schema(_FEATURES_DDL).parquet(f"{folder}/{FEATURES}").select(*FEATURE_COLUMNS)
 
 
 def read_current(spark: SparkSession, folder: str) -> DataFrame:
