@@ -137,3 +137,22 @@ def test_ticker_formats(spark):
         (2, "[BBB] 2024-01-03 | close=nan vol=4"),
         (3, "[CCC] 2024-01-03 | close=12345678.9 vol=nan"),
     ]
+
+
+def test_kafka_rows_map_to_landed_records(spark):
+    from candela.streaming.topic import decode_bars, records_from_kafka
+
+    # Made-up rows shaped like the Kafka source's output.
+    value = b'{"date": "2024-01-02", "symbol": "AAA", "open": 1.0, "high": 2.0, "low": 0.5, "close": 1.5, "volume": 10.0}'
+    rows = [
+        (b"AAA", value, "bars-raw", 0, 7, dt.datetime(2024, 1, 2, 21)),
+        (None, value, "bars-raw", 3, 7, dt.datetime(2024, 1, 2, 22)),
+    ]
+    raw = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
+    records = records_from_kafka(raw)
+    assert records.columns == ["msg_id", "topic", "topic_partition", "published_at", "msg_key", "value"]
+    got = sorted(tuple(r) for r in records.select("msg_id", "topic_partition", "msg_key").collect())
+    assert got == [(7, 0, "AAA"), ((3 << 48) + 7, 3, None)]
+    assert decode_bars(records).count() == 2
