@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candela.functions.partitions import spread_small_input
 from candela.schemas import LANDED_BAR_SCHEMA, MESSAGE_SCHEMA, PAYLOAD_SCHEMA
 
 TRACKED_DDL = "symbol STRING, added_on DATE"
@@ -39,17 +40,6 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_small_input(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, "messages")))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that arrives in fewer splits than the cluster has cores.
-
-    A small table stored as one Parquet row group scans as a single task, and a CPU-heavy
-    step after it (parsing JSON records) would then run on one core. A large input arrives in
-    many splits already and is returned untouched, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts, checkpoints and job outputs.
 

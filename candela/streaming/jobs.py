@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from candela.operators.indicators import compute_features
-from candela.plans.tables import spread_small_input
+from candela.functions.partitions import spread_small_input
 from candela.schemas import BAR_COLUMNS, DECODED_BAR_SCHEMA, FEATURE_COLUMNS, FEATURE_SCHEMA, MESSAGE_SCHEMA
 from candela.streaming.topic import bad_records, decode_bars, latest_bars, records_from_kafka, ticker_tape
 

@@ -8,7 +8,8 @@ import re
 
 from candela.operators.bars import current_bars
 from candela.operators.indicators import compute_features
-from candela.plans.tables import read_landed_bars, read_messages, spread_small_input
+from candela.functions.partitions import spread_small_input
+from candela.plans.tables import read_landed_bars, read_messages
 from candela.streaming.topic import decode_bars, latest_bars
 from tests.conftest import data_dir
 
