@@ -105,9 +105,11 @@ def symbol_bucket(buckets: int) -> Column:
 
 
 def _write_buckets(df: DataFrame, path: str) -> None:
-    # One task, and so one file, per bucket; rows sorted for row-group pruning on symbol.
+    # Range-partitioned on (bucket, symbol): as many tasks as the shuffle allows, each writing
+    # a contiguous run of one or two buckets, sorted for row-group pruning on symbol. A large
+    # bucket is split over several tasks rather than landing in one.
     (
-        df.repartition("bucket")
+        df.repartitionByRange("bucket", "symbol")
         .sortWithinPartitions("bucket", "symbol", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -127,7 +129,9 @@ def stream_features(
     ``folder/features`` current from the bar topic.
 
     Both tables are partitioned into ``buckets`` hash buckets of the symbol, so the file count
-    stays bounded however many symbols there are. Keep ``buckets`` fixed for a folder. Row
+    stays bounded however many symbols there are. A micro-batch rewrites every bucket it
+    touches, so size ``buckets`` to the table: about its size divided by a few hundred MB.
+    Keep it fixed for a folder. Row
     frames and ``lag`` are not allowed on a streaming DataFrame, so each micro-batch is handled
     as a batch job:
 
