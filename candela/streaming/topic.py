@@ -192,11 +192,15 @@ def bar_messages(bars: DataFrame) -> DataFrame:
 def publish_bars(bars: DataFrame, sink: str, fmt: str = "parquet", topic: str = DEFAULT_TOPIC, **options) -> None:
     """Send every bar as one message to the bar topic, keyed by symbol.
 
-    ``fmt="kafka"`` writes to a broker (``options`` carry ``kafka.bootstrap.servers``); any file
-    format writes the (key, value) records to the folder ``sink``. Messages of one symbol share
+    ``fmt="kafka"`` writes to a broker (``options`` carry ``kafka.bootstrap.servers``); ``text``
+    writes one JSON value per line; any other file format writes the (key, value) records to
+    the folder ``sink``. Messages of one symbol share
     a key, so they keep their date order within one topic partition.
     """
     messages = bar_messages(bars.repartition("symbol").sortWithinPartitions("symbol", "date"))
+    if fmt == "text":
+        # A plain-text topic dump holds one JSON value per line and no key.
+        messages = messages.select("value")
     writer = messages.write.format(fmt).options(**options)
     if fmt == "kafka":
         writer.option("topic", topic).save()

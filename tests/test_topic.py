@@ -156,3 +156,16 @@ def test_kafka_rows_map_to_landed_records(spark):
     got = sorted(tuple(r) for r in records.select("msg_id", "topic_partition", "msg_key").collect())
     assert got == [(7, 0, "AAA"), ((3 << 48) + 7, 3, None)]
     assert decode_bars(records).count() == 2
+
+
+def test_publish_as_text_lines(spark):
+    from candela.plans.tables import run_folder
+    from candela.streaming.topic import publish_bars
+
+    d = data_dir("odd")
+    sink = run_folder(spark, "test_text_topic")
+    bars = stored_bars(spark, d)
+    publish_bars(bars, sink, fmt="text")
+    lines = [json.loads(r.value) for r in spark.read.text(sink).collect()]
+    assert len(lines) == bars.count()
+    assert all(list(v) == ["date", "symbol", *PRICES] for v in lines)
