@@ -37,6 +37,8 @@ _CURRENT_DDL = (
     "date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, "
     "published_at TIMESTAMP, msg_id BIGINT, symbol STRING, bucket INT"
 )
+_QUARANTINE_DDL = "msg_id BIGINT, published_at TIMESTAMP, value STRING"
+_LINES_DDL = "msg_id BIGINT, line STRING"
 _FEATURES_DDL = StructType(FEATURE_SCHEMA.fields + [StructField("bucket", IntegerType())])
 
 
@@ -57,9 +59,16 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
+def _create_empty(spark: SparkSession, schema, path: str) -> None:
+    # An empty topic runs no batch; the folder then still reads back as an empty table.
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+
+
 def land_topic(records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Decode the stream into ``folder/landed`` (bars) and ``folder/quarantine`` (bad records),
     one sub-folder per micro-batch, copies included."""
+    _create_empty(records.sparkSession, DECODED_BAR_SCHEMA, f"{folder}/{LANDED}")
+    _create_empty(records.sparkSession, _QUARANTINE_DDL, f"{folder}/{QUARANTINE}")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = spread_small_input(batch).persist()
@@ -77,8 +86,7 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Records set aside by ``land_topic`` or ``stream_features``, copies included."""
-    schema = "msg_id BIGINT, published_at TIMESTAMP, value STRING"
-    return spark.read.schema(schema).parquet(f"{folder}/{QUARANTINE}").drop("batch")
+    return spark.read.schema(_QUARANTINE_DDL).parquet(f"{folder}/{QUARANTINE}").drop("batch")
 
 
 def ticker_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -87,6 +95,7 @@ def ticker_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict
     A retried batch overwrites its own folder, so a restart neither loses nor repeats lines.
     Malformed records give no line and never stop the stream.
     """
+    _create_empty(records.sparkSession, _LINES_DDL, sink)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         _write_batch(ticker_tape(spread_small_input(batch)), sink, batch_id)
@@ -96,7 +105,7 @@ def ticker_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict
 
 def read_ticker_lines(spark: SparkSession, sink: str) -> DataFrame:
     """The lines ``ticker_stream`` appended."""
-    return spark.read.schema("msg_id BIGINT, line STRING").parquet(sink).drop("batch")
+    return spark.read.schema(_LINES_DDL).parquet(sink).drop("batch")
 
 
 def symbol_bucket(buckets: int) -> Column:
@@ -149,6 +158,7 @@ def stream_features(
     current, features = f"{folder}/{CURRENT}", f"{folder}/{FEATURES}"
     spark.createDataFrame([], _CURRENT_DDL).write.mode("append").partitionBy("bucket").parquet(current)
     spark.createDataFrame([], _FEATURES_DDL).write.mode("append").partitionBy("bucket").parquet(features)
+    _create_empty(spark, _QUARANTINE_DDL, f"{folder}/{QUARANTINE}")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession

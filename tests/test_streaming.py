@@ -143,3 +143,19 @@ def test_stream_current_bars_equal_batch_landing(spark):
     got = [tuple(r) for r in q.stream_current_bars(spark, d).collect()]
     want = [tuple(r) for r in latest_bars_from_messages(spark, d).collect()]
     assert_rows_match(got, want, rel=0, absolute=0)
+
+
+def test_an_empty_topic_gives_empty_tables(spark):
+    from candela.schemas import MESSAGE_SCHEMA
+
+    folder = run_folder(spark, "test_empty_topic")
+    source = f"{folder}/topic"
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(source)
+    jobs.run_to_end(jobs.land_topic(jobs.read_topic(spark, source), folder, f"{folder}/_ck_land"))
+    jobs.run_to_end(jobs.ticker_stream(jobs.read_topic(spark, source), f"{folder}/lines", f"{folder}/_ck_tape"))
+    jobs.run_to_end(jobs.stream_features(jobs.read_topic(spark, source), f"{folder}/live", f"{folder}/_ck_live"))
+    assert jobs.read_landed(spark, folder).count() == 0
+    assert jobs.read_quarantine(spark, folder).count() == 0
+    assert jobs.read_ticker_lines(spark, f"{folder}/lines").count() == 0
+    assert jobs.read_stream_features(spark, f"{folder}/live").count() == 0
+    assert jobs.read_quarantine(spark, f"{folder}/live").count() == 0
