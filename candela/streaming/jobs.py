@@ -60,8 +60,10 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def _create_empty(spark: SparkSession, schema, path: str) -> None:
-    # An empty topic runs no batch; the folder then still reads back as an empty table.
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    # An empty topic runs no batch; the folder then still reads back as an empty table. The
+    # write is partitioned like the batches, so no file sits beside the batch folders.
+    empty = spark.createDataFrame([], schema).withColumn("batch", F.lit(0))
+    empty.write.mode("append").partitionBy("batch").parquet(path)
 
 
 def land_topic(records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
