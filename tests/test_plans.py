@@ -45,3 +45,14 @@ def test_inputs_with_enough_splits_are_not_spread(spark):
     assert spread_small_input(wide) is wide
     narrow = spark.range(0, 1000, 1, 1)
     assert spread_small_input(narrow).rdd.getNumPartitions() == cores
+
+
+def test_one_symbol_endpoints_read_only_that_symbol(spark):
+    from candela.plans import feature_queries
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        feature_queries.indicators(spark, data_dir("odd")).explain("formatted")
+    pushed = [line for line in buffer.getvalue().splitlines() if "PushedFilters" in line]
+    assert len(pushed) == 1
+    assert "EqualTo(symbol,ZQXT)" in pushed[0] and "EqualTo(file_name,ZQXT_daily.csv)" in pushed[0]
