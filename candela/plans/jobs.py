@@ -36,14 +36,18 @@ def land_bars(store: BarStore, landed: DataFrame) -> None:
     store.replace_bars(current_bars(landed))
 
 
-def cleanup(store: BarStore, tracked: DataFrame) -> DataFrame:
+def cleanup(store: BarStore, tracked: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Remove symbols no longer tracked from the bar and feature layers.
 
+    ``stored`` lists the stored symbols when the landed files hold more than the store imported
+    (stale copies of a symbol without its own file); by default the store's bar layer does.
+
     Returns the (layer, symbol) rows removed. The list is written before anything is removed,
     so the report survives the removal it describes. When nothing is stale, nothing is
     rewritten.
     """
-    report = store.write_table(stale_symbols(store.bars(), tracked, layers=(BARS, FEATURES)), CLEANUP_REPORT)
+    symbols = store.bars() if stored is None else stored
+    report = store.write_table(stale_symbols(symbols, tracked, layers=(BARS, FEATURES)), CLEANUP_REPORT)
     if not report.isEmpty():
         shared_folder(store.spark)
         store.keep_only(symbols_of(tracked))

@@ -87,7 +87,7 @@ def cleanup_stale_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored symbols no longer tracked, per layer, as removed from the bar and feature layers."""
     store = open_store(spark, data_dir, "cleanup")
     jobs.process(store)
-    return jobs.cleanup(store, read_tracked(spark, data_dir))
+    return jobs.cleanup(store, read_tracked(spark, data_dir), stored=read_landed_bars(spark, data_dir))
 
 
 def _refreshed(spark: SparkSession, data_dir: str) -> tuple[BarStore, jobs.RefreshResult]:
