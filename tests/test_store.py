@@ -143,3 +143,20 @@ def test_failed_step_stops_the_refresh(spark):
         jobs.daily_refresh(store, payloads, broken)
     assert failure.value.step == "cleanup"
     assert not spark.catalog.tableExists(store.table("bar_features"))
+
+
+def test_cleanup_lists_symbols_seen_only_in_stale_copies(spark):
+    day = dt.date(2024, 1, 2)
+    landed = spark.createDataFrame(
+        [
+            (day, 1.0, 1.0, 1.0, 1.0, 100.0, "AAA", "AAA_daily.csv"),
+            (day, 2.0, 2.0, 2.0, 2.0, 100.0, "OLD", "OLD_daily (1).csv"),
+        ],
+        LANDED_BAR_SCHEMA,
+    )
+    store = BarStore(spark, f"candela_stale_{uuid.uuid4().hex[:8]}", run_folder(spark, "stale"))
+    jobs.land_bars(store, landed)
+    tracked = spark.createDataFrame([("AAA",)], "symbol string")
+    report = jobs.cleanup(store, tracked, stored=landed)
+    assert sorted(tuple(r) for r in report.collect()) == [("bars", "OLD"), ("features", "OLD")]
+    assert [r.symbol for r in store.bars().collect()] == ["AAA"]
