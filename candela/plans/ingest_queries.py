@@ -1,5 +1,11 @@
 """Queries over the provider payloads and the watch list of a data folder."""
 
+# Expected result of ``keep_tracked``, for DuckDB over the table views: every landed bar row of a
+# tracked symbol (exact match), repeats and all files kept.
+KEEP_TRACKED_SQL = """
+SELECT date, open, high, low, close, volume, symbol, file_name
+FROM bars WHERE symbol IN (SELECT symbol FROM tracked)"""
+
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession

@@ -152,3 +152,11 @@ def test_latest_attempt_of_tracked_symbols_only(spark):
     assert sorted(r.symbol for r in bars.collect()) == ["AAA", "AAA", "DDD", "DDD"]
     rej = [tuple(r) for r in pl.refresh_rejections(payloads, tracked).collect()]
     assert [(r[0], r[1], r[3]) for r in rej] == [("BBB", 4, "http_error")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_keep_tracked_matches_expected_sql(spark, folder):
+    from tests.conftest import assert_matches_sql
+
+    d = data_dir(folder)
+    assert_matches_sql(q.keep_tracked(spark, d), d, q.KEEP_TRACKED_SQL, rel=0, absolute=0)
