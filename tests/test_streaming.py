@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
+from datetime import date as dt_date
+from datetime import datetime as dt_datetime
 
 import duckdb
 import pytest
@@ -159,3 +162,49 @@ def test_an_empty_topic_gives_empty_tables(spark):
     assert jobs.read_ticker_lines(spark, f"{folder}/lines").count() == 0
     assert jobs.read_stream_features(spark, f"{folder}/live").count() == 0
     assert jobs.read_quarantine(spark, f"{folder}/live").count() == 0
+
+
+def _random_topic(draw):
+    from hypothesis import strategies as st
+
+    symbols = ["AAA", "aaa", "0700"]
+    records, msg_id = [], 0
+    for _ in range(draw(st.integers(5, 25))):
+        msg_id += 1
+        day = dt_date(2024, 1, 1 + draw(st.integers(0, 9)))
+        close = draw(st.sampled_from([1.0, 2.5, 3.25, 10.0, None]))
+        published = dt_datetime(2024, 2, 1, draw(st.integers(0, 23)))
+        value = json.dumps({"date": day.isoformat(), "symbol": draw(st.sampled_from(symbols)), "open": 1.0,
+                            "high": 11.0, "low": 0.5, "close": close, "volume": draw(st.sampled_from([10.0, 500.0]))})
+        records.append((msg_id, "bars-raw", 0, published, None, value))
+        if draw(st.booleans()):
+            records.append(records[-1])  # a redelivered copy keeps its id
+    return records
+
+
+def test_stream_result_does_not_depend_on_batches_or_order(spark):
+    from hypothesis import HealthCheck, Phase, given, settings
+    from hypothesis import strategies as st
+
+    from candela.operators.indicators import compute_features
+    from candela.schemas import MESSAGE_SCHEMA
+    from candela.streaming.topic import decode_bars, latest_bars
+
+    @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck), phases=[Phase.generate])
+    @given(data=st.data())
+    def check(data):
+        records = _random_topic(data.draw)
+        order = data.draw(st.permutations(range(len(records))))
+        parts = data.draw(st.integers(1, 3))
+        folder = run_folder(spark, "test_stream_property")
+        for i in range(parts):
+            chunk = [records[j] for j in order[i::parts]]
+            spark.createDataFrame(chunk, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/topic/part={i}")
+        source = jobs.read_topic(spark, f"{folder}/topic", maxFilesPerTrigger=1)
+        jobs.run_to_end(jobs.stream_features(source, f"{folder}/live", f"{folder}/_ck", buckets=4))
+        got = [tuple(r) for r in jobs.read_stream_features(spark, f"{folder}/live").collect()]
+        batch = latest_bars(decode_bars(spark.createDataFrame(records, MESSAGE_SCHEMA)))
+        bars = batch.select("date", "open", "high", "low", "close", "volume", "symbol")
+        assert_rows_match(got, [tuple(r) for r in compute_features(bars).collect()], rel=0, absolute=0)
+
+    check()
