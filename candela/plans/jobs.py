@@ -63,7 +63,8 @@ def ingest(store: BarStore, payloads: DataFrame, tracked: DataFrame) -> DataFram
     rejections and the report read one result.
     """
     shared_folder(store.spark)
-    classified = pl.classify_payloads(pl.latest_payloads(payloads, tracked)).checkpoint()
+    # The raw body is not needed once classified (the reason text is already derived from it).
+    classified = pl.classify_payloads(pl.latest_payloads(payloads, tracked)).drop("body").checkpoint()
     accepted = pl.classified_bars(classified)
     store.replace_bars(accepted)
     store.write_table(
