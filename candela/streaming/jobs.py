@@ -30,6 +30,10 @@ from candela.streaming.topic import bad_records, decode_bars, latest_bars, recor
 CURRENT, FEATURES, QUARANTINE, STAGING, LANDED = "current", "features", "quarantine", "staging", "landed"
 
 _CURRENT_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume", "published_at", "msg_id"]
+# Default micro-batch bounds when replaying a topic: landed files, or Kafka records.
+FILES_PER_BATCH = 1000
+KAFKA_RECORDS_PER_BATCH = 50_000_000
+
 # Hash buckets of the symbol that partition the stream's current-bar and feature tables.
 DEFAULT_BUCKETS = 64
 
@@ -47,12 +51,16 @@ def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", **options)
 
     ``fmt="kafka"`` subscribes to a broker (``options`` carry ``kafka.bootstrap.servers`` and
     ``subscribe``; ``path`` is ignored); a file format watches the folder or glob ``path``
-    of landed records.
+    of landed records. Micro-batches are bounded by default, so replaying a long backlog runs
+    as many moderate batches rather than one that holds the whole topic; pass
+    ``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger`` to size them.
     """
     if fmt == "kafka":
-        raw = spark.readStream.format("kafka").option("startingOffsets", "earliest").options(**options).load()
-        return records_from_kafka(raw)
-    return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).format(fmt).load(path)
+        limits = {"maxOffsetsPerTrigger": str(KAFKA_RECORDS_PER_BATCH)}
+        reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
+        return records_from_kafka(reader.options(**{**limits, **options}).load())
+    limits = {"maxFilesPerTrigger": str(FILES_PER_BATCH)}
+    return spark.readStream.schema(MESSAGE_SCHEMA).options(**{**limits, **options}).format(fmt).load(path)
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
