@@ -47,6 +47,9 @@ def publish_table(spark: SparkSession, feat: DataFrame, name: str, folder: str)
         .parquet(folder)
     )
     if spark.catalog.tableExists(name):
+        existing = [(f.name, f.dataType) for f in spark.table(name).schema.fields]
+        if existing != [(f.name, f.dataType) for f in FEATURE_SCHEMA.fields]:
+            raise ValueError(f"table {name} exists with another schema; publish under a new name")
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
         spark.catalog.refreshTable(name)
     else:

@@ -39,3 +39,13 @@ def test_json_records_keep_nulls_and_nan_as_null(spark):
     assert values[1] == {"symbol": "AAA", "date": "2024-01-02", "volume": None, "avg_volume_20": None, "gap_pct": 1.5}
     assert values[0]["symbol"] == "0700" and values[0]["volume"] == 2.0e7
     assert all(list(v) == ["symbol", "date", "volume", "avg_volume_20", "gap_pct"] for v in values)
+
+
+def test_publishing_over_a_foreign_table_is_refused(spark):
+    import pytest
+
+    spark.createDataFrame([(1,)], "id int").write.mode("overwrite").saveAsTable("candela_foreign_table")
+    feat = compute_features(_bars(spark, "AAA", [1.0]))
+    with pytest.raises(ValueError):
+        publish_table(spark, feat, "candela_foreign_table", run_folder(spark, "pub"))
+    assert spark.table("candela_foreign_table").count() == 1
