@@ -115,7 +115,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that share no window with an item; all columns stay."""
-    found = benchmark_overlap(docs, items).where("contaminated").select("doc_id")
+    found = sized(saved(benchmark_overlap(docs, items).where("contaminated").select("doc_id")))
     return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
 
 

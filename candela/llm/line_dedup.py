@@ -80,6 +80,12 @@ def without_repeated_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataF
     return joined.select(*columns, counts.alias("dedup"))
 
 
+def drop_repeated_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """The documents without repeated lines, with ``n_chars`` brought up to date if they have it."""
+    cleaned = without_repeated_lines(docs, min_sites).drop("dedup")
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that stand on many sites, and how many it lost."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")

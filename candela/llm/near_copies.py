@@ -167,10 +167,12 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: Fracti
 
     Rows that share a doc_id count as copies of one document, and one of them stays.
     """
-    groups = near_copy_groups(docs, shingle_words, similarity)
-    gone = groups.where("not kept").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    groups = near_copy_groups(docs, shingle_words, similarity).where("doc_id is not null")
+    rows = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    special = sized(saved(rows.where("not kept or n > 1")))
+    once = docs.join(special.select("doc_id"), "doc_id", "left_anti")
+    again = docs.join(special.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(again).select(docs.columns)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
