@@ -12,8 +12,10 @@ keeps the one with the smallest id.
 3. In each bucket every class is compared with the bucket's most central class, the one with the
    most neighbours over all bands. The full sets decide. This takes one pair per member,
    not one per pair of members, and joins almost everything that belongs together.
-4. Members of a bucket that are still in different groups are compared with each other in portions
-   of about PORTION classes. Members that also share other bands meet in the same portion.
+4. Members of a bucket that are still in different groups are compared with each other. A bucket of more than
+   FULL_BUCKET classes is first split by the neighbouring bands, one, then two, then four more at a time. What
+   stays together after that agrees in half of its sketch, far more than a link takes, and is left
+   to step 3.
 
 Texts that are null or have no words have an empty set and are linked with nothing. With fewer words
 than a shingle has, the whole sequence of words is the only shingle.
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +39,7 @@ from candela.llm.tables import read_table, saved, sized
 
 SKETCH_SIZE = 160
 BAND_ROWS = 5
-PORTION = 24
+FULL_BUCKET = 64
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,6 +112,25 @@ def _ordered(one: str, other: str) -> list:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
+def _pairs_left_apart(members: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of classes that share a bucket but aren't in the same group so far."""
+    bucket = ["band", "key"]
+    bands = classes.select("id", F.concat("bands", "bands").alias("bands"))
+    apart = members.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    apart = apart.select(*bucket, "id", F.coalesce("component", "id").alias("component"))
+    pairs = []
+    for width in (1, 2, 4, 8):
+        mixed = apart.groupBy(*bucket).agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        apart = saved(apart.join(mixed.where("low < high").select(*bucket, "n"), bucket))
+        full = apart.where(F.col("n") <= FULL_BUCKET)
+        other = full.select(*bucket, F.col("id").alias("other"), F.col("component").alias("other_component"))
+        pairs.append(full.join(other, bucket).where("id < other and component <> other_component").select(*_ordered("id", "other")))
+        further = F.slice("bands", F.col("band") + width + 1, width)
+        apart = apart.where(F.col("n") > FULL_BUCKET).drop("n").join(bands, "id")
+        apart = apart.select("band", F.xxhash64("key", further).alias("key"), "id", "component")
+    return reduce(DataFrame.union, pairs)
+
+
 def near_copy_groups(docs: DataFrame, shingle_words: int = 5, similarity: Fraction = Fraction(4, 5)) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept), one row per row of ``docs``.
 
@@ -135,19 +157,7 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, similarity: Fracti
     links = saved(_verified(stars, sets, similarity))
     groups = connected_components(links)
 
-    # What the centres left apart: the next band's key deals a large bucket out in portions.
-    next_key = F.element_at("bands", F.pmod(F.col("band") + 1, F.size("bands")) + 1)
-    apart = (
-        members.join(classes.select("id", "bands"), "id")
-        .join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .select("band", "key", "id", F.coalesce("component", "id").alias("component"),
-                F.pmod(next_key, F.ceil(F.col("n") / PORTION)).alias("portion"))
-    )
-    place = ["band", "key", "portion"]
-    mixed = apart.groupBy(*place).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = saved(apart.join(mixed.select(*place), place))
-    other = apart.select(*place, F.col("id").alias("other"), F.col("component").alias("other_component"))
-    rest = apart.join(other, place).where("id < other and component <> other_component").select(*_ordered("id", "other"))
+    rest = _pairs_left_apart(members, classes, groups)
     rest = rest.distinct().join(stars, ["a", "b"], "left_anti")
     links = links.union(_verified(rest, sets, similarity))
 
