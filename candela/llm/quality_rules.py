@@ -101,7 +101,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     member, values = words.SPACED_CASED
     for batch in batches:
         for part in words.slices(batch):
-            data, offsets = words.text_buffer(part.column("text"))
+            data, offsets = words.text_buffer(words.texts_of(part))
             starts, ends, firsts = words.word_spans(data, offsets, member)
             counts = np.diff(firsts)
             per_text = lambda per_byte: np.diff(np.concatenate([[0], np.cumsum(per_byte)])[offsets])
@@ -121,7 +121,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def quality_measures(docs: DataFrame, carry: list[str]) -> DataFrame:
     """Per document: its columns ``carry`` in a struct ``document``, its measures and the verdict ``kept``."""
-    texts = docs.select(F.struct(*carry).alias("document"), "text")
+    texts = docs.select(F.struct(*carry).alias("document"), *(["text"] if "text" not in carry else []))
     schema = T.StructType([texts.schema["document"], *(T.StructField(name, T.LongType()) for name in MEASURES)])
     measured = texts.mapInArrow(_measure, schema)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_COVERED_PERCENT * F.col("n_words"))

@@ -124,8 +124,8 @@ def _per_batch(function: Callable[[pa.RecordBatch], dict], names: list[str]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, 1000):
-                part = batch.slice(i, 1000)
+            for i in range(0, batch.num_rows, 200):
+                part = batch.slice(i, 200)
                 columns = {name: part.column(name) for name in names} | function(part)
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
@@ -152,6 +152,10 @@ def _packed(tokens: list[np.ndarray]) -> pa.Array:
     return pa.array([t.astype("<u4").tobytes() for t in tokens], pa.binary())
 
 
+def _columns(codec: Codec, tokens: list[np.ndarray], decoded: bool) -> dict:
+    return {"ids": _packed(tokens)} | ({"text": pa.array(map(codec.decode, tokens), pa.string())} if decoded else {})
+
+
 def _put_together(codec: Codec, pieces: list[dict]) -> np.ndarray:
     """The tokens of a text from those of its pieces."""
     out: list[np.ndarray] = []
@@ -164,19 +168,30 @@ def _put_together(codec: Codec, pieces: list[dict]) -> np.ndarray:
     return np.concatenate(out)
 
 
-def encode(docs: DataFrame, vocabulary: bytes, piece_chars: int = PIECE_CHARS) -> DataFrame:
-    """(doc_id, ids) of every row of ``docs``; ``vocabulary`` is the content of a rank file."""
+def encode(docs: DataFrame, vocabulary: bytes, decoded: bool = False, piece_chars: int = PIECE_CHARS) -> DataFrame:
+    """(doc_id, ids) of every row of ``docs``; ``vocabulary`` is the content of a rank file.
+
+    With ``decoded``, a column ``text`` holds what the same worker decodes from the ids again.
+    """
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    result = f"doc_id {id_type}, ids binary" + ", text string" * decoded
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    whole = lambda part: {"ids": _packed([Codec.of(vocabulary).encode(t) for t in part.column("text").to_pylist()])}
-    short = texts.where(F.length("text") <= piece_chars).mapInArrow(_per_batch(whole, ["doc_id"]), f"doc_id {id_type}, ids binary")
+
+    def whole(part: pa.RecordBatch) -> dict:
+        codec = Codec.of(vocabulary)
+        return _columns(codec, [codec.encode(t) for t in part.column("text").to_pylist()], decoded)
+
+    short = texts.where(F.length("text") <= piece_chars).mapInArrow(_per_batch(whole, ["doc_id"]), result)
 
     def piece(part: pa.RecordBatch) -> dict:
         codec = Codec.of(vocabulary)
         rows = zip(part.column("text").to_pylist(), part.column("long_word").to_pylist())
         return {"ids": _packed([codec.encode(t) if n < 0 else codec.encode_part(t) for t, n in rows])}
 
-    together = lambda part: {"ids": _packed([_put_together(Codec.of(vocabulary), p) for p in part.column("pieces").to_pylist()])}
+    def together(part: pa.RecordBatch) -> dict:
+        codec = Codec.of(vocabulary)
+        return _columns(codec, [_put_together(codec, p) for p in part.column("pieces").to_pylist()], decoded)
+
     row = f"row long, doc_id {id_type}"
     long = (
         texts.where(F.length("text") > piece_chars)
@@ -186,7 +201,7 @@ def encode(docs: DataFrame, vocabulary: bytes, piece_chars: int = PIECE_CHARS) -
         .mapInArrow(_per_batch(piece, ["row", "doc_id", "piece", "long_word"]), f"{row}, piece int, long_word int, ids binary")
         .groupBy("row", "doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("piece", "long_word", "ids"))).alias("pieces"))
-        .mapInArrow(_per_batch(together, ["doc_id"]), f"doc_id {id_type}, ids binary")
+        .mapInArrow(_per_batch(together, ["doc_id"]), result)
     )
     return short.unionByName(long)
 
@@ -208,7 +223,7 @@ def read_vocabulary(folder: str | None = None) -> bytes:
 
 def round_trip(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """Per document: its number of tokens and digests of the token ids and of the text decoded from them."""
-    return decode(encode(docs, vocabulary), vocabulary).select(
+    return encode(docs, vocabulary, decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

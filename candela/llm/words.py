@@ -49,9 +49,14 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+def texts_of(batch: pa.RecordBatch) -> pa.Array:
+    """The batch's texts: its column ``text``, or the field of that name in its column ``document``."""
+    return batch.column("text") if "text" in batch.schema.names else batch.column("document").field("text")
+
+
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about SLICE_BYTES of text each, a longer text alone."""
-    _, offsets = text_buffer(batch.column(column))
+    _, offsets = text_buffer(texts_of(batch))
     start = 0
     while start < batch.num_rows:
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)

@@ -36,8 +36,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """(doc_id, ids, text): each document's tokens, and the text that they decode to."""
-    vocabulary = tokens.read_vocabulary()
-    return tokens.decode(tokens.encode(docs, vocabulary), vocabulary)
+    return tokens.encode(docs, tokens.read_vocabulary(), decoded=True)
 
 
 STAGES = [
