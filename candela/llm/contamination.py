@@ -40,11 +40,12 @@ def winnowed(grams: np.ndarray) -> np.ndarray:
     return np.flatnonzero((best == grams) & (grams > 0))
 
 
-def _fingerprints(short: list[int]):
+def _fingerprints(short: list[int], only_whole: bool = False):
     """(id, text) to one row per text (size 0, place = its number of words) and one per fingerprint.
 
     ``windows`` holds the window from each of the WINNOW places that a window around the fingerprint
-    can begin at, 0 where the text has none. ``short`` lists shorter windows to give in full.
+    can begin at, 0 where the text has none. ``short`` lists shorter windows to give in full, or with
+    ``only_whole`` only from texts of that length.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +64,7 @@ def _fingerprints(short: list[int]):
                 yield _rows(ids.take(pa.array(owner[kept])), place[kept], WINDOW, grams, around)
                 for size in short:
                     whole = words.hash_grams(hashes, firsts, size)
-                    kept = np.flatnonzero(whole)
+                    kept = np.flatnonzero((whole > 0) & (not only_whole or counts[owner] == size))
                     yield _rows(ids.take(pa.array(owner[kept])), place[kept], size, whole[kept], whole[kept][:, None])
 
     return run
@@ -86,9 +87,8 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
     Rows that share a doc_id are counted together, rows without one as one document.
     """
     item_texts = items.select(F.col("item_id").cast("string").alias("id"), "text")
-    item_rows = item_texts.mapInArrow(_fingerprints(list(range(1, WINDOW))), f"id string, {SCHEMA}")
-    lengths = item_rows.where("size = 0").select("id", F.least("place", F.lit(WINDOW)).cast("int").alias("size")).distinct()
-    item_rows = saved(item_rows.join(lengths, ["id", "size"]))
+    fingerprints = _fingerprints(list(range(1, WINDOW)), only_whole=True)
+    item_rows = saved(item_texts.mapInArrow(fingerprints, f"id string, {SCHEMA}").where("size > 0"))
     short = [r["size"] for r in item_rows.where(F.col("size") < WINDOW).select("size").distinct().collect()]  # 9 at most
     grams = sized(saved(item_rows.select("size", "gram").distinct()).withColumn("known", F.lit(True)))
     windows = item_rows.select("size", F.explode("windows").alias("window"), F.col("id").alias("item_id"))

@@ -47,10 +47,7 @@ def repeated_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """All rows and columns of ``docs``, the text without repeated lines, and a struct ``dedup``.
-
-    ``dedup`` holds n_lines and n_removed.
-    """
+    """Per row of ``docs``: a struct ``document`` of its columns, with the text cleaned, n_lines and n_removed."""
     identity = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
     split = docs.select(*identity, F.col("source").alias("site"), F.posexplode(F.split("text", "\n")).alias("number", "line"))
     trimmed = F.regexp_replace("line", r"\A\s+|\s+\z", "")
@@ -72,21 +69,20 @@ def without_repeated_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataF
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     text = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
-    columns = [F.col("document")[c].alias(c) if c != "text" else F.coalesce(text, "document.text").alias(c) for c in docs.columns]
-    counts = F.struct(
+    return joined.select(
+        F.col("document").withField("text", F.coalesce(text, "document.text")).alias("document"),
         F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
     )
-    return joined.select(*columns, counts.alias("dedup"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """The documents without repeated lines, with ``n_chars`` brought up to date if they have it."""
-    cleaned = without_repeated_lines(docs, min_sites).drop("dedup")
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
+    cleaned = without_repeated_lines(docs, min_sites).select("document.*")
+    return cleaned.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")) if "n_chars" in docs.columns else cleaned
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that stand on many sites, and how many it lost."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return without_repeated_lines(docs).select("doc_id", "text", "dedup.*")
+    return without_repeated_lines(docs).select("document.doc_id", "document.text", "n_lines", "n_removed")
