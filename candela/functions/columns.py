@@ -6,6 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def sql_literal(text: str) -> str:
+    """``text`` as a quoted SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def json_object(text: Column, schema: str) -> Column:
+    """``text`` parsed as one JSON object of the DDL type ``schema``; NULL if it is anything else.
+
+    The parser stops at the end of the first value and would accept what follows it. Inside an array
+    and an object the whole text must be one value.
+    """
+    wrapped = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
+    return F.get(F.from_json(wrapped, f"array<struct<value:{schema}>>", {"allowSingleQuotes": "false"}), 0)["value"]
+
+
 def evaluate_once(df: DataFrame, column: Column, name: str) -> DataFrame:
     """``df`` with ``column`` added as ``name``, computed exactly once per row.
 

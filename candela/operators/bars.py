@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.schemas import BAR_COLUMNS
+from candela.functions.rounding import nan_to_null
+from candela.schemas import BAR_COLUMNS, PRICE_COLUMNS
 
 BAR_FILE_SUFFIX = "_daily.csv"
 
@@ -66,3 +67,46 @@ def stale_symbols(stored: DataFrame, tracked: DataFrame, layers=("bars", "featur
     stale = symbols.join(tracked.select("symbol"), on="symbol", how="left_anti")
     layer_list = F.array(*[F.lit(name) for name in layers])
     return stale.select(F.explode(layer_list).alias("layer"), "symbol")
+
+
+def audit_bars(landed: DataFrame) -> DataFrame:
+    """One row per bar and problem: file_name, symbol, date, problem. Identical repeats are one bar.
+
+    ``missing_value``: a number is missing. ``not_positive``: a price of 0 or less, or a volume below 0.
+    ``out_of_range``: high below low, or open or close outside them. ``conflict``: another file has the
+    bar with a different number. Comparisons with missing numbers find nothing.
+    """
+    bars = landed.select("file_name", "symbol", "date", *(nan_to_null(c).alias(c) for c in PRICE_COLUMNS)).distinct()
+    same_bar = Window.partitionBy("symbol", "date")
+    numbers = F.struct(*PRICE_COLUMNS)
+    some = lambda *tests: F.coalesce(F.greatest(*(F.coalesce(t, F.lit(False)) for t in tests)), F.lit(False))
+    column = {name: F.col(name) for name in PRICE_COLUMNS}
+    prices = [column[name] for name in ("open", "high", "low", "close")]
+    problems = {
+        "missing_value": some(*(c.isNull() for c in column.values())),
+        "not_positive": some(*(p <= 0 for p in prices), column["volume"] < 0),
+        "out_of_range": some(
+            column["high"] < column["low"],
+            *(column[c] < column["low"] for c in ("open", "close")),
+            *(column[c] > column["high"] for c in ("open", "close")),
+        ),
+        "conflict": F.min(numbers).over(same_bar) != F.max(numbers).over(same_bar),
+    }
+    found = F.array_compact(F.array(*(F.when(test, F.lit(name)) for name, test in problems.items())))
+    return bars.select("file_name", "symbol", "date", found.alias("found")).select(
+        "file_name", "symbol", "date", F.explode("found").alias("problem")
+    )
+
+
+def compare_bars(files: DataFrame, topic: DataFrame) -> DataFrame:
+    """Both sides' bars matched on (symbol, date), with ``outcome``: equal, differ, files_only or topic_only."""
+    numbers = F.struct(*(nan_to_null(c).alias(c) for c in PRICE_COLUMNS))
+    left = files.select("symbol", "date", numbers.alias("files"))
+    right = topic.select("symbol", "date", numbers.alias("topic"))
+    outcome = (
+        F.when(F.col("topic").isNull(), "files_only")
+        .when(F.col("files").isNull(), "topic_only")
+        .when(F.col("files").eqNullSafe(F.col("topic")), "equal")
+        .otherwise("differ")
+    )
+    return left.join(right, ["symbol", "date"], "full").withColumn("outcome", outcome)

@@ -4,8 +4,9 @@ Every window partitions by ``symbol`` and orders by ``date``. Frames count rows,
 the current row and are short at the start: the first bar already has an average. Calendar gaps
 are ignored.
 
-Each operator takes a DataFrame of bars and returns it with its columns appended, adding the
-columns it depends on when they are missing. ``compute_features`` lays the whole set out in three
+Each operator takes a DataFrame of bars and returns it with its columns appended, together with the
+columns it depends on. Columns whose name doesn't tell their parameters (bands, mean gains) are
+always computed anew, so the parameters given last hold. ``compute_features`` lays the whole set out in three
 layers (previous close, then every frame, then the arithmetic), so the plan has one shuffle on
 ``symbol`` and one sort, however many indicators are asked for.
 
@@ -77,7 +78,7 @@ def rolling_std(bars: DataFrame, n: int = SMA_ROWS) -> DataFrame:
 
 def avg_gain_loss(bars: DataFrame, n: int = RSI_ROWS) -> DataFrame:
     """``avg_gain``, ``avg_loss``: plain trailing means of gains and losses, zeros included."""
-    df = gain_loss(bars) if _missing(bars, "gain", "loss") else bars
+    df = gain_loss(bars)
     frame = trailing(n)
     return df.withColumn("avg_gain", F.avg("gain").over(frame)).withColumn(
         "avg_loss", F.avg("loss").over(frame)
@@ -111,7 +112,7 @@ def _rsi(avg_gain: Column, avg_loss: Column) -> Column:
 
 def rsi(bars: DataFrame, n: int = RSI_ROWS) -> DataFrame:
     """``rsi_<n>`` from plain means (not Wilder smoothing); always within 0..100."""
-    df = avg_gain_loss(bars, n) if _missing(bars, "avg_gain", "avg_loss") else bars
+    df = avg_gain_loss(bars, n)
     return df.withColumn(f"rsi_{n}", _rsi(F.col("avg_gain"), F.col("avg_loss")))
 
 
@@ -148,7 +149,7 @@ def _width(upper: Column, lower: Column, mean: Column) -> Column:
 
 def bollinger_width(bars: DataFrame, n: int = SMA_ROWS, k: float = BAND_WIDTHS) -> DataFrame:
     """``bb_width``: band width as a ratio of the mean; NULL for a NULL band or a zero mean."""
-    df = bollinger_bands(bars, n, k) if _missing(bars, "bb_upper", "bb_lower") else bars
+    df = bollinger_bands(bars, n, k)
     return df.withColumn("bb_width", _width(F.col("bb_upper"), F.col("bb_lower"), F.col(f"sma_{n}")))
 
 
@@ -163,7 +164,7 @@ def _band_label(close: Column, upper: Column, lower: Column) -> Column:
 
 def bollinger_signal(bars: DataFrame, n: int = SMA_ROWS, k: float = BAND_WIDTHS) -> DataFrame:
     """``bb_signal``: overbought above the upper band, oversold below the lower, else neutral."""
-    df = bollinger_bands(bars, n, k) if _missing(bars, "bb_upper", "bb_lower") else bars
+    df = bollinger_bands(bars, n, k)
     return df.withColumn(
         "bb_signal", _band_label(F.col("close"), F.col("bb_upper"), F.col("bb_lower"))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candela.functions.rounding import defined, nan_to_null, r1, r2
-from candela.operators.indicators import NEUTRAL
+from candela.operators.indicators import NEUTRAL, by_symbol
 
 SIGNAL_LIMIT = 50
 DIGEST_LIMIT = 10
@@ -142,7 +142,7 @@ def signal_digest(feat: DataFrame, limit: int = DIGEST_LIMIT) -> DataFrame:
     return (
         feat.filter(_is_signal())
         .orderBy(*_newest_first())
-        .limit(min(limit, SIGNAL_LIMIT))
+        .limit(limit)
         .select(
             "symbol",
             F.date_format("date", "MM-dd").alias("date"),
@@ -329,3 +329,23 @@ def spike_strength(feat: DataFrame) -> DataFrame:
         F.when(gap >= 0, F.lit("up")).when(gap < 0, F.lit("down")).alias("gap_direction"),
         F.col("date").alias("_day"),
     ).orderBy(F.col("_day").desc(), F.col("symbol").asc()).drop("_day")
+
+
+def signal_outcomes(feat: DataFrame) -> DataFrame:
+    """Per pair of RSI and band signal: the bars, the mean change to the next close in percent, and how often it rose.
+
+    Bars without a next close, or whose own close is missing or 0, don't count.
+    """
+    following = F.lead("close").over(by_symbol())
+    change = F.try_divide(F.col("next_close") - F.col("close"), F.col("close")) * 100
+    changes = feat.select("rsi_signal", "bb_signal", "symbol", "date", "close", following.alias("next_close"))
+    return (
+        changes.withColumn("change", change)
+        .where(F.col("change").isNotNull())
+        .groupBy("rsi_signal", "bb_signal")
+        .agg(
+            F.count("*").alias("n_bars"),
+            F.avg("change").alias("mean_change_pct"),
+            F.avg((F.col("change") > 0).cast("double")).alias("share_up"),
+        )
+    )

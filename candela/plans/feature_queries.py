@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candela.operators import indicators as ind
 from candela.operators import reports as rep
-from candela.operators.bars import current_bars, recent_bars as keep_recent, rows_per_symbol as count_rows
+from candela.operators.bars import audit_bars as audit, current_bars, recent_bars as keep_recent, rows_per_symbol as count_rows
 from candela.plans.tables import read_landed_bars, shared_folder
 from candela.schemas import BAR_COLUMNS
 
@@ -213,3 +213,11 @@ def spike_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.spike_strength(features(spark, data_dir))
 
 
+def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What followed each pair of RSI and band signal."""
+    return rep.signal_outcomes(features(spark, data_dir))
+
+
+def audit_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed bars with missing, impossible or contradictory values."""
+    return audit(read_landed_bars(spark, data_dir))

@@ -192,3 +192,26 @@ SPIKE_STRENGTH_SQL = _with(f"""SELECT symbol, strftime(date, '%Y-%m-%d') AS date
   CASE WHEN gap_pct >= 0 THEN 'up' WHEN gap_pct < 0 THEN 'down' END AS gap_direction
 FROM (SELECT *, {_r2('price_gap_pct')} AS gap_pct FROM f WHERE volume_spike)
 ORDER BY date DESC, symbol""")
+
+SIGNAL_OUTCOMES_SQL = _with("""
+SELECT rsi_signal, bb_signal, count(*) AS n_bars, avg(change) AS mean_change_pct,
+       avg(CASE WHEN change > 0 THEN 1.0 ELSE 0.0 END) AS share_up
+FROM (SELECT rsi_signal, bb_signal,
+             (lead(close) OVER (PARTITION BY symbol ORDER BY date) - close) / nullif(close, 0) * 100 AS change
+      FROM f)
+WHERE change IS NOT NULL
+GROUP BY ALL""")
+
+AUDIT_BARS_SQL = """
+WITH d AS (SELECT DISTINCT file_name, symbol, date, open, high, low, close, volume FROM bars)
+SELECT file_name, symbol, date, 'missing_value' AS problem FROM d
+WHERE open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL
+UNION ALL
+SELECT file_name, symbol, date, 'not_positive' FROM d WHERE open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 OR volume < 0
+UNION ALL
+SELECT file_name, symbol, date, 'out_of_range' FROM d
+WHERE high < low OR open < low OR open > high OR close < low OR close > high
+UNION ALL
+SELECT file_name, symbol, date, 'conflict' FROM d
+WHERE EXISTS (SELECT 1 FROM d AS o WHERE o.symbol = d.symbol AND o.date = d.date AND o.file_name <> d.file_name
+              AND (o.open, o.high, o.low, o.close, o.volume) IS DISTINCT FROM (d.open, d.high, d.low, d.close, d.volume))"""

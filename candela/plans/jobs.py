@@ -42,15 +42,17 @@ def cleanup(store: BarStore, tracked: DataFrame, stored: DataFrame | None = None
     ``stored`` lists the stored symbols when the landed files hold more than the store imported
     (stale copies of a symbol without its own file); by default the store's bar layer does.
 
+    The feature layer is also checked itself: a run that stopped between the layers may have left a
+    symbol there that has no bars any more.
+
     Returns the (layer, symbol) rows removed. The list is written before anything is removed,
-    so the report survives the removal it describes. When nothing is stale, nothing is
-    rewritten.
+    so the report survives the removal it describes.
     """
     symbols = store.bars() if stored is None else stored
-    report = store.write_table(stale_symbols(symbols, tracked, layers=(BARS, FEATURES)), CLEANUP_REPORT)
-    if not report.isEmpty():
-        shared_folder(store.spark)
-        store.keep_only(symbols_of(tracked))
+    stale = stale_symbols(symbols, tracked, layers=(BARS, FEATURES))
+    stale = stale.union(stale_symbols(store.features(), tracked, layers=(FEATURES,))).distinct()
+    report = store.write_table(stale, CLEANUP_REPORT)
+    store.drop_symbols(report)
     return report
 
 

@@ -10,22 +10,29 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from candela.operators import indicators
+from candela.operators.bars import compare_bars
 from candela.plans import jobs
 from candela.plans.feature_queries import features, stored_bars
-from candela.plans.tables import read_landed_bars, read_payloads, read_tracked, run_folder
+from candela.plans.tables import read_landed_bars, read_messages, read_payload_runs, read_payloads, read_tracked, run_folder
 from candela.schemas import BAR_COLUMNS
-from candela.sources.bar_files import read_bars_csv, write_bars_csv as write_bar_files
-from candela.sources.feature_files import publish_table as publish, read_features as read_feature_files
+from candela.sources import bar_files
+from candela.sources.feature_files import read_features as read_feature_files
 from candela.sources.feature_files import write_features as write_feature_files
 from candela.sources.store import BarStore
+from candela.streaming.topic import decode_bars, latest_bars
 
-PUBLISHED_TABLE = "bar_features"
+
+def new_store(spark: SparkSession, job: str) -> BarStore:
+    """An empty store in a new database and folder."""
+    return BarStore(spark, f"candela_{job}_{uuid.uuid4().hex[:12]}", run_folder(spark, job))
 
 
 def open_store(spark: SparkSession, data_dir: str, job: str) -> BarStore:
     """A new store whose bar layer holds the landed bars of ``data_dir``."""
-    store = BarStore(spark, f"candela_{job}_{uuid.uuid4().hex[:12]}", run_folder(spark, job))
+    store = new_store(spark, job)
     jobs.land_bars(store, read_landed_bars(spark, data_dir))
     return store
 
@@ -33,8 +40,15 @@ def open_store(spark: SparkSession, data_dir: str, job: str) -> BarStore:
 def write_bars_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current bars written as headed CSV per symbol, read back with the bar schema."""
     folder = run_folder(spark, "bar_files")
-    write_bar_files(stored_bars(spark, data_dir), folder)
-    return read_bars_csv(spark, folder).select(*BAR_COLUMNS)
+    bar_files.write_bars_csv(stored_bars(spark, data_dir), folder)
+    return bar_files.read_bars_csv(spark, folder).select(*BAR_COLUMNS)
+
+
+def read_bars_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed bar file scanned as one table, repeats and older copies included."""
+    folder = run_folder(spark, "landed_bar_files")
+    bar_files.write_bar_files(read_landed_bars(spark, data_dir), folder)
+    return bar_files.read_bars_csv(spark, folder)
 
 
 def write_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +64,9 @@ def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table published under its catalog name, read back by name."""
-    return publish(spark, features(spark, data_dir), PUBLISHED_TABLE, run_folder(spark, "published"))
+    """The feature table published under its catalog name in a new store, read back by name."""
+    bars = stored_bars(spark, data_dir).repartitionByRange("symbol")
+    return new_store(spark, "publish").publish(indicators.compute_features(bars), ranged=True)
 
 
 def ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +122,34 @@ def refreshed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bar layer after a refresh."""
     store, _ = _refreshed(spark, data_dir)
     return store.bars()
+
+
+def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published table after the refresh runs of several days, one after the other, over one store."""
+    store = open_store(spark, data_dir, "history")
+    jobs.process(store)
+    payloads, tracked = read_payload_runs(spark, data_dir), read_tracked(spark, data_dir)
+    days = [r["run_date"] for r in payloads.select("run_date").distinct().orderBy("run_date").collect()]  # one per run
+    for day in days:
+        jobs.daily_refresh(store, payloads.where(F.col("run_date") == day).drop("run_date"), tracked)
+    return store.published() if days else jobs.daily_refresh(store, payloads.drop("run_date"), tracked).load.table
+
+
+def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First run on an empty store: payloads to bar files, features from these files, and the published table."""
+    store = new_store(spark, "bootstrap")
+    jobs.ingest(store, read_payloads(spark, data_dir), read_tracked(spark, data_dir))
+    jobs.process(store)
+    return jobs.load(store).table
+
+
+def reconcile_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: stored bars that equal those of the topic, differ, or are missing on one side.
+
+    The differing bars are written to the store's table ``bar_differences`` with both sides' numbers.
+    """
+    store = new_store(spark, "reconcile")
+    compared = compare_bars(stored_bars(spark, data_dir), latest_bars(decode_bars(read_messages(spark, data_dir))))
+    store.write_table(compared.where("outcome = 'differ'").drop("outcome"), "bar_differences")
+    counts = [F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in ("equal", "differ", "files_only", "topic_only")]
+    return compared.groupBy("symbol").agg(*counts)

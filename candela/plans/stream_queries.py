@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candela.operators import reports
-from candela.plans.tables import run_folder, table_path
+from candela.plans.tables import read_tracked, run_folder, table_path
 from candela.streaming import jobs
 from candela.streaming.topic import DECODED_COLUMNS
 
@@ -67,13 +67,13 @@ def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscribe_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic decoded as a stream into typed bars, one per distinct record id."""
     folder = _drained_landing(spark, data_dir)
-    return jobs.read_landed(spark, folder).select(*DECODED_COLUMNS).dropDuplicates(["msg_id"])
+    return jobs.read_landed(spark, folder).select(*DECODED_COLUMNS).distinct()
 
 
 def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table the streaming decoder writes, one row per distinct record id."""
     folder = _drained_landing(spark, data_dir)
-    return jobs.read_quarantine(spark, folder).dropDuplicates(["msg_id"])
+    return jobs.read_quarantine(spark, folder).distinct()
 
 
 def ticker_tape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +82,20 @@ def ticker_tape(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = f"{folder}/lines"
     jobs.run_to_end(jobs.ticker_stream(topic_source(spark, data_dir), sink, f"{folder}/_checkpoint"))
     return jobs.read_ticker_lines(spark, sink)
+
+
+def stream_ticker_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticker lines of a consumer that was stopped and went on from its checkpoint once more had landed."""
+    folder = run_folder(spark, "ticker_restart")
+    lines, checkpoint = f"{folder}/lines", f"{folder}/_checkpoint"
+    both = f"{data_dir.rstrip('/')}/{{messages,later_messages}}.parquet"
+    for records in (topic_source(spark, data_dir), jobs.read_topic(spark, both)):
+        jobs.run_to_end(jobs.ticker_stream(records, lines, checkpoint))
+    return jobs.read_ticker_lines(spark, lines)
+
+
+def purge_stale_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Untracked symbols removed from the feature table that the topic feeds, with their number of rows."""
+    folder = run_folder(spark, "stream_features")
+    jobs.run_to_end(jobs.stream_features(topic_source(spark, data_dir), folder, f"{folder}/_checkpoint"))
+    return jobs.purge_features(spark, folder, read_tracked(spark, data_dir))

@@ -6,11 +6,12 @@ A data folder holds one Parquet dataset per table: ``tracked``, ``payloads``, ``
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructType
 
-from candela.functions.partitions import spread_small_input
 from candela.schemas import LANDED_BAR_SCHEMA, MESSAGE_SCHEMA, PAYLOAD_SCHEMA
 
 TRACKED_DDL = "symbol STRING, added_on DATE"
@@ -26,8 +27,14 @@ def read_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed provider responses, one row per request, spread over the cores when small."""
-    return spread_small_input(spark.read.schema(PAYLOAD_SCHEMA).parquet(table_path(data_dir, "payloads")))
+    """Landed provider responses, one row per request."""
+    return spark.read.schema(PAYLOAD_SCHEMA).parquet(table_path(data_dir, "payloads"))
+
+
+def read_payload_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider responses of several refresh runs, with the day of each run."""
+    schema = StructType([*PAYLOAD_SCHEMA.fields]).add("run_date", DateType())
+    return spark.read.schema(schema).parquet(table_path(data_dir, "payload_runs"))
 
 
 def read_landed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +43,8 @@ def read_landed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed records of the bar topic, spread over the cores when the table is small."""
-    return spread_small_input(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, "messages")))
+    """Landed records of the bar topic."""
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, "messages"))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,6 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         folder = f"{warehouse.rstrip('/')}/_candela_checkpoints"
         spark.sparkContext.setCheckpointDir(folder)
+        logging.getLogger(__name__).warning("spark.checkpoint.dir is not set; using %s, which every executor must reach", folder)
     return folder.rstrip("/")
 
 

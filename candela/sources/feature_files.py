@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candela.functions.columns import sql_literal
 from candela.schemas import FEATURE_COLUMNS, FEATURE_SCHEMA
 
 
@@ -30,7 +31,7 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEATURE_SCHEMA).parquet(path).select(*FEATURE_COLUMNS)
 
 
-def publish_table(spark: SparkSession, feat: DataFrame, name: str, folder: str) -> DataFrame:
+def publish_table(spark: SparkSession, feat: DataFrame, name: str, folder: str, ranged: bool = False) -> DataFrame:
     """Create or fully replace the catalog table ``name`` with ``feat``; returns the table.
 
     The rows are written to ``folder`` first, a folder no earlier version uses, range-partitioned
@@ -38,20 +39,23 @@ def publish_table(spark: SparkSession, feat: DataFrame, name: str, folder: str)
     skips most row groups. Only then does the catalog entry switch to it, in one metadata step:
     readers see the old version or the new one, never a half-written table. Earlier versions
     stay on disk for readers still using them.
+
+    ``ranged`` tells that ``feat`` is range-partitioned by symbol already, as features computed from
+    bars partitioned so are. It spares a shuffle, and the sampling run before it.
     """
     if spark.catalog.tableExists(name):
         existing = [(f.name, f.dataType) for f in spark.table(name).schema.fields]
         if existing != [(f.name, f.dataType) for f in FEATURE_SCHEMA.fields]:
             raise ValueError(f"table {name} exists with another schema; publish under a new name")
+    rows = feat.select(*FEATURE_COLUMNS)
     (
-        feat.select(*FEATURE_COLUMNS)
-        .repartitionByRange("symbol", "date")
+        (rows if ranged else rows.repartitionByRange("symbol", "date"))
         .sortWithinPartitions("symbol", "date")
         .write.mode("errorifexists")
         .parquet(folder)
     )
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_literal(folder)}")
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=folder, source="parquet", schema=FEATURE_SCHEMA)

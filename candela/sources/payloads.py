@@ -4,8 +4,8 @@ A good body is a JSON object whose ``Time Series (Daily)`` object maps each ``yy
 an object of exactly five string values: open, high, low, close and volume, **by position**
 (their key names are not trusted). A payload fails as a whole; other payloads carry on.
 
-The body is parsed once with ``from_json``. The series is read as a map of date to raw JSON text,
-which keeps the provider's field order, and each day is parsed again into a map whose values
+The body is read as a map of key to raw JSON text, and the series in it as a map of date to raw text,
+which keeps the provider's field order. Each day is parsed again into a map whose values
 come out in that order. A day that is not an object then fails as ``bad_fields`` rather than
 spoiling the whole parse.
 """
@@ -14,9 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from candela.functions.columns import evaluate_once
+from candela.functions.columns import evaluate_once, json_object
 from candela.functions.rounding import nan_to_null
 from candela.operators.bars import keep_tracked
 from candela.schemas import BAR_COLUMNS, PRICE_COLUMNS
@@ -39,14 +38,9 @@ BAD_DATE = "bad_date"
 BAD_FIELDS = "bad_fields"
 BAD_NUMBER = "bad_number"
 
-_CORRUPT = "_corrupt_record"
-_BODY_SCHEMA = StructType(
-    [
-        StructField(SERIES_KEY, MapType(StringType(), StringType())),
-        StructField("Note", StringType()),
-        StructField(_CORRUPT, StringType()),
-    ]
-)
+# An object whose values are all JSON strings, as the parser prints it.
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*"'
+ALL_STRINGS_PATTERN = rf"^\{{(?:{_STRING}:{_STRING},?)*\}}$"
 
 
 def _valid_date(key: Column) -> Column:
@@ -75,31 +69,25 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     ``_days`` is the series as an array of (day, values) in provider order, values as text.
     """
     body = F.col("body")
-    parsed = evaluate_once(
-        payloads, F.from_json(body, _BODY_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}), "_j"
-    )
+    parsed = evaluate_once(payloads, json_object(body, "map<string,string>"), "_j")
+    parsed = evaluate_once(parsed, F.from_json(F.col("_j")[SERIES_KEY], "map<string,string>"), "_series")
 
-    series = F.col("_j").getField(SERIES_KEY)
+    series = F.col("_series")
     days = F.transform(
         _unique_days(F.map_entries(series)),
         lambda e: F.struct(
             e["key"].alias("day"),
             F.map_values(F.from_json(e["value"], "map<string,string>")).alias("vals"),
+            e["value"].rlike(ALL_STRINGS_PATTERN).alias("quoted"),
         ),
     )
     with_days = evaluate_once(parsed, days, "_days")
 
-    is_object = (
-        body.isNotNull()
-        & F.ltrim(body).startswith("{")
-        & F.rtrim(body).endswith("}")
-        & F.col("_j").isNotNull()
-        & F.col("_j").getField(_CORRUPT).isNull()
-    )
+    is_object = F.col("_j").isNotNull()
     d = F.col("_days")
     bad_dates = F.filter(d, lambda x: ~_valid_date(x["day"]))
     bad_fields = F.filter(d, lambda x: F.coalesce(F.size(x["vals"]), F.lit(-1)) != FIELDS_PER_DAY)
-    bad_numbers = F.filter(d, lambda x: F.exists(x["vals"], lambda v: ~_valid_number(v)))
+    bad_numbers = F.filter(d, lambda x: ~x["quoted"] | F.exists(x["vals"], lambda v: ~_valid_number(v)))
 
     def first_day(arr: Column) -> Column:
         return F.element_at(arr, 1)["day"]
@@ -116,7 +104,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     kinds = with_days.select("*", kind.alias("reason_kind"))
 
     k = F.col("reason_kind")
-    note = F.nullif(F.col("_j.Note"), F.lit(""))
+    note = F.nullif(F.col("_j")["Note"], F.lit(""))
     reason = (
         F.when(k == HTTP_ERROR, F.format_string("HTTP status %d", F.col("status")))
         .when((k == NOT_JSON) & body.isNull(), F.lit("no response body"))
@@ -130,7 +118,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
         )
         .when(k == BAD_NUMBER, F.concat(F.lit("a value that is not a number on "), first_day(bad_numbers)))
     )
-    return kinds.select("*", reason.alias("reason")).drop("_j")
+    return kinds.select("*", reason.alias("reason")).drop("_j", "_series")
 
 
 def classified_bars(classified: DataFrame, *keep: str) -> DataFrame:

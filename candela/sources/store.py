@@ -10,23 +10,27 @@ Tables, all partitioned by ``symbol`` where they hold per-symbol data:
 * ``bar_features`` - the published table every query endpoint reads.
 
 Per-symbol replacement is a dynamic partition overwrite: a write replaces exactly the symbols it
-holds. Removing symbols rewrites a layer with the remaining symbols in a full overwrite, so the
-catalog, which owns the files of a managed table, drops the others' partitions.
+holds. Removing symbols drops their partitions; the catalog owns the files of a managed table.
 """
 
 from __future__ import annotations
 
 import uuid
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from candela.functions.columns import sql_literal
 from candela.schemas import BAR_COLUMNS, FEATURE_COLUMNS
 from candela.sources.feature_files import publish_table
 
 BARS, FEATURES = "bars", "features"
 REJECTIONS, INGEST_REPORT, CLEANUP_REPORT = "rejections", "ingest_report", "cleanup_report"
 PUBLISHED = "bar_features"
+#: Partitions dropped in one statement.
+DROP_BATCH = 500
 
 _BARS_DDL = "date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, symbol STRING"
 _FEATURES_DDL = (
@@ -37,10 +41,6 @@ _FEATURES_DDL = (
 )
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class BarStore:
     """A database named ``database`` whose managed tables live under ``location``."""
 
@@ -48,7 +48,7 @@ class BarStore:
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(self.location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(self.location)}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table(BARS)} ({_BARS_DDL}) USING csv "
             "OPTIONS (header 'true') PARTITIONED BY (symbol)"
@@ -77,30 +77,27 @@ class BarStore:
     # --- writing ---------------------------------------------------------------------------
 
     @contextmanager
-    def _overwrite_mode(self, mode: str):
+    def _dynamic_overwrite(self):
         # A table insert takes its overwrite mode from the session; scope it to this write.
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, mode)
+        self.spark.conf.set(key, "dynamic")
         try:
             yield
         finally:
             self.spark.conf.set(key, previous)
 
-    def _insert(self, df: DataFrame, name: str, mode: str) -> None:
+    def _replace_partitions(self, df: DataFrame, name: str) -> None:
+        # Only the symbols present in ``df`` are replaced.
         target = self.table(name)
         ordered = df.select(*self.spark.table(target).columns)
-        with self._overwrite_mode(mode):
+        with self._dynamic_overwrite():
             (
                 ordered.repartition("symbol")
                 .sortWithinPartitions("symbol", "date")
                 .write.insertInto(target, overwrite=True)
             )
 
-    def _replace_partitions(self, df: DataFrame, name: str) -> None:
-        # Dynamic: only the symbols present in ``df`` are replaced.
-        self._insert(df, name, "dynamic")
-
     def replace_bars(self, bars: DataFrame) -> None:
         """Replace the stored bars of every symbol in ``bars``; other symbols keep theirs."""
         self._replace_partitions(bars.select(*BAR_COLUMNS), BARS)
@@ -114,23 +111,23 @@ class BarStore:
         df.write.mode("overwrite").format("parquet").saveAsTable(self.table(name))
         return self.spark.table(self.table(name))
 
-    def keep_only(self, symbols: DataFrame, layers=(BARS, FEATURES)) -> None:
-        """Rewrite each layer with only the rows of ``symbols``; every other symbol's partition
-        is removed.
+    def drop_symbols(self, stale: DataFrame) -> None:
+        """Drop the partitions of ``stale`` (layer, symbol); no other symbol's files are touched.
 
-        The kept rows are checkpointed to the shared folder first, which cuts the plan off from
-        the table it then overwrites in full. The work is spread over the cluster; no list of
-        symbols passes through the driver.
+        The names pass through the driver in batches of DROP_BATCH. Dropping is idempotent, so a run
+        that stopped halfway is finished by the next one.
         """
-        for layer in layers:
-            kept = only_symbols(self.spark.table(self.table(layer)), symbols).checkpoint()
-            self._insert(kept, layer, "static")
+        for layer in (FEATURES, BARS):
+            names = (r["symbol"] for r in stale.where(F.col("layer") == layer).select("symbol").toLocalIterator())
+            while batch := list(islice(names, DROP_BATCH)):
+                partitions = ", ".join(f"PARTITION (symbol={sql_literal(name)})" for name in batch)
+                self.spark.sql(f"ALTER TABLE {self.table(layer)} DROP IF EXISTS {partitions}")
 
-    def publish(self, feat: DataFrame | None = None) -> DataFrame:
+    def publish(self, feat: DataFrame | None = None, ranged: bool = False) -> DataFrame:
         """Create or fully replace the published feature table from a new folder."""
         source = self.features() if feat is None else feat
         folder = f"{self.location}/{PUBLISHED}_versions/{uuid.uuid4().hex}"
-        return publish_table(self.spark, source, self.table(PUBLISHED), folder)
+        return publish_table(self.spark, source, self.table(PUBLISHED), folder, ranged)
 
 
 def symbols_of(df: DataFrame) -> DataFrame:

@@ -2,14 +2,13 @@
 
 * ``land_topic`` decodes each micro-batch into bars and quarantined records.
 * ``ticker_stream`` appends one ticker line per decodable record to a sink.
-* ``stream_features`` keeps a current-bar table and the feature table up to date, both in a
-  fixed number of hash buckets of the symbol.
+* ``stream_features`` keeps a current-bar table and the feature table up to date.
 
 Sources are read from the earliest record. Each job checkpoints its progress in
-``checkpoint``; stopping and restarting with the same checkpoint resumes where it left off.
-Writes inside ``foreachBatch`` go to folders keyed by the batch id or are per-bucket
-overwrites of a newest-wins merge, so a retried batch overwrites its own output and the final
-tables do not depend on batch boundaries, arrival order or restarts.
+``checkpoint``; stopping and restarting with the same checkpoint resumes where it left off. Use one
+checkpoint for a folder. Every write inside ``foreachBatch`` goes to a folder keyed by the batch id, so a
+retried batch overwrites its own output and nothing else. Readers take the newest version of
+each row, so the tables do not depend on batch boundaries, arrival order or restarts.
 
 No watermark is used: a producer replays whole histories, and a watermark would discard the
 replayed (old) bars instead of merging them.
@@ -17,33 +16,33 @@ replayed (old) bars instead of merging them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
+from candela.operators.bars import keep_tracked
 from candela.operators.indicators import compute_features
-from candela.functions.partitions import spread_small_input
+from candela.plans.tables import shared_folder
 from candela.schemas import BAR_COLUMNS, DECODED_BAR_SCHEMA, FEATURE_COLUMNS, FEATURE_SCHEMA, MESSAGE_SCHEMA
-from candela.streaming.topic import bad_records, decode_bars, latest_bars, records_from_kafka, ticker_tape
+from candela.streaming.topic import latest_bars, parse_records, parsed_bars, parsed_failures, records_from_kafka, ticker_tape
 
-CURRENT, FEATURES, QUARANTINE, STAGING, LANDED = "current", "features", "quarantine", "staging", "landed"
+CURRENT, FEATURES, QUARANTINE, LANDED = "current", "features", "quarantine", "landed"
+# Compacted versions of the current and feature tables, and the list of those that are complete.
+COMPACTED, COMPLETE = "compacted", "compacted/complete"
 
 _CURRENT_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume", "published_at", "msg_id"]
 # Default micro-batch bounds when replaying a topic: landed files, or Kafka records.
 FILES_PER_BATCH = 1000
 KAFKA_RECORDS_PER_BATCH = 50_000_000
 
-# Hash buckets of the symbol that partition the stream's current-bar and feature tables.
-DEFAULT_BUCKETS = 64
-
 _CURRENT_DDL = (
     "date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, "
-    "published_at TIMESTAMP, msg_id BIGINT, symbol STRING, bucket INT"
+    "published_at TIMESTAMP, msg_id BIGINT, symbol STRING"
 )
 _QUARANTINE_DDL = "msg_id BIGINT, published_at TIMESTAMP, value STRING"
 _LINES_DDL = "msg_id BIGINT, line STRING"
-_FEATURES_DDL = StructType(FEATURE_SCHEMA.fields + [StructField("bucket", IntegerType())])
+_COMPLETE_DDL = "last_batch BIGINT"
 
 
 def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
@@ -81,10 +80,10 @@ def land_topic(records: DataFrame, folder: str, checkpoint: str, trigger: dict |
     _create_empty(records.sparkSession, _QUARANTINE_DDL, f"{folder}/{QUARANTINE}")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = spread_small_input(batch).persist()
-        _write_batch(decode_bars(batch), f"{folder}/{LANDED}", batch_id)
-        _write_batch(bad_records(batch), f"{folder}/{QUARANTINE}", batch_id)
-        batch.unpersist()
+        parsed = parse_records(batch).persist()
+        _write_batch(parsed_bars(parsed), f"{folder}/{LANDED}", batch_id)
+        _write_batch(parsed_failures(parsed), f"{folder}/{QUARANTINE}", batch_id)
+        parsed.unpersist()
 
     return _start(records.writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
@@ -108,7 +107,7 @@ def ticker_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict
     _create_empty(records.sparkSession, _LINES_DDL, sink)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(ticker_tape(spread_small_input(batch)), sink, batch_id)
+        _write_batch(ticker_tape(batch), sink, batch_id)
 
     return _start(records.writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
@@ -118,92 +117,89 @@ def read_ticker_lines(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(_LINES_DDL).parquet(sink).drop("batch")
 
 
-def symbol_bucket(buckets: int) -> Column:
-    """The hash bucket of a symbol: a stable partition key for the stream's tables."""
-    return F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int")
-
-
-def _write_buckets(df: DataFrame, path: str) -> None:
-    # Range-partitioned on (bucket, symbol): as many tasks as the shuffle allows, each writing
-    # a contiguous run of one or two buckets, sorted for row-group pruning on symbol. A large
-    # bucket is split over several tasks rather than landing in one.
-    (
-        df.repartitionByRange("bucket", "symbol")
-        .sortWithinPartitions("bucket", "symbol", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
-
-def stream_features(
-    records: DataFrame,
-    folder: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-) -> StreamingQuery:
-    """Keep ``folder/current`` (one bar per symbol and date, newest publication winning) and
-    ``folder/features`` current from the bar topic.
-
-    Both tables are partitioned into ``buckets`` hash buckets of the symbol, so the file count
-    stays bounded however many symbols there are. A micro-batch rewrites every bucket it
-    touches, so size ``buckets`` to the table: about its size divided by a few hundred MB.
-    Keep it fixed for a folder. Row
-    frames and ``lag`` are not allowed on a streaming DataFrame, so each micro-batch is handled
-    as a batch job:
-
-    1. bad records go to ``folder/quarantine/batch=<id>``;
-    2. the batch's newest bar per (symbol, date) is merged, newest wins, with the current bars
-       of the buckets it touches (read with a partition filter), and the merge is written to
-       ``folder/staging``, which cuts the plan off from the table it is about to replace;
-    3. the staged bars replace those buckets of ``current``, and their features are recomputed
-       and replace the same buckets of ``features``.
-
-    A bucket holds whole symbol histories, so a late or corrected bar, which changes its own
-    row and the 19 after it, is covered exactly. Buckets no record touches are not read.
+def stream_features(records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the current bars (the newest publication of each symbol and date) and their features.
+
+    Row frames and ``lag`` are not allowed on a streaming DataFrame, so each micro-batch is handled as
+    a batch job that writes only what the batch changes:
+
+    1. bad records go to ``folder/quarantine``;
+    2. the batch's newest bar per (symbol, date) goes to ``folder/current``;
+    3. for each symbol in the batch, features from its earliest changed date on go to ``folder/features``.
+       A late or corrected bar changes its own row and the 19 after it; a new bar only its own.
+
+    ``compact`` merges the batches from time to time.
     """
     spark = records.sparkSession
-    current, features = f"{folder}/{CURRENT}", f"{folder}/{FEATURES}"
-    spark.createDataFrame([], _CURRENT_DDL).write.mode("append").partitionBy("bucket").parquet(current)
-    spark.createDataFrame([], _FEATURES_DDL).write.mode("append").partitionBy("bucket").parquet(features)
     _create_empty(spark, _QUARANTINE_DDL, f"{folder}/{QUARANTINE}")
+    _create_empty(spark, _COMPLETE_DDL, f"{folder}/{COMPLETE}")
+    _create_empty(spark, _CURRENT_DDL, f"{folder}/{CURRENT}")
+    _create_empty(spark, FEATURE_SCHEMA, f"{folder}/{FEATURES}")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch = spread_small_input(batch).persist()
-        _write_batch(bad_records(batch), f"{folder}/{QUARANTINE}", batch_id)
-        decoded = decode_bars(batch)
-        # At most ``buckets`` small integers: a bounded list for static partition pruning.
-        touched = [r.bucket for r in decoded.select(symbol_bucket(buckets).alias("bucket")).distinct().collect()]
-        if touched:
-            stored = session.read.schema(_CURRENT_DDL).parquet(current).filter(F.col("bucket").isin(touched))
-            fresh = latest_bars(decoded).select(*_CURRENT_COLUMNS)
-            merged = latest_bars(stored.select(*_CURRENT_COLUMNS).unionByName(fresh))
-            merged.withColumn("bucket", symbol_bucket(buckets)).write.mode("overwrite").parquet(
-                f"{folder}/{STAGING}"
-            )
-        batch.unpersist()
-        if not touched:
-            return
-
-        staged = session.read.schema(_CURRENT_DDL).parquet(f"{folder}/{STAGING}")
-        _write_buckets(staged, current)
-        feat = compute_features(staged.select(*BAR_COLUMNS)).withColumn("bucket", symbol_bucket(buckets))
-        _write_buckets(feat, features)
+        parsed = parse_records(batch).persist()
+        _write_batch(parsed_failures(parsed), f"{folder}/{QUARANTINE}", batch_id)
+        _write_batch(latest_bars(parsed_bars(parsed)).select(*_CURRENT_COLUMNS), f"{folder}/{CURRENT}", batch_id)
+        parsed.unpersist()
+
+        fresh = session.read.schema(_CURRENT_DDL).parquet(f"{folder}/{CURRENT}/batch={batch_id}")
+        changed = fresh.groupBy("symbol").agg(F.min("date").alias("first_changed"))
+        bars = read_current(session, folder).join(changed, "symbol", "left_semi")
+        feat = compute_features(bars.select(*BAR_COLUMNS)).join(changed, "symbol").where("date >= first_changed")
+        _write_batch(feat.select(*FEATURE_COLUMNS), f"{folder}/{FEATURES}", batch_id)
 
     return _start(records.writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
 
+def _versions(spark: SparkSession, folder: str, table: str, schema: StructType) -> DataFrame:
+    """Rows of the newest compacted version of a table and of all batches after it, with their ``batch``."""
+    schema = StructType([*schema.fields]).add("batch", LongType())
+    last = spark.read.schema(_COMPLETE_DDL).parquet(f"{folder}/{COMPLETE}").agg(F.max("last_batch")).first()[0]
+    batches = spark.read.schema(schema).parquet(f"{folder}/{table}")
+    if last is None:
+        return batches
+    compacted = spark.read.schema(schema).parquet(f"{folder}/{COMPACTED}/{table}").where(F.col("batch") == last)
+    return batches.where(F.col("batch") > last).unionByName(compacted)
+
+
 def read_stream_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature table kept by ``stream_features``."""
-    return spark.read.schema(_FEATURES_DDL).parquet(f"{folder}/{FEATURES}").select(*FEATURE_COLUMNS)
+    """The feature table kept by ``stream_features``: the newest version of each row."""
+    rows = _versions(spark, folder, FEATURES, FEATURE_SCHEMA)
+    newest = rows.groupBy("symbol", "date").agg(F.max_by(F.struct(*FEATURE_COLUMNS), "batch").alias("row"))
+    return newest.select("row.*")
 
 
 def read_current(spark: SparkSession, folder: str) -> DataFrame:
     """The current-bar table kept by ``stream_features``."""
-    return spark.read.schema(_CURRENT_DDL).parquet(f"{folder}/{CURRENT}").select(*_CURRENT_COLUMNS)
+    schema = StructType.fromDDL(_CURRENT_DDL)
+    return latest_bars(_versions(spark, folder, CURRENT, schema)).select(*_CURRENT_COLUMNS)
+
+
+def compact(spark: SparkSession, folder: str, keep: DataFrame | None = None) -> None:
+    """Merge all batches into one version of each table, which readers then start from.
+
+    With ``keep``, a table of symbols, the features of all other symbols are left out. The merged batches
+    stay on disk for readers that have begun with them. A compaction that stops halfway changes nothing,
+    as readers only use versions listed as complete.
+    """
+    last = spark.read.schema(f"{_COMPLETE_DDL}, batch BIGINT").parquet(f"{folder}/{FEATURES}").agg(F.max("batch")).first()[0]
+    if last is None:
+        return
+    feat = read_stream_features(spark, folder)
+    feat = feat if keep is None else keep_tracked(feat, keep)
+    for table, rows in ((CURRENT, read_current(spark, folder)), (FEATURES, feat)):
+        _write_batch(rows.repartitionByRange("symbol", "date").sortWithinPartitions("symbol", "date"), f"{folder}/{COMPACTED}/{table}", last)
+    _write_batch(spark.range(last, last + 1).toDF("last_batch"), f"{folder}/{COMPLETE}", last)
+
+
+def purge_features(spark: SparkSession, folder: str, tracked: DataFrame) -> DataFrame:
+    """Remove the features of symbols that aren't tracked; returns the number of rows of each."""
+    shared_folder(spark)
+    stale = read_stream_features(spark, folder).join(tracked.select("symbol"), "symbol", "left_anti")
+    removed = stale.groupBy("symbol").agg(F.count("*").alias("n_rows")).checkpoint()
+    compact(spark, folder, keep=tracked)
+    return removed
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:

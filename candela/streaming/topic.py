@@ -13,9 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from candela.functions.columns import evaluate_once
+from candela.functions.columns import evaluate_once, json_object
 from candela.functions.rounding import nan_to_null
 from candela.schemas import PRICE_COLUMNS
 
@@ -29,29 +28,19 @@ STRING_SYMBOL_PATTERN = r"\"symbol\"\s*:\s*\""
 # Columns of a decoded bar record.
 DECODED_COLUMNS = ["msg_id", "published_at", "date", "symbol", *PRICE_COLUMNS]
 
-_CORRUPT = "_corrupt_record"
 # Numbers are read as text and cast afterwards: a value that is not a number then yields a
 # NULL field instead of spoiling the whole record.
-_VALUE_SCHEMA = StructType(
-    [StructField(c, StringType()) for c in ["date", "symbol", *PRICE_COLUMNS]]
-    + [StructField(_CORRUPT, StringType())]
-)
+_VALUE_TYPE = f"struct<{', '.join(f'{c}:string' for c in ['date', 'symbol', *PRICE_COLUMNS])}>"
 
 
-def _decoded(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame) -> DataFrame:
+    """The records with their parsed value ``_m`` and whether it is a bar, ``_good``."""
     value = F.col("value")
-    parsed = evaluate_once(
-        records, F.from_json(value, _VALUE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}), "_m"
-    )
+    parsed = evaluate_once(records, json_object(value, _VALUE_TYPE), "_m")
     m = F.col("_m")
     day_text = m["date"]
     good = (
-        value.isNotNull()
-        & F.ltrim(value).startswith("{")
-        & F.rtrim(value).endswith("}")
-        & m.isNotNull()
-        & m[_CORRUPT].isNull()
-        & m["symbol"].isNotNull()
+        m["symbol"].isNotNull()
         & value.rlike(STRING_SYMBOL_PATTERN)
         & F.coalesce(day_text.rlike(MESSAGE_DATE_PATTERN), F.lit(False))
         & F.try_to_date(F.substring(day_text, 1, 10), "yyyy-MM-dd").isNotNull()
@@ -74,22 +63,30 @@ def decode_bars(records: DataFrame) -> DataFrame:
     Columns: ``msg_id, published_at, date, symbol, open, high, low, close, volume``. The symbol
     keeps its case; a missing, null or NaN number gives NULL.
     """
-    return _decoded(records).filter("_good").select("msg_id", "published_at", *_bar_columns())
+    return parsed_bars(parse_records(records))
+
+
+def parsed_bars(parsed: DataFrame) -> DataFrame:
+    return parsed.filter("_good").select("msg_id", "published_at", *_bar_columns())
 
 
 def bad_records(records: DataFrame) -> DataFrame:
     """Every landed record that cannot be decoded into a bar, copies included, as landed."""
-    return _decoded(records).filter(~F.col("_good")).select("msg_id", "published_at", "value")
+    return parsed_failures(parse_records(records))
+
+
+def parsed_failures(parsed: DataFrame) -> DataFrame:
+    return parsed.filter(~F.col("_good")).select("msg_id", "published_at", "value")
 
 
 def subscribe_bars(records: DataFrame) -> DataFrame:
     """Typed bars, one per distinct ``msg_id`` (a redelivered copy is identical)."""
-    return decode_bars(records).dropDuplicates(["msg_id"])
+    return decode_bars(records).distinct()
 
 
 def quarantined_messages(records: DataFrame) -> DataFrame:
     """The bad-record table: one row per distinct ``msg_id`` that does not decode."""
-    return bad_records(records).dropDuplicates(["msg_id"])
+    return bad_records(records).distinct()
 
 
 def latest_bars(decoded: DataFrame) -> DataFrame:
@@ -166,7 +163,7 @@ def ticker_line(decoded: DataFrame) -> DataFrame:
 def ticker_tape(records: DataFrame) -> DataFrame:
     """One ticker line per landed record that decodes; malformed records give no line."""
     decoded = (
-        _decoded(records)
+        parse_records(records)
         .filter("_good")
         .select("msg_id", F.col("_m.date").alias("_date_text"), *_bar_columns())
     )

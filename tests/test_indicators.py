@@ -200,3 +200,13 @@ def test_symbol_filter_reaches_the_published_scan(spark, tmp_path):
     plan = _plan(reports.ohlcv(table, "aaa"))
     assert "PushedFilters: [IsNotNull(symbol), EqualTo(symbol,AAA)]" in plan
     assert "TakeOrderedAndProject" in _plan(reports.signals(feat))
+
+
+def test_parameters_given_last_hold(spark):
+    from candela.operators.indicators import bollinger_width, rsi
+
+    bars = _bars(spark, FIVE_BARS)
+    last = lambda df, column: df.orderBy("date").collect()[-1][column]
+    assert last(rsi(rsi(bars), 2), "rsi_2") == last(rsi(bars, 2), "rsi_2") != last(rsi(bars), "rsi_14")
+    wide = bollinger_width(bollinger_width(bars), k=3.0)
+    assert last(wide, "bb_width") == last(bollinger_width(bars, k=3.0), "bb_width")

@@ -160,3 +160,22 @@ def test_keep_tracked_matches_expected_sql(spark, folder):
 
     d = data_dir(folder)
     assert_matches_sql(q.keep_tracked(spark, d), d, q.KEEP_TRACKED_SQL, rel=0, absolute=0)
+
+
+@pytest.mark.parametrize(
+    "body, kind",
+    [
+        (GOOD + "\n", None),
+        ("\n" + GOOD, None),
+        (GOOD + GOOD, "not_json"),
+        (GOOD + " and more", "not_json"),
+        ("{'Note': 'x'}", "not_json"),
+        ('{"Time Series (Daily)": "soon"}', "no_series"),
+        (_series({"2024-01-02": {**DAY, "c": 1.5}}), "bad_number"),
+        (_series({"2024-01-02": {**DAY, "c": None}}), "bad_number"),
+    ],
+)
+def test_bodies_must_be_one_strict_json_object(spark, body, kind):
+    # Made-up provider responses for the test.
+    rows = spark.createDataFrame([(1, "AAA", dt.datetime(2024, 1, 5), 200, body)], PAYLOAD_SCHEMA)
+    assert [r.reason_kind for r in pl.classify_payloads(rows).collect()] == [kind]

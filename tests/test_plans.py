@@ -1,4 +1,4 @@
-"""Plan shape where it decides scale: map-side combining before shuffles, no needless spreading."""
+"""Plan shape where it decides scale: map-side combining before shuffles, filters in the scan."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ import re
 
 from candela.operators.bars import current_bars
 from candela.operators.indicators import compute_features
-from candela.functions.partitions import spread_small_input
 from candela.plans.tables import read_landed_bars, read_messages
 from candela.streaming.topic import decode_bars, latest_bars
 from tests.conftest import data_dir
@@ -39,14 +38,6 @@ def test_newest_bar_selection_combines_before_its_shuffle(spark):
     assert any(op.endswith("Aggregate") for op in ops[:first])
 
 
-def test_inputs_with_enough_splits_are_not_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, 1, cores * 2)
-    assert spread_small_input(wide) is wide
-    narrow = spark.range(0, 1000, 1, 1)
-    assert spread_small_input(narrow).rdd.getNumPartitions() == cores
-
-
 def test_one_symbol_endpoints_read_only_that_symbol(spark):
     from candela.plans import feature_queries
 

@@ -9,6 +9,7 @@ import uuid
 import duckdb
 import pytest
 
+from candela.operators.bars import current_bars
 from candela.plans import jobs
 from candela.plans import store_queries as q
 from candela.plans import store_sql
@@ -160,3 +161,92 @@ def test_cleanup_lists_symbols_seen_only_in_stale_copies(spark):
     report = jobs.cleanup(store, tracked, stored=landed)
     assert sorted(tuple(r) for r in report.collect()) == [("bars", "OLD"), ("features", "OLD")]
     assert [r.symbol for r in store.bars().collect()] == ["AAA"]
+
+
+def _store_of(spark, *symbols):
+    landed = [(dt.date(2024, 1, 2), 1.0, 1.0, 1.0, 1.0, 100.0, s, f"{s}_daily.csv") for s in symbols]
+    store = BarStore(spark, f"candela_part_{uuid.uuid4().hex[:8]}", run_folder(spark, "part"))
+    jobs.land_bars(store, spark.createDataFrame(landed, LANDED_BAR_SCHEMA))
+    jobs.process(store)
+    return store
+
+
+def test_cleanup_finishes_after_a_stop_and_leaves_other_files(spark):
+    from pyspark.sql import functions as F
+
+    store = _store_of(spark, "AAA", "it's", "GONE")
+    files = lambda: {r[0] for r in store.spark.table(store.table("bars")).where("symbol = 'AAA'").select(F.input_file_name()).collect()}
+    before = files()
+    # As if an earlier cleanup had stopped after the bars of GONE.
+    store.drop_symbols(spark.createDataFrame([("bars", "GONE")], "layer string, symbol string"))
+    report = jobs.cleanup(store, spark.createDataFrame([("AAA",)], "symbol string"))
+    assert sorted(tuple(r) for r in report.collect()) == [("bars", "it's"), ("features", "GONE"), ("features", "it's")]
+    assert [r.symbol for r in store.bars().collect()] == [r.symbol for r in store.features().collect()] == ["AAA"]
+    assert files() == before
+
+
+def test_written_bar_files_can_be_landed_again(spark):
+    folder = run_folder(spark, "test_again")
+    rows = [(dt.date(2024, 1, 2), 1.0, 2.0, 0.5, 1.5, 10.0, "0700"), (dt.date(2024, 1, 3), 1.5, None, 1.0, 1.2, 20.0, "0700")]
+    write_bars_csv(spark.createDataFrame(rows, BAR_SCHEMA), folder)
+    assert sorted(spark.read.text(folder).where("value like 'date%'").first()[0].split(",")) == sorted(BAR_SCHEMA.names)
+    assert_rows_match([tuple(r) for r in current_bars(read_bars_csv(spark, folder)).collect()], rows, rel=0, absolute=0)
+
+
+def test_bar_file_scan_equals_the_landed_table(spark):
+    d = data_dir("odd")
+    want = duck(d).execute("SELECT date, open, high, low, close, volume, symbol, file_name FROM bars").fetchall()
+    assert_rows_match([tuple(r) for r in q.read_bars_csv(spark, d).collect()], want, rel=0, absolute=0)
+
+
+def test_publishing_query_leaves_an_existing_table_alone(spark):
+    spark.sql("DROP TABLE IF EXISTS bar_features")
+    spark.createDataFrame([(1,)], "id int").write.saveAsTable("bar_features")
+    assert q.publish_table(spark, data_dir("odd")).count() > 0
+    assert spark.table("bar_features").columns == ["id"]
+    spark.sql("DROP TABLE bar_features")
+
+
+def test_first_run_on_an_empty_store(spark):
+    d = data_dir("odd")
+    ingested = [tuple(r) for r in q.ingest_payloads(spark, d).collect()]
+    table = q.bootstrap_store(spark, d)
+    assert_rows_match([tuple(r) for r in table.select(*BAR_SCHEMA.names).collect()], ingested, rel=0, absolute=0)
+
+
+def test_refresh_runs_of_several_days(spark):
+    d = data_dir("odd")
+    con = duck(d)
+    tracked = {r[0] for r in con.execute("SELECT symbol FROM tracked").fetchall()}
+    stored = {}
+    for row in con.execute(
+        "SELECT DISTINCT date, open, high, low, close, volume, symbol FROM bars WHERE file_name = symbol || '_daily.csv'"
+    ).fetchall():
+        stored.setdefault(row[6], []).append(row)
+    runs = con.execute(
+        f"SELECT run_date, symbol, status, body FROM '{d}/payload_runs.parquet' ORDER BY run_date, requested_at, fetch_id"
+    ).fetchall()
+    for day in sorted({r[0] for r in runs}):
+        latest = {symbol: (status, body) for run_date, symbol, status, body in runs if run_date == day}
+        for symbol, (status, body) in latest.items():
+            kind, rows = brute_classify(status, body)
+            if kind is None:
+                stored[symbol] = [(*r, symbol) for r in rows]
+    want = [row for symbol, rows in stored.items() if symbol in tracked for row in rows]
+    got = q.refresh_history(spark, d).select(*BAR_SCHEMA.names)
+    assert_rows_match([tuple(r) for r in got.collect()], want, rel=0, absolute=0)
+
+
+def test_reconciled_counts_add_up(spark):
+    from candela.plans.feature_queries import rows_per_symbol
+    from candela.plans.topic_queries import latest_bars_from_messages
+
+    d = data_dir("odd")
+    files = {r.symbol: r.n_rows for r in rows_per_symbol(spark, d).collect()}
+    topic = {r["symbol"]: r["count"] for r in latest_bars_from_messages(spark, d).groupBy("symbol").count().collect()}
+    got = q.reconcile_bars(spark, d).collect()
+    assert {r.symbol for r in got} == set(files) | set(topic)
+    for r in got:
+        assert r.n_equal + r.n_differ + r.n_files_only == files.get(r.symbol, 0)
+        assert r.n_equal + r.n_differ + r.n_topic_only == topic.get(r.symbol, 0)
+    assert sum(r.n_equal for r in got) > 0

@@ -201,10 +201,64 @@ def test_stream_result_does_not_depend_on_batches_or_order(spark):
             chunk = [records[j] for j in order[i::parts]]
             spark.createDataFrame(chunk, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/topic/part={i}")
         source = jobs.read_topic(spark, f"{folder}/topic", maxFilesPerTrigger=1)
-        jobs.run_to_end(jobs.stream_features(source, f"{folder}/live", f"{folder}/_ck", buckets=4))
+        jobs.run_to_end(jobs.stream_features(source, f"{folder}/live", f"{folder}/_ck"))
         got = [tuple(r) for r in jobs.read_stream_features(spark, f"{folder}/live").collect()]
         batch = latest_bars(decode_bars(spark.createDataFrame(records, MESSAGE_SCHEMA)))
         bars = batch.select("date", "open", "high", "low", "close", "volume", "symbol")
         assert_rows_match(got, [tuple(r) for r in compute_features(bars).collect()], rel=0, absolute=0)
 
     check()
+
+
+def _message(msg_id, symbol, day, close):
+    value = json.dumps({"date": f"2024-01-{day:02}", "symbol": symbol, "open": 1.0, "high": 9.0, "low": 0.5, "close": close, "volume": 10.0})
+    return (msg_id, "bars-raw", 0, dt_datetime(2024, 2, 1, 0, 0, msg_id), None, value)
+
+
+def test_batches_write_only_what_they_change_and_can_stop_anywhere(spark, monkeypatch):
+    from candela.operators.indicators import compute_features
+    from candela.schemas import BAR_COLUMNS, MESSAGE_SCHEMA
+    from candela.streaming.topic import decode_bars, latest_bars
+
+    first = [_message(i, s, d, float(d)) for i, (s, d) in enumerate((s, d) for s in ("AAA", "BBB") for d in range(1, 9))]
+    second = [_message(20, "AAA", 5, 7.5), _message(21, "AAA", 9, 2.0)]
+    folder = run_folder(spark, "test_stops")
+    spark.createDataFrame(first, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/topic/part=0")
+    start = lambda: jobs.run_to_end(jobs.stream_features(jobs.read_topic(spark, f"{folder}/topic"), f"{folder}/live", f"{folder}/_ck"))
+    start()
+    jobs.compact(spark, f"{folder}/live")
+    spark.createDataFrame(second, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/topic/part=1")
+    write = jobs._write_batch
+    for writes in range(3):  # the batch stops after so many of its three writes
+        left = [writes]
+
+        def stopping(*args):
+            if not left[0]:
+                raise RuntimeError("stopped")
+            left[0] -= 1
+            write(*args)
+
+        monkeypatch.setattr(jobs, "_write_batch", stopping)
+        with pytest.raises(Exception, match="stopped"):
+            start()
+    monkeypatch.setattr(jobs, "_write_batch", write)
+    start()
+    bars = latest_bars(decode_bars(spark.createDataFrame(first + second, MESSAGE_SCHEMA))).select(*BAR_COLUMNS)
+    want = [tuple(r) for r in compute_features(bars).collect()]
+    assert_rows_match([tuple(r) for r in jobs.read_stream_features(spark, f"{folder}/live").collect()], want, rel=0, absolute=0)
+    written = spark.read.parquet(f"{folder}/live/features/batch=1").select("symbol", "date").collect()
+    assert sorted((r.symbol, r.date.day) for r in written) == [("AAA", d) for d in range(5, 10)]
+
+    removed = jobs.purge_features(spark, f"{folder}/live", spark.createDataFrame([("AAA",)], "symbol string"))
+    assert [tuple(r) for r in removed.collect()] == [("BBB", 8)]
+    assert {r.symbol for r in jobs.read_stream_features(spark, f"{folder}/live").collect()} == {"AAA"}
+    assert jobs.purge_features(spark, f"{folder}/live", spark.createDataFrame([("AAA",)], "symbol string")).count() == 0
+
+
+def test_ticker_lines_over_a_restart(spark):
+    from candela.streaming.topic import ticker_tape
+
+    d = data_dir("odd")
+    got = [tuple(r) for r in q.stream_ticker_restart(spark, d).collect()]
+    both = spark.read.parquet(table_path(d, "messages")).unionByName(spark.read.parquet(table_path(d, "later_messages")))
+    assert_rows_match(got, [tuple(r) for r in ticker_tape(both).collect()])

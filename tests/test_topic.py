@@ -169,3 +169,17 @@ def test_publish_as_text_lines(spark):
     lines = [json.loads(r.value) for r in spark.read.text(sink).collect()]
     assert len(lines) == bars.count()
     assert all(list(v) == ["date", "symbol", *PRICES] for v in lines)
+
+
+def test_values_must_be_one_strict_json_object(spark):
+    from candela.schemas import MESSAGE_SCHEMA
+    from candela.streaming.topic import subscribe_bars
+
+    # Made-up topic records for the test.
+    good = '{"date": "2024-01-02", "symbol": "AAA", "close": 1.5}'
+    values = {good: True, good + "\n": True, "\n " + good: True, good + good: False, good + " x": False, good + "}": False,
+              good.replace('"symbol"', "'symbol'"): False, good[:-1]: False, f"{good},{good}": False, f"{good}],[{good}": False}
+    at = dt.datetime(2024, 1, 5)
+    rows = [(i, "bars-raw", 0, at, None, value) for i, value in enumerate(values)]
+    got = {r.msg_id for r in subscribe_bars(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()}
+    assert got == {i for i, ok in enumerate(values.values()) if ok}
