@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled together; numpy needs about 30 times as much memory beside them.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _U64 = np.uint64
 _BASE = _U64(0x9E3779B97F4A7C15 | 1)
@@ -62,6 +62,7 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
         yield batch.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()  # else a worker keeps the memory of its largest batch
 
 
 @lru_cache(maxsize=2)
