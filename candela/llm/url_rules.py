@@ -33,13 +33,15 @@ def site_rule(host: str, path: str, verdict: str) -> dict:
 
     The last token of a path that doesn't end in a separator may go on in the URL, so it isn't looked up.
     """
-    tokens = re.findall(_TOKEN, host.translate(str.maketrans(_UPPER, _LOWER)) + re.sub(_TOKEN + r"\Z", "", path).lower())
-    return {"rule": host + path, "pattern": rf"\A(?:[^/]*\.)?{re.escape(host + path)}", "tokens": tokens, "verdict": verdict}
+    host = host.translate(str.maketrans(_UPPER, _LOWER))
+    tokens = re.findall(_TOKEN, host.lower()) + re.findall(_TOKEN, re.sub(_TOKEN + r"\Z", "", path.lower()))
+    pattern = rf"\A(?:[^/]*\.)?{re.escape(host)}(?=/|\z){re.escape(path)}"
+    return {"rule": host + path, "pattern": pattern, "tokens": tokens, "verdict": verdict}
 
 
 def page_rule(segment: str) -> dict:
     """A pattern that blocks paths with the given segment."""
-    return {"rule": None, "pattern": rf"/{re.escape(segment)}(?:/|\z)", "tokens": re.findall(_TOKEN, segment), "verdict": "block"}
+    return {"rule": None, "pattern": rf"/{re.escape(segment)}(?:/|\z)", "tokens": re.findall(_TOKEN, segment.lower()), "verdict": "block"}
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
