@@ -14,11 +14,13 @@ def sql_literal(text: str) -> str:
 def json_object(text: Column, schema: str) -> Column:
     """``text`` parsed as one JSON object of the DDL type ``schema``; NULL if it is anything else.
 
-    The parser stops at the end of the first value and would accept what follows it. Inside an array
-    and an object the whole text must be one value.
+    The parser stops at the end of the first value and would accept what follows it. Inside further
+    brackets the whole text must be valid, and it must be the only value between them.
     """
-    wrapped = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return F.get(F.from_json(wrapped, f"array<struct<value:{schema}>>", {"allowSingleQuotes": "false"}), 0)["value"]
+    wrapped = F.concat(F.lit('[{"values":['), text, F.lit("]}]"))
+    parsed = F.from_json(wrapped, f"array<struct<values:array<{schema}>>>", {"allowSingleQuotes": "false"})
+    only = F.transform(parsed, lambda p: F.when(F.size(p["values"]) == 1, F.get(p["values"], 0)))
+    return F.get(only, 0)
 
 
 def evaluate_once(df: DataFrame, column: Column, name: str) -> DataFrame:

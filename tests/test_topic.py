@@ -178,7 +178,8 @@ def test_values_must_be_one_strict_json_object(spark):
     # Made-up topic records for the test.
     good = '{"date": "2024-01-02", "symbol": "AAA", "close": 1.5}'
     values = {good: True, good + "\n": True, "\n " + good: True, good + good: False, good + " x": False, good + "}": False,
-              good.replace('"symbol"', "'symbol'"): False, good[:-1]: False, f"{good},{good}": False, f"{good}],[{good}": False}
+              good.replace('"symbol"', "'symbol'"): False, good[:-1]: False, f"{good},{good}": False, f"{good}],[{good}": False,
+              f'{good}, "more": 1': False}
     at = dt.datetime(2024, 1, 5)
     rows = [(i, "bars-raw", 0, at, None, value) for i, value in enumerate(values)]
     got = {r.msg_id for r in subscribe_bars(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()}
