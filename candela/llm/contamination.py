@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm import words
-from candela.llm.tables import read_table, saved, sized
+from candela.llm.tables import read_table, row_id, saved, sized
 
 GRAM = 6
 WINNOW = 5
@@ -83,8 +83,8 @@ SCHEMA = "place long, size int, gram long, windows array<long>"
 def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Per document: its words, the words inside windows of ``items``, and the items these belong to.
 
-    Columns: doc_id, n_words, n_hit, n_items, items (their ids as sorted strings), contaminated.
-    Rows that share a doc_id are counted together, rows without one as one document.
+    Columns: doc_id, n_words, n_hit, n_items, items (their ids as sorted strings), contaminated; one row
+    per row of ``docs``, also where rows share a doc_id or have none.
     """
     item_texts = items.select(F.col("item_id").cast("string").alias("id"), "text")
     fingerprints = _fingerprints(list(range(1, WINDOW)), only_whole=True)
@@ -94,7 +94,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
     windows = item_rows.select("size", F.explode("windows").alias("window"), F.col("id").alias("item_id"))
     windows = sized(saved(windows.where("window <> 0").distinct()))
 
-    doc_texts = docs.select(F.col("doc_id").alias("id"), "text")
+    doc_texts = docs.select(row_id().alias("id"), "text")
     id_type = doc_texts.schema["id"].dataType.simpleString()
     doc_rows = doc_texts.mapInArrow(_fingerprints(short), f"id {id_type}, {SCHEMA}")
     hits = doc_rows.join(grams, ["size", "gram"], "left").where("size = 0 or known")
@@ -108,15 +108,19 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("item_id")).alias("items"),
     )
     return per_doc.select(
-        F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items",
+        "id.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items",
         (F.col("n_hit") > 0).alias("contaminated"),
     )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that share no window with an item; all columns stay."""
-    found = sized(saved(benchmark_overlap(docs, items).where("contaminated").select("doc_id")))
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
+    """The documents that share no window with an item; all columns stay.
+
+    Documents are told apart by a hash of their text, as ids may be missing or repeated.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = sized(saved(benchmark_overlap(texts, items).where("contaminated").select("doc_id").distinct()))
+    return docs.join(found, F.xxhash64(docs["text"]) == found["doc_id"], "left_anti")
 
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:

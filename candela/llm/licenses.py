@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.llm import words
-from candela.llm.tables import read_table, sized
+from candela.llm.tables import read_table, row_id, sized
 
 GRAM = 4
 MIN_SHARE = 0.75
@@ -101,13 +101,13 @@ def template_places(spark: SparkSession, templates: list[tuple[str, str, bool]])
 
 
 def license_spans(docs: DataFrame, templates: list[tuple[str, str, bool]]) -> DataFrame:
-    """Verified spans: doc_id, label, phrase, first_word, share of the template's words.
+    """Verified spans: id (row, doc_id), label, phrase, first_word, share of the template's words.
 
-    One more row per document has a null label and the document's number of words in ``n_words``.
+    One more row per row of ``docs`` has a null label and the document's number of words in ``n_words``.
     """
     places = template_places(docs.sparkSession, templates)
     sizes = [r["size"] for r in places.select("size").distinct().collect()]  # GRAM at most
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    texts = docs.select(row_id().alias("id"), "text")
     id_type = texts.schema["id"].dataType.simpleString()
     grams = texts.mapInArrow(_gram_rows(sorted(sizes)), f"id {id_type}, place long, size int, gram long")
     hits = grams.join(sized(places), ["size", "gram"], "left").where("size = 0 or template is not null")
@@ -127,19 +127,16 @@ def license_spans(docs: DataFrame, templates: list[tuple[str, str, bool]]) -> Da
     return (
         spans.withColumn("share", F.when(F.col("size") > 0, F.size(covered) / F.col("length")))
         .where(f"size = 0 or share >= {MIN_SHARE}")
-        .select(F.col("id").alias("doc_id"), "label", "phrase", "first_word", "share", "n_words")
+        .select("id", "label", "phrase", "first_word", "share", "n_words")
     )
 
 
 def license_labels(docs: DataFrame) -> DataFrame:
-    """Per document: where license phrases stand, and the labels of phrases and notices.
-
-    Rows that share a doc_id are judged together, rows without one as one document.
-    """
+    """Per row of ``docs``: where license phrases stand, and the labels of phrases and notices."""
     templates = [(*p, True) for p in PHRASES] + [(*n, False) for n in NOTICES]
     place = F.when(F.col("phrase"), F.col("first_word"))
     joined = lambda label: F.array_join(F.sort_array(F.collect_set(label)), ",")
-    return license_spans(docs, templates).groupBy("doc_id").agg(
+    return license_spans(docs, templates).groupBy("id").agg(
         F.sum("n_words").alias("n_words"),
         F.count(place).alias("n_base"),
         F.min(place).alias("first_word"),
@@ -147,7 +144,7 @@ def license_labels(docs: DataFrame) -> DataFrame:
         joined(F.when(F.col("phrase"), F.col("label"))).alias("base_labels"),
         joined("label").alias("labels"),
         F.coalesce(F.max("share"), F.lit(0.0)).alias("score"),
-    )
+    ).select("id.doc_id", "*").drop("id")
 
 
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.plans.tables import shared_folder, table_path
@@ -15,6 +15,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def row_id() -> Column:
+    """The document's id beside a number of its row, so that rows with the same id, or none, stay apart."""
+    return F.struct(F.monotonically_increasing_id().alias("row"), "doc_id")
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The rows checkpointed in the cluster's shared folder, so a lost executor costs no rerun."""
     shared_folder(df.sparkSession)

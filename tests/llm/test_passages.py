@@ -47,12 +47,21 @@ def test_overlap_equals_a_plain_search(spark, make_docs):
 
 def test_overlap_of_odd_rows(spark, odd_docs):
     items = spark.createDataFrame([(1, "four five six seven eight nine ten eleven twelve thirteen")], "item_id long, text string")
-    got = {r.doc_id: r for r in benchmark_overlap(odd_docs, items).collect()}
+    rows = benchmark_overlap(odd_docs, items).collect()
+    assert len(rows) == odd_docs.count() and {r.n_words for r in rows if r.doc_id == 1} == {13}
+    got = {r.doc_id: r for r in rows}
     assert got[1].contaminated and got[None].contaminated and got[2].n_words == 0
     assert sorted(r.doc_id for r in drop_contaminated(odd_docs, items).collect()) == [2, 3, 4, 5, 6, 7]
     assert drop_contaminated(odd_docs, items.limit(0)).count() == odd_docs.count()
 
 
+def test_clean_rows_stay_whatever_their_id(spark, make_docs):
+    item = "one two three four five six seven eight nine ten"
+    docs = make_docs([(None, item, "en", "a"), (None, "clean", "en", "a"), (1, item + " more", "en", "a"), (1, "clean too", "en", "a")])
+    left = drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert left.columns == docs.columns and sorted(r.text for r in left.collect()) == ["clean", "clean too"]
+
+
 def test_license_phrases_and_notices(make_docs, odd_docs):
     notice = "Permission is hereby granted, free of charge, to any kind person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software"
     texts = [
@@ -70,7 +79,8 @@ def test_license_phrases_and_notices(make_docs, odd_docs):
         assert r.base_labels == ",".join(sorted(label for label, found in places.items() if found))
     assert got[3].labels == "cc-by,cc-by-nc" and got[4].labels == "mit" and got[5].labels == ""
     assert 0.75 <= got[4].score < 1 and got[5].score == 0
-    assert license_labels(odd_docs).where("n_base > 0").count() == 0
+    odd = license_labels(odd_docs).collect()
+    assert len(odd) == odd_docs.count() and all(r.n_base == 0 for r in odd)
 
 
 def test_lines_on_many_sites_stay_once(make_docs):
