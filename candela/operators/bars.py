@@ -98,6 +98,19 @@ def audit_bars(landed: DataFrame) -> DataFrame:
     )
 
 
+def missing_days(bars: DataFrame, tracked: DataFrame) -> DataFrame:
+    """(symbol, date) of the weekdays on which others have a close, but a tracked symbol has none between two of its own.
+
+    The bar may be missing, or only its close. Only the days between neighbouring closes are listed and looked up, so the work grows with the gaps.
+    """
+    bars = bars.where(nan_to_null("close").isNotNull()).select("symbol", "date")
+    days = bars.where(F.weekday("date") < 5).select("date").distinct()
+    following = F.lead("date").over(Window.partitionBy("symbol").orderBy("date"))
+    gaps = keep_tracked(bars, tracked).withColumn("next", following).where(F.date_diff("next", "date") > 1)
+    between = F.sequence(F.date_add("date", 1), F.date_sub("next", 1))
+    return gaps.select("symbol", F.explode(between).alias("date")).join(days, "date", "left_semi").select("symbol", "date")
+
+
 def compare_bars(files: DataFrame, topic: DataFrame) -> DataFrame:
     """Both sides' bars matched on (symbol, date), with ``outcome``: equal, differ, files_only or topic_only."""
     numbers = F.struct(*(nan_to_null(c).alias(c) for c in PRICE_COLUMNS))

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candela.operators import indicators as ind
 from candela.operators import reports as rep
-from candela.operators.bars import audit_bars as audit, current_bars, recent_bars as keep_recent, rows_per_symbol as count_rows
-from candela.plans.tables import read_landed_bars, shared_folder
+from candela.operators.bars import audit_bars as audit, current_bars, missing_days
+from candela.operators.bars import recent_bars as keep_recent, rows_per_symbol as count_rows
+from candela.plans.tables import read_landed_bars, read_tracked, shared_folder
 from candela.schemas import BAR_COLUMNS
 
 # The symbol the endpoint queries use when none is given (upper-cased before matching).
@@ -221,3 +222,8 @@ def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed bars with missing, impossible or contradictory values."""
     return audit(read_landed_bars(spark, data_dir))
+
+
+def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which others have a close, but a tracked symbol has none between two of its own."""
+    return missing_days(stored_bars(spark, data_dir), read_tracked(spark, data_dir))

@@ -215,3 +215,11 @@ UNION ALL
 SELECT file_name, symbol, date, 'conflict' FROM d
 WHERE EXISTS (SELECT 1 FROM d AS o WHERE o.symbol = d.symbol AND o.date = d.date AND o.file_name <> d.file_name
               AND (o.open, o.high, o.low, o.close, o.volume) IS DISTINCT FROM (d.open, d.high, d.low, d.close, d.volume))"""
+
+MISSING_TRADING_DAYS_SQL = """
+WITH b AS (SELECT DISTINCT symbol, date FROM bars
+           WHERE file_name = symbol || '_daily.csv' AND date IS NOT NULL AND NOT isnan(close)),
+     days AS (SELECT DISTINCT date FROM b WHERE isodow(date) < 6),
+     span AS (SELECT symbol, min(date) AS first, max(date) AS last FROM b WHERE symbol IN (SELECT symbol FROM tracked) GROUP BY symbol)
+SELECT symbol, days.date FROM span JOIN days ON days.date BETWEEN first AND last
+WHERE (symbol, days.date) NOT IN (SELECT (symbol, date) FROM b)"""

@@ -94,6 +94,16 @@ def stream_ticker_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_ticker_lines(spark, lines)
 
 
+def stream_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table after its batches were merged and the stream went on with the records that landed later."""
+    folder = run_folder(spark, "stream_features")
+    both = f"{data_dir.rstrip('/')}/{{messages,later_messages}}.parquet"
+    jobs.run_to_end(jobs.stream_features(topic_source(spark, data_dir), folder, f"{folder}/_checkpoint"))
+    jobs.compact(spark, folder)
+    jobs.run_to_end(jobs.stream_features(jobs.read_topic(spark, both), folder, f"{folder}/_checkpoint"))
+    return jobs.read_stream_features(spark, folder)
+
+
 def purge_stale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Untracked symbols removed from the feature table that the topic feeds, with their number of rows."""
     folder = run_folder(spark, "stream_features")

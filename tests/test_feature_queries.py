@@ -38,6 +38,7 @@ CASES = [
     (q.candles, sql.CANDLES_SQL, False),
     (q.signal_outcomes, sql.SIGNAL_OUTCOMES_SQL, False),
     (q.audit_bars, sql.AUDIT_BARS_SQL, False),
+    (q.missing_trading_days, sql.MISSING_TRADING_DAYS_SQL, False),
     (q.defined_points, sql.DEFINED_POINTS_SQL, False),
     (q.latest_snapshot, sql.LATEST_SNAPSHOT_SQL, True),
     (q.summary, sql.SUMMARY_SQL, True),

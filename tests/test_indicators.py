@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from candela.operators import reports
-from candela.operators.bars import current_bars
+from candela.operators.bars import current_bars, missing_days
 from candela.operators.indicators import compute_features
 from candela.schemas import BAR_SCHEMA, FEATURE_COLUMNS, LANDED_BAR_SCHEMA
 
@@ -210,3 +210,12 @@ def test_parameters_given_last_hold(spark):
     assert last(rsi(rsi(bars), 2), "rsi_2") == last(rsi(bars, 2), "rsi_2") != last(rsi(bars), "rsi_14")
     wide = bollinger_width(bollinger_width(bars), k=3.0)
     assert last(wide, "bb_width") == last(bollinger_width(bars, k=3.0), "bb_width")
+
+
+def test_missing_days_lie_between_closes(spark):
+    price = lambda day, symbol, close=1.0: (dt.date(2024, 1, day), 1.0, 1.0, 1.0, close, 1.0, symbol)
+    others = [price(day, "BBB") for day in (2, 3, 4, 5, 6, 8, 9, 10)]  # the 6th is a Saturday
+    own = [price(3, "AAA"), price(4, "AAA", None), price(9, "AAA"), price(10, "AAA", float("nan"))]
+    bars = spark.createDataFrame(others + own + [price(2, "CCC"), price(10, "CCC")], BAR_SCHEMA)
+    tracked = spark.createDataFrame([("AAA",), ("BBB",), ("AAA",)], "symbol string")
+    assert sorted((r.symbol, r.date.day) for r in missing_days(bars, tracked).collect()) == [("AAA", 4), ("AAA", 5), ("AAA", 8)]

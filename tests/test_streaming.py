@@ -262,3 +262,14 @@ def test_ticker_lines_over_a_restart(spark):
     got = [tuple(r) for r in q.stream_ticker_restart(spark, d).collect()]
     both = spark.read.parquet(table_path(d, "messages")).unionByName(spark.read.parquet(table_path(d, "later_messages")))
     assert_rows_match(got, [tuple(r) for r in ticker_tape(both).collect()])
+
+
+def test_features_after_a_compaction_and_later_records(spark):
+    from candela.operators.indicators import compute_features
+    from candela.schemas import BAR_COLUMNS
+    from candela.streaming.topic import decode_bars, latest_bars
+
+    d = data_dir("odd")
+    both = spark.read.parquet(table_path(d, "messages")).unionByName(spark.read.parquet(table_path(d, "later_messages")))
+    want = compute_features(latest_bars(decode_bars(both)).select(*BAR_COLUMNS))
+    assert_rows_match([tuple(r) for r in q.stream_compaction(spark, d).collect()], [tuple(r) for r in want.collect()], rel=0, absolute=0)
