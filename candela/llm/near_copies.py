@@ -12,10 +12,10 @@ keeps the one with the smallest id.
 3. In each bucket every class is compared with the bucket's most central class, the one with the
    most neighbours over all bands. The full sets decide. This takes one pair per member,
    not one per pair of members, and joins almost everything that belongs together.
-4. Members of a bucket that are still in different groups are compared with each other. A bucket of more than
-   FULL_BUCKET classes is first split by the neighbouring bands, one, then two, then four more at a time. What
-   stays together after that agrees in half of its sketch, far more than a link takes, and is left
-   to step 3.
+4. Classes that share a bucket and are still in different groups are compared with each other, whatever the
+   bucket's size. Only the classes outside the bucket's largest group look for partners, so a bucket
+   that step 3 has joined but for a few costs a few pairs per member. A family of n classes that are all
+   slightly less similar than a link takes costs n * n / 2 pairs; large buckets are dealt out in blocks.
 
 Texts that are null or have no words have an empty set and are linked with nothing. With fewer words
 than a shingle has, the whole sequence of words is the only shingle.
@@ -25,7 +25,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +38,8 @@ from candela.llm.tables import read_table, saved, sized
 
 SKETCH_SIZE = 160
 BAND_ROWS = 5
-FULL_BUCKET = 64
+#: Of a bucket's classes, about so many stand in one block.
+BLOCK = 64
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,23 +112,19 @@ def _ordered(one: str, other: str) -> list:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
-def _pairs_left_apart(members: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of classes that share a bucket but aren't in the same group so far."""
+def _pairs_left_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs of classes that share a bucket but aren't in the same group so far."""
     bucket = ["band", "key"]
-    bands = classes.select("id", F.concat("bands", "bands").alias("bands"))
     apart = members.join(groups.withColumnRenamed("node", "id"), "id", "left")
     apart = apart.select(*bucket, "id", F.coalesce("component", "id").alias("component"))
-    pairs = []
-    for width in (1, 2, 4, 8):
-        mixed = apart.groupBy(*bucket).agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-        apart = saved(apart.join(mixed.where("low < high").select(*bucket, "n"), bucket))
-        full = apart.where(F.col("n") <= FULL_BUCKET)
-        other = full.select(*bucket, F.col("id").alias("other"), F.col("component").alias("other_component"))
-        pairs.append(full.join(other, bucket).where("id < other and component <> other_component").select(*_ordered("id", "other")))
-        further = F.slice("bands", F.col("band") + width + 1, width)
-        apart = apart.where(F.col("n") > FULL_BUCKET).drop("n").join(bands, "id")
-        apart = apart.select("band", F.xxhash64("key", further).alias("key"), "id", "component")
-    return reduce(DataFrame.union, pairs)
+    parts = apart.groupBy(*bucket, "component").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy(*bucket).agg(F.sum("n").alias("n"), F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("largest"))
+    blocks = F.ceil(F.col("n") / BLOCK)
+    apart = saved(apart.join(mixed.where("parts > 1").select(*bucket, "largest", blocks.alias("blocks")), bucket))
+    seekers = apart.where("component <> largest").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    others = apart.select(*bucket, F.pmod(F.xxhash64("id"), "blocks").alias("block"), F.col("id").alias("other"), F.col("component").alias("other_component"))
+    pairs = seekers.join(others, [*bucket, "block"]).where("component <> other_component and (id < other or other_component = largest)")
+    return pairs.select(*_ordered("id", "other")).distinct()
 
 
 def near_copy_groups(docs: DataFrame, shingle_words: int = 5, similarity: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -157,8 +153,8 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, similarity: Fracti
     links = saved(_verified(stars, sets, similarity))
     groups = connected_components(links)
 
-    rest = _pairs_left_apart(members, classes, groups)
-    rest = rest.distinct().join(stars, ["a", "b"], "left_anti")
+    rest = _pairs_left_apart(members, groups)
+    rest = rest.join(stars, ["a", "b"], "left_anti")
     links = links.union(_verified(rest, sets, similarity))
 
     groups = connected_components(links).withColumnRenamed("node", "id")

@@ -54,6 +54,15 @@ def test_large_bucket_of_copies(make_docs):
     assert [r.doc_id for r in got if r.kept] == [0]
 
 
+def test_links_in_a_large_family_of_less_similar_pages(make_docs):
+    """Pages of one template agree in 105 of 125 words (0.84), and each of 40 pairs in 106 of 124 (0.855)."""
+    template = " ".join(f"t{i}" for i in range(105))
+    own = lambda page: [f"pair{page // 2}" if page < 80 else f"single{page}", *(f"own{page}x{i}" for i in range(9))]
+    rows = [(page, " ".join([template, *own(page)]), "en", "a") for page in range(400)]
+    got = {r.doc_id: r.component_id for r in near_copy_groups(make_docs(rows), 1, Fraction(85, 100)).collect()}
+    assert got == {page: page - page % 2 if page < 80 else page for page in range(400)}
+
+
 def test_odd_rows(odd_docs):
     rows = near_copy_groups(odd_docs).collect()
     assert len(rows) == odd_docs.count()
