@@ -6,8 +6,9 @@
    the sites are counted exactly.
 3. A line on at least ``min_sites`` sites is removed everywhere but in one place, its first.
 
-A document that would lose more than half of its characters is a copy of other documents rather than a
-page with boilerplate. It stays whole; near-duplicate removal is there for it.
+A document of which no more than a tenth would be left is a copy of other documents rather than a page with
+boilerplate. It stays whole; near-duplicate removal is there for it, as two texts that differ in so little
+are similar enough. White space does not count here.
 
 Lines are compared without the white space around them, and those without text are neither counted nor
 removed. Null texts have no lines, and a null source is no site. Rows with the same doc_id and text count as one.
@@ -22,6 +23,8 @@ from candela.llm.tables import read_table, saved
 
 MIN_SITES = 10
 MARGIN = 0.2
+#: A document stays whole if no more than this share of it is its own.
+COPY_SHARE = 0.1
 #: Sketches have 2^12 registers; the standard error is 1.6 %.
 _REGISTERS = 12
 
@@ -53,26 +56,27 @@ def without_repeated_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataF
     trimmed = F.regexp_replace("line", r"\A\s+|\s+\z", "")
     split = split.withColumn("line", trimmed).where("line <> ''")
     place = F.struct("doc_id", "text_hash", "number").alias("place")
-    lines = split.select(*_print(F.col("line")), "site", place, F.length("line").alias("chars"))
+    lines = split.select(*_print(F.col("line")), "site", place)
 
     repeated = repeated_lines(lines, min_sites)
     removed = (
         lines.join(repeated, ["line_1", "line_2"])
         .where("place <> first")
         .groupBy(F.col("place.doc_id").alias("id"), F.col("place.text_hash").alias("hash"))
-        .agg(F.collect_set("place.number").alias("removed"), F.sum("chars").alias("removed_chars"))
+        .agg(F.collect_set("place.number").alias("removed"))
     )
     whole = docs.select(F.struct("*").alias("document"), F.split("text", "\n").alias("lines"), F.xxhash64("text").alias("text_hash"))
     same = F.col("document.doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-    joined = whole.join(removed, same, "left").withColumn(
-        "removed", F.when(2 * F.col("removed_chars") <= F.length("document.text"), F.col("removed"))
-    )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     text = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
+    printed = lambda column: F.length(F.regexp_replace(column, r"\s+", ""))
+    joined = whole.join(removed, same, "left").withColumn("cleaned", text)
+    page = printed("cleaned") > COPY_SHARE * printed("document.text")
+    joined = joined.withColumn("cleaned", F.when(page, F.col("cleaned")))
     return joined.select(
-        F.col("document").withField("text", F.coalesce(text, "document.text")).alias("document"),
+        F.col("document").withField("text", F.coalesce("cleaned", "document.text")).alias("document"),
         F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
+        F.when(F.col("cleaned").isNotNull(), F.size("removed")).otherwise(0).cast("long").alias("n_removed"),
     )
 
 

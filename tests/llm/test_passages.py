@@ -94,6 +94,16 @@ def test_lines_on_many_sites_stay_once(make_docs):
     assert all(got[i].n_removed == 0 for i in range(41, 51))
 
 
+def test_a_notice_longer_than_the_page_goes(make_docs):
+    notice = " ".join(f"notice{i}" for i in range(60))
+    own = lambda page, n: " ".join(f"page{page:02}w{i:02}" for i in range(n))
+    rows = [(i, f"{own(i, 40)}\n{notice}", "en", f"site{i}") for i in range(12)]
+    rows += [(20, f"   \n{notice}\n{own(20, 2)}" + "\n" * 500, "en", "z")]
+    got = {r.document.doc_id: (r.document.text, r.n_removed) for r in without_repeated_lines(make_docs(rows), 10).collect()}
+    assert got[0] == (rows[0][1], 0) and got[20] == (rows[12][1], 0)
+    assert all(got[i] == (own(i, 40), 1) for i in range(1, 12))
+
+
 def test_lines_of_odd_rows(odd_docs, make_docs):
     cleaned = drop_repeated_lines(odd_docs, 2)
     assert cleaned.columns == odd_docs.columns
