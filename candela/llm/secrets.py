@@ -29,10 +29,12 @@ WINDOW = 20
 #: Character class, and the least entropy in bits per character that some window must reach.
 #: Twenty random characters have about 3.3 bits if they are hexadecimal and 4.1 if they are of 64 kinds.
 CLASSES = [(r"\A[0-9a-fA-F-]+\z", 3.0), (r"\A[A-Z0-9]+\z", 3.5), (r"", 3.8)]
+#: A word in one case or capitalised, or several in camel case, each with a vowel.
+_WORD = r"(?:[A-Z]{1,15}|[a-z]{0,15}(?:(?=[AEIOUY]|[A-Z][a-z]*[aeiouy])[A-Z][a-z]{1,14})*)"
 #: Forms of harmless strings: UUIDs, words joined by separators, content digests, keys from public manuals.
 ALLOWED = [
     r"\A[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z",
-    r"\A[A-Za-z]*(?:[-_/+=][A-Za-z]*)*\z",
+    rf"\A{_WORD}(?:[-_/+=]{_WORD})*\z",
     r"\A[0-9_/+=-]+\z",
     r"\Asha(?:1|256|384|512)[-=]",
     r"EXAMPLE",
