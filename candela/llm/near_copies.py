@@ -171,14 +171,18 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, similarity: Fracti
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: Fraction = Fraction(4, 5)) -> DataFrame:
     """The documents without those that nearly repeat a kept one; all columns stay.
 
-    Rows that share a doc_id count as copies of one document, and one of them stays.
+    Each row is judged by its text, also where rows share a doc_id. Of a group the row with the smallest doc_id
+    stays. Rows without a doc_id all stay. The rows are saved with their numbers, which would else change if a
+    lost executor's part were read again.
     """
-    groups = near_copy_groups(docs, shingle_words, similarity).where("doc_id is not null")
-    rows = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
-    special = sized(saved(rows.where("not kept or n > 1")))
-    once = docs.join(special.select("doc_id"), "doc_id", "left_anti")
-    again = docs.join(special.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(again).select(docs.columns)
+    number = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
+    rows = saved(docs.select(number.alias("row"), F.struct("*").alias("document")))
+    texts = rows.select(F.col("row").alias("doc_id"), "document.text")
+    groups = near_copy_groups(texts, shingle_words, similarity).select(F.col("doc_id").alias("row"), "component_id")
+    groups = saved(groups.join(rows.select("row", "document.doc_id"), "row"))
+    first = groups.groupBy("component_id").agg(F.count("*").alias("n"), F.min_by("row", F.struct("doc_id", "row")).alias("first"))
+    dropped = sized(saved(groups.join(first.where("n > 1"), "component_id").where("row <> first").select("row")))
+    return rows.join(dropped, "row", "left_anti").select("document.*")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,12 @@ def test_odd_rows(odd_docs):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 6, 7]
 
 
+def test_different_texts_with_one_id_stay(make_docs):
+    texts = [(7, "a b c d e f g"), (7, "h i j k l m n"), (9, "a b c d e f g"), (3, "h i j k l m n"), (7, "o p q r s t u")]
+    kept = drop_near_copies(make_docs([(i, text, "en", "a") for i, text in texts])).collect()
+    assert sorted((r.doc_id, r.text[0]) for r in kept) == [(3, "h"), (7, "a"), (7, "o")]
+
+
 def test_no_documents(make_docs):
     assert near_copy_groups(make_docs([])).collect() == []
 
