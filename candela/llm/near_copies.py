@@ -12,10 +12,12 @@ keeps the one with the smallest id.
 3. In each bucket every class is compared with the bucket's most central class, the one with the
    most neighbours over all bands. The full sets decide. This takes one pair per member,
    not one per pair of members, and joins almost everything that belongs together.
-4. Classes that share a bucket and are still in different groups are compared with each other, whatever the
-   bucket's size. Only the classes outside the bucket's largest group look for partners, so a bucket
-   that step 3 has joined but for a few costs a few pairs per member. A family of n classes that are all
-   slightly less similar than a link takes costs n * n / 2 pairs; large buckets are dealt out in blocks.
+4. Classes that share a bucket and are still in different groups go through an exact filter. Each set is put in a
+   common order, roughly from rare to frequent shingles. The first shingle that two similar sets share then stands
+   early in both, so only the beginnings of the sets are joined. How early depends on the sizes of
+   both, which are part of the join's key. Pages of one template have their own shingles first and
+   meet only if they share more than the template. Within a joined list, only classes outside its largest
+   group look for partners.
 
 Texts that are null or have no words have an empty set and are linked with nothing. With fewer words
 than a shingle has, the whole sequence of words is the only shingle.
@@ -38,8 +40,12 @@ from candela.llm.tables import read_table, saved, sized
 
 SKETCH_SIZE = 160
 BAND_ROWS = 5
-#: Of a bucket's classes, about so many stand in one block.
-BLOCK = 64
+#: Shingles are ordered by how often their slot is filled; any order gives the same links.
+FREQUENCY_SLOTS = 1 << 17
+#: Sizes of sets that are treated alike are at most 5 % apart.
+_SIZE_STEPS = np.unique(np.floor(1.05 ** np.arange(440)).astype(np.int64))
+#: A set is sent to one more task for each so many pairs that need it.
+_PAIRS_PER_TASK = 1000
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,32 +105,87 @@ def _full_sets(size: int):
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+    """The pairs (a, b) whose full sets are similar enough. Very many pairs may have the same b."""
+    often = pairs.groupBy("b").agg(F.floor(F.count("*") / _PAIRS_PER_TASK).alias("more")).where("more > 0")
+    often = sized(saved(often))
+    more = F.coalesce("more", F.lit(0))
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    both = pairs.join(left, "a").join(right, "b")
+    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")).join(often, "b", "left")
+    right = right.select("b", "right", F.explode(F.sequence(F.lit(0).cast("long"), more)).alias("part"))
+    dealt = pairs.join(often, "b", "left").select("a", "b", F.pmod(F.xxhash64("a"), more + 1).alias("part"))
+    both = dealt.join(left, "a").join(right, ["b", "part"])
     common = F.size(F.array_intersect("left", "right")).cast("long")
     union = F.size("left") + F.size("right") - common
     return both.where(common * similarity.denominator >= union * similarity.numerator).select("a", "b")
 
 
-def _ordered(one: str, other: str) -> list:
-    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+def _beginnings(frequencies: np.ndarray, similarity: Fraction):
+    """(id, component, shingles) to one row per early shingle of the set, and per range of sizes that a similar set can have.
 
+    If the first shingle that two sets share has `reach` shingles from itself on in one of them, they share no more
+    than that. Sets of n and m shingles are similar if they share p / (p + q) * (n + m), for a similarity
+    of p / q. The smaller set of a pair has the role 0, the larger the role 1.
+    """
+    p, q = similarity.numerator, similarity.denominator
+
+    def rows(shingles: np.ndarray) -> np.ndarray:
+        n = len(shingles)
+        order = np.lexsort((shingles, frequencies[shingles % FREQUENCY_SLOTS]))[: n - -(-p * n // q) + 1]
+        token, reach = shingles[order].view(np.int64), n - np.arange(len(order))
+        size = lambda m: np.searchsorted(_SIZE_STEPS, m, "right")
+        short = reach * (p + q) >= 2 * p * n
+        largest = np.minimum(n, reach * (p + q) // p - n)
+        first, last = size(-(-p * n // q)), size(largest)
+        times = np.where(largest * q >= p * n, last - first + 1, 0)
+        places = np.repeat(np.arange(len(order)), times)
+        steps = first + np.arange(len(places)) - np.repeat(np.cumsum(times) - times, times)
+        return np.concatenate([
+            [token[short], np.full(short.sum(), size(n)), np.zeros(short.sum(), np.int64), reach[short]],
+            [token[places], steps, np.ones(len(places), np.int64), reach[places]],
+        ], axis=1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 100):
+                part = batch.slice(start, 100)
+                sets = [np.array(s.values.to_numpy().view(np.uint64)) for s in part.column("shingles")]
+                found = [rows(s) for s in sets]
+                owner = np.repeat(np.arange(len(sets)), [f.shape[1] for f in found])
+                token, size, role, reach = np.concatenate(found, axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id").take(pa.array(owner)), part.column("component").take(pa.array(owner)),
+                     pa.array(np.array([len(s) for s in sets])[owner]), *map(pa.array, (token, size, role, reach))],
+                    ["id", "component", "n", "token", "size", "role", "reach"],
+                )
+
+    return run
 
-def _pairs_left_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of classes that share a bucket but aren't in the same group so far."""
-    bucket = ["band", "key"]
-    apart = members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-    apart = apart.select(*bucket, "id", F.coalesce("component", "id").alias("component"))
-    parts = apart.groupBy(*bucket, "component").agg(F.count("*").alias("n"))
-    mixed = parts.groupBy(*bucket).agg(F.sum("n").alias("n"), F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("largest"))
-    blocks = F.ceil(F.col("n") / BLOCK)
-    apart = saved(apart.join(mixed.where("parts > 1").select(*bucket, "largest", blocks.alias("blocks")), bucket))
-    seekers = apart.where("component <> largest").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    others = apart.select(*bucket, F.pmod(F.xxhash64("id"), "blocks").alias("block"), F.col("id").alias("other"), F.col("component").alias("other_component"))
-    pairs = seekers.join(others, [*bucket, "block"]).where("component <> other_component and (id < other or other_component = largest)")
-    return pairs.select(*_ordered("id", "other")).distinct()
+
+def _pairs_left_apart(members: DataFrame, groups: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Pairs of classes in different groups so far; all similar ones that share a bucket are among them."""
+    bucket, key = ["band", "key"], ["token", "size"]
+    placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    placed = saved(placed.select(*bucket, "id", F.coalesce("component", "id").alias("component")))
+    mixed = placed.groupBy(*bucket).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = sized(saved(placed.join(mixed, bucket, "left_semi").select("id", "component").distinct()))
+    apart_sets = sets.join(apart, "id").select("id", "component", "shingles")
+
+    slot = F.pmod("token", F.lit(FREQUENCY_SLOTS)).alias("slot")
+    frequencies = np.zeros(FREQUENCY_SLOTS, np.int64)
+    for place, n in apart_sets.select(F.explode("shingles").alias("token")).groupBy(slot).count().toLocalIterator():
+        frequencies[place] = n
+    schema = "id long, component long, n long, token long, size long, role long, reach long"
+    early = saved(apart_sets.mapInArrow(_beginnings(frequencies, similarity), schema))
+
+    parts = early.groupBy(*key, "component").agg(F.count("*").alias("n"))
+    lists = parts.groupBy(*key).agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
+    early = saved(early.join(lists.where("parts > 1").drop("parts"), key))
+    seekers = early.where("component <> largest").withColumn("role", 1 - F.col("role")).drop("largest")
+    others = early.select(*key, "role", *(F.col(c).alias(f"other_{c}") for c in ("id", "component", "n", "reach")))
+    p, q = similarity.numerator, similarity.denominator
+    enough = F.least("reach", "other_reach") * (p + q) >= (F.col("n") + F.col("other_n")) * p
+    pairs = seekers.join(others, [*key, "role"]).where(enough & (F.col("component") != F.col("other_component")))
+    return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
 
 def near_copy_groups(docs: DataFrame, shingle_words: int = 5, similarity: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -138,14 +199,16 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, similarity: Fracti
     signed = saved(texts.mapInArrow(_signatures(shingle_words), schema))
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     same = ["print_1", "print_2", "n_shingles"]
-    classes = saved(filled.groupBy(*same).agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands")))
+    one = [F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands"), F.count("*").alias("copies")]
+    classes = saved(filled.groupBy(*same).agg(*one))
 
     keys = classes.select("id", F.posexplode("bands").alias("band", "key"))
     shared = keys.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(keys.join(shared, ["band", "key"]))
     central = members.groupBy("id").agg(F.sum("n").alias("weight"))
     centres = members.join(central, "id").groupBy("band", "key").agg(F.max_by("id", F.struct("weight", "id")).alias("centre"))
-    stars = saved(members.join(centres, ["band", "key"]).where("id <> centre").select(*_ordered("id", "centre")).distinct())
+    stars = members.join(centres, ["band", "key"]).where("id <> centre")
+    stars = saved(stars.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct())
 
     involved = sized(members.select(F.col("id").alias("doc_id")).distinct())
     sets = saved(texts.join(involved, "doc_id").mapInArrow(_full_sets(shingle_words), "id long, shingles array<long>"))
@@ -153,17 +216,15 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, similarity: Fracti
     links = saved(_verified(stars, sets, similarity))
     groups = connected_components(links)
 
-    rest = _pairs_left_apart(members, groups)
-    rest = rest.join(stars, ["a", "b"], "left_anti")
-    links = links.union(_verified(rest, sets, similarity))
-
+    rest = _verified(saved(_pairs_left_apart(members, groups, sets, similarity)), sets, similarity)
+    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest)
     groups = connected_components(links).withColumnRenamed("node", "id")
-    labels = classes.join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
+    labels = classes.join(groups, "id", "left").withColumn("component_id", F.coalesce("component", "id"))
+    labels = sized(saved(labels.where("copies > 1 or component_id <> id").select(*same, "component_id")))
     return (
         signed.drop("bands")
         .join(labels, same, "left")
-        .select("doc_id", "n_shingles",
-                F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
 
@@ -181,7 +242,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: Fracti
     groups = near_copy_groups(texts, shingle_words, similarity).select(F.col("doc_id").alias("row"), "component_id")
     groups = saved(groups.join(rows.select("row", "document.doc_id"), "row"))
     first = groups.groupBy("component_id").agg(F.count("*").alias("n"), F.min_by("row", F.struct("doc_id", "row")).alias("first"))
-    dropped = sized(saved(groups.join(first.where("n > 1"), "component_id").where("row <> first").select("row")))
+    first = sized(saved(first.where("n > 1").drop("n")))
+    dropped = sized(saved(groups.join(first, "component_id").where("row <> first").select("row")))
     return rows.join(dropped, "row", "left_anti").select("document.*")
 
 
