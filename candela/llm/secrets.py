@@ -29,16 +29,25 @@ WINDOW = 20
 #: Character class, and the least entropy in bits per character that some window must reach.
 #: Twenty random characters have about 3.3 bits if they are hexadecimal and 4.1 if they are of 64 kinds.
 CLASSES = [(r"\A[0-9a-fA-F-]+\z", 3.0), (r"\A[A-Z0-9]+\z", 3.5), (r"", 3.8)]
-#: A word in one case or capitalised, or several in camel case, each with a vowel.
-_WORD = r"(?:[A-Z]{1,15}|[a-z]{0,15}(?:(?=[AEIOUY]|[A-Z][a-z]*[aeiouy])[A-Z][a-z]{1,14})*)"
-#: Forms of harmless strings: UUIDs, words joined by separators, content digests, keys from public manuals.
+#: Characters that join words, and forms of a word: in capitals, in small letters, or capitalised with a vowel.
+_JOINTS, _CAPITALS = "[-_/+=]", r"\A[A-Z]{1,15}\z"
+_WORD = r"\A(?:[a-z]{0,15}|(?=[AEIOUY]|[A-Z][a-z]*[aeiouy])[A-Z][a-z]{1,14})\z"
+#: Forms of harmless strings: UUIDs, numbers and separators, content digests, keys from public manuals.
 ALLOWED = [
     r"\A[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z",
-    rf"\A{_WORD}(?:[-_/+=]{_WORD})*\z",
     r"\A[0-9_/+=-]+\z",
     r"\Asha(?:1|256|384|512)[-=]",
     r"EXAMPLE",
 ]
+#: Characters that are taken apart at a time.
+_BLOCK = 4096
+
+
+def harmless(match: Column) -> Column:
+    """Does the allow-list know the string, or is it made of words, joined by separators or in camel case?"""
+    camel = lambda part: F.forall(F.split(part, "(?<=[a-z])(?=[A-Z])"), lambda word: word.rlike(_WORD))
+    joined = F.forall(F.split(match, _JOINTS), lambda part: part.rlike(_CAPITALS) | camel(part))
+    return F.when(match.rlike("|".join(ALLOWED)), True).otherwise(joined)
 
 
 def _n_log_n(count: Column) -> Column:
@@ -49,25 +58,30 @@ def greatest_entropy(text: Column) -> Column:
     """The greatest Shannon entropy, in bits per character, of any WINDOW characters in a row.
 
     It is log2(WINDOW) minus the sum of n log2(n) over the window's characters, divided by WINDOW. One
-    step changes two of the counts. Null for shorter texts.
+    step changes two of the counts. Null for shorter texts. Long texts are taken in blocks, each with the
+    beginning of the next, so that every window lies in one.
     """
 
-    def step(state: Column, i: Column) -> Column:
-        start = F.greatest(i - WINDOW, F.lit(1))  # the window before this step, from here to i - 1
-        window = F.substr(text, start, i - start)
+    def step(state: Column, enters: Column) -> Column:
+        window = state["window"]
+        leaves, full = F.substr(window, F.lit(1), F.lit(1)), F.length(window) == WINDOW
         count = lambda char: F.length(window) - F.length(F.replace(window, char, F.lit("")))
-        enters, leaves = F.substr(text, i, F.lit(1)), F.substr(text, start, F.lit(1))
-        full = i > WINDOW
         left = F.when(full, _n_log_n(count(leaves)) - _n_log_n(count(leaves) - 1)).otherwise(0.0)
         before = count(enters) - F.when(full & (enters == leaves), 1).otherwise(0)
         total = state["total"] - left + _n_log_n(before + 1) - _n_log_n(before)
-        return F.struct(total.alias("total"), F.when(i >= WINDOW, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
+        filled = F.length(window) >= WINDOW - 1
+        return F.struct(
+            F.concat(F.when(full, F.substr(window, F.lit(2))).otherwise(window), enters).alias("window"),
+            total.alias("total"),
+            F.when(filled, F.least(state["least"], total)).otherwise(state["least"]).alias("least"),
+        )
 
-    first = F.struct(F.lit(0.0).alias("total"), F.lit(1e9).alias("least"))
-    return F.when(
-        F.length(text) >= WINDOW,
-        F.aggregate(F.sequence(F.lit(1), F.length(text)), first, step, lambda s: F.log2(F.lit(float(WINDOW))) - s["least"] / WINDOW),
-    )
+    first = F.struct(F.lit("").alias("window"), F.lit(0.0).alias("total"), F.lit(None).cast("double").alias("least"))
+    least = lambda block: F.aggregate(F.split(block, ""), first, step, lambda s: s["least"])
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
+    following = lambda i: F.coalesce(F.substr(F.get(blocks, i + 1), F.lit(1), F.lit(WINDOW - 1)), F.lit(""))
+    lowest = F.array_min(F.transform(blocks, lambda block, i: least(F.concat(block, following(i)))))
+    return F.log2(F.lit(float(WINDOW))) - lowest / WINDOW
 
 
 def _matches(number: int, pattern: str) -> Column:
@@ -92,8 +106,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     limit = F.lit(CLASSES[-1][1])
     for form, bits in reversed(CLASSES[:-1]):
         limit = F.when(F.col("match").rlike(form), bits).otherwise(limit)
-    harmless = F.col("match").rlike("|".join(ALLOWED))
-    random = F.when(F.col("kind") != KINDS.index("entropy"), True).when(harmless, False).otherwise(greatest_entropy(F.col("match")) >= limit)
+    random = F.when(F.col("kind") != KINDS.index("entropy"), True).when(harmless(F.col("match")), False).otherwise(greatest_entropy(F.col("match")) >= limit)
     return spans.where(F.col("kind").isNull() | (long_enough & random)).select(
         "row", "doc_id", "kind", (F.col("end") - F.length("match")).alias("start"), "end", "match"
     )
