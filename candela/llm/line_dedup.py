@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm.tables import read_table, saved
+from candela.llm.tables import read_table, saved, sized
 
 MIN_SITES = 10
 MARGIN = 0.2
@@ -44,7 +44,8 @@ def repeated_lines(lines: DataFrame, min_sites: int) -> DataFrame:
         .where(F.col("sites") >= min_sites * (1 - MARGIN))
     )
     near = spread.where(F.col("sites") <= min_sites * (1 + MARGIN))
-    exact = lines.join(near.select(*key), key, "left_semi").select(*key, "site").distinct().groupBy(*key).agg(F.count("site").alias("exact"))
+    exact = lines.join(sized(near.select(*key)), key, "left_semi").select(*key, "site").distinct()
+    exact = exact.groupBy(*key).agg(F.count("site").alias("exact"))
     sure = spread.where(F.col("sites") > min_sites * (1 + MARGIN)).select(*key, "first")
     return sure.union(near.join(exact.where(F.col("exact") >= min_sites), key).select(*key, "first"))
 
@@ -58,13 +59,10 @@ def without_repeated_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataF
     place = F.struct("doc_id", "text_hash", "number").alias("place")
     lines = split.select(*_print(F.col("line")), "site", place)
 
-    repeated = repeated_lines(lines, min_sites)
-    removed = (
-        lines.join(repeated, ["line_1", "line_2"])
-        .where("place <> first")
-        .groupBy(F.col("place.doc_id").alias("id"), F.col("place.text_hash").alias("hash"))
-        .agg(F.collect_set("place.number").alias("removed"))
-    )
+    repeated = sized(saved(repeated_lines(lines, min_sites)))
+    again = lines.join(repeated, ["line_1", "line_2"]).where("place <> first").select("place.*")
+    again = saved(again.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "number"))
+    removed = sized(again.groupBy("id", "hash").agg(F.collect_set("number").alias("removed")), again)
     whole = docs.select(F.struct("*").alias("document"), F.split("text", "\n").alias("lines"), F.xxhash64("text").alias("text_hash"))
     same = F.col("document.doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")

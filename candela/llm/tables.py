@@ -26,9 +26,10 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def sized(df: DataFrame) -> DataFrame:
+def sized(df: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """A saved table of narrow rows, marked for broadcast if it has at most BROADCAST_ROWS rows.
 
-    Beyond that the planner joins it by a shuffle; the result is the same.
+    If its rows are lists, ``rows`` are the saved rows that they were made of, and are counted instead. Beyond
+    the limit the planner joins the table by a shuffle; the result is the same.
     """
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+    return F.broadcast(df) if (rows or df).limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
