@@ -22,9 +22,10 @@ from candela.llm import words
 from candela.llm.language import held_out
 from candela.llm.tables import read_table
 
-#: The model is fitted on at most this many labelled documents, of at most so many passages each.
+#: The model is fitted on at most this many labelled documents. Of a longer text it sees so many passages, evenly
+#: spread. Together they take 50 MB at most.
 TRAINING_DOCUMENTS = 6000
-TRAINING_PASSAGES = 64
+TRAINING_PASSAGES = 16
 PASSAGE_BYTES = 512
 #: A document with at least this score counts as good.
 GOOD = 0.7
@@ -139,13 +140,13 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 30, batch: int
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text, quality) to the passage features and the label of documents that aren't too long."""
+    """(doc_id, text, quality) to each document's passage features, in half precision, and its label."""
     for batch in batches:
         for part in words.slices(batch):
             x, firsts = passage_features(part.column("text"))
-            keep = np.flatnonzero(np.diff(firsts) <= TRAINING_PASSAGES)
-            bags = pa.array([x[firsts[i] : firsts[i + 1]].tobytes() for i in keep], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(keep)), bags, part.column("quality").take(pa.array(keep))], ["doc_id", "bag", "quality"])
+            chosen = [np.unique(np.linspace(a, b - 1, TRAINING_PASSAGES).astype(int)) for a, b in zip(firsts[:-1], firsts[1:])]
+            bags = pa.array([x[passages].astype(np.float16).tobytes() for passages in chosen], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), bags, part.column("quality")], ["doc_id", "bag", "quality"])
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> dict[str, np.ndarray]:
@@ -156,7 +157,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> dict[str, np.ndarray]:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = texts.mapInArrow(_encode, f"doc_id {id_type}, bag binary, quality int").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["quality"], r["bag"]))
-    bags = [np.frombuffer(r["bag"], np.float32).reshape(-1, FEATURES) for r in rows]
+    bags = [np.frombuffer(r["bag"], np.float16).astype(np.float32).reshape(-1, FEATURES) for r in rows]
     return fit(bags, np.array([r["quality"] for r in rows], float))
 
 
