@@ -41,7 +41,7 @@ from candela.llm.tables import read_table, saved, sized
 SKETCH_SIZE = 160
 BAND_ROWS = 5
 #: Shingles are ordered by how often their slot is filled; any order gives the same links.
-FREQUENCY_SLOTS = 1 << 17
+FREQUENCY_SLOTS = 1 << 15
 #: Sizes of sets that are treated alike are at most 5 % apart.
 _SIZE_STEPS = np.unique(np.floor(1.05 ** np.arange(440)).astype(np.int64))
 #: A set is sent to one more task for each so many pairs that need it.
@@ -176,6 +176,8 @@ def _pairs_left_apart(members: DataFrame, groups: DataFrame, sets: DataFrame, si
         frequencies[place] = n
     schema = "id long, component long, n long, token long, size long, role long, reach long"
     early = saved(apart_sets.mapInArrow(_beginnings(frequencies, similarity), schema))
+    shared = early.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    early = saved(early.join(sized(saved(shared.select("token"))), "token", "left_semi"))
 
     parts = early.groupBy(*key, "component").agg(F.count("*").alias("n"))
     lists = parts.groupBy(*key).agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
@@ -202,7 +204,7 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, similarity: Fracti
     one = [F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands"), F.count("*").alias("copies")]
     classes = saved(filled.groupBy(*same).agg(*one))
 
-    keys = classes.select("id", F.posexplode("bands").alias("band", "key"))
+    keys = classes.select("id", F.posexplode("bands").alias("band", "key")).repartition("band", "key")
     shared = keys.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(keys.join(shared, ["band", "key"]))
     central = members.groupBy("id").agg(F.sum("n").alias("weight"))
