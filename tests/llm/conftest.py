@@ -20,9 +20,10 @@ def make_docs(spark):
 
 @pytest.fixture(scope="session")
 def odd_docs(make_docs):
-    """Null ids, texts and sources, texts without words, repeated rows, and one very long text."""
+    """Null ids, texts and sources, texts without words, repeated rows, and very long texts, one of them unbroken."""
     text = "one two three four five six seven eight nine ten eleven twelve thirteen"
     return make_docs([
         (1, text, "en", "a"), (1, text, "en", "a"), (2, None, None, None), (3, "", "en", "b"), (4, " \n\t ", None, "b"),
         (None, text, "en", "c"), (5, "été " * 3 + "x" * 40_000 + " déjà vu" * 4_000, "fr", None), (6, "a", "en", "a"), (7, "!?", "en", "a"),
+        (8, "-" * 30_000 + " " + "Ab9/" * 20_000, None, "c"),
     ])

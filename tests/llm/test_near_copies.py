@@ -69,7 +69,7 @@ def test_odd_rows(odd_docs):
     assert all(r.component_id == r.doc_id and r.kept for r in rows if r.n_shingles == 0)
     kept = drop_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 6, 7]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == list(range(9))
 
 
 def test_different_texts_with_one_id_stay(make_docs):

@@ -51,7 +51,7 @@ def test_overlap_of_odd_rows(spark, odd_docs):
     assert len(rows) == odd_docs.count() and {r.n_words for r in rows if r.doc_id == 1} == {13}
     got = {r.doc_id: r for r in rows}
     assert got[1].contaminated and got[None].contaminated and got[2].n_words == 0
-    assert sorted(r.doc_id for r in drop_contaminated(odd_docs, items).collect()) == [2, 3, 4, 5, 6, 7]
+    assert sorted(r.doc_id for r in drop_contaminated(odd_docs, items).collect()) == [2, 3, 4, 5, 6, 7, 8]
     assert drop_contaminated(odd_docs, items.limit(0)).count() == odd_docs.count()
 
 
