@@ -23,6 +23,11 @@ def json_object(text: Column, schema: str) -> Column:
     return F.get(only, 0)
 
 
+def json_string(value: Column) -> Column:
+    """The text of a variant that JSON has as a string; NULL for a number or anything else."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
 def evaluate_once(df: DataFrame, column: Column, name: str) -> DataFrame:
     """``df`` with ``column`` added as ``name``, computed exactly once per row.
 

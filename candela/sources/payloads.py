@@ -5,9 +5,9 @@ an object of exactly five string values: open, high, low, close and volume, **by
 (their key names are not trusted). A payload fails as a whole; other payloads carry on.
 
 The body is read as a map of key to raw JSON text, and the series in it as a map of date to raw text,
-which keeps the provider's field order. Each day is parsed again into a map whose values
-come out in that order. A day that is not an object then fails as ``bad_fields`` rather than
-spoiling the whole parse.
+which keeps the provider's field order. Each day is parsed again into a map of typed values that
+come out in that order; only those that JSON has as strings count. A day that is not an object then
+fails as ``bad_fields`` rather than spoiling the whole parse.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.functions.columns import evaluate_once, json_object
+from candela.functions.columns import evaluate_once, json_object, json_string
 from candela.functions.rounding import nan_to_null
 from candela.operators.bars import keep_tracked
 from candela.schemas import BAR_COLUMNS, PRICE_COLUMNS
@@ -38,10 +38,6 @@ BAD_DATE = "bad_date"
 BAD_FIELDS = "bad_fields"
 BAD_NUMBER = "bad_number"
 
-# An object whose values are all JSON strings, as the parser prints it.
-_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*"'
-ALL_STRINGS_PATTERN = rf"^\{{(?:{_STRING}:{_STRING},?)*\}}$"
-
 
 def _valid_date(key: Column) -> Column:
     return key.rlike(DATE_KEY_PATTERN) & F.try_to_date(key, "yyyy-MM-dd").isNotNull()
@@ -77,8 +73,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
         _unique_days(F.map_entries(series)),
         lambda e: F.struct(
             e["key"].alias("day"),
-            F.map_values(F.from_json(e["value"], "map<string,string>")).alias("vals"),
-            e["value"].rlike(ALL_STRINGS_PATTERN).alias("quoted"),
+            F.transform(F.map_values(F.from_json(e["value"], "map<string,variant>")), json_string).alias("vals"),
         ),
     )
     with_days = evaluate_once(parsed, days, "_days")
@@ -87,7 +82,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     d = F.col("_days")
     bad_dates = F.filter(d, lambda x: ~_valid_date(x["day"]))
     bad_fields = F.filter(d, lambda x: F.coalesce(F.size(x["vals"]), F.lit(-1)) != FIELDS_PER_DAY)
-    bad_numbers = F.filter(d, lambda x: ~x["quoted"] | F.exists(x["vals"], lambda v: ~_valid_number(v)))
+    bad_numbers = F.filter(d, lambda x: F.exists(x["vals"], lambda v: ~_valid_number(v)))
 
     def first_day(arr: Column) -> Column:
         return F.element_at(arr, 1)["day"]

@@ -16,7 +16,9 @@ replayed (old) bars instead of merging them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
@@ -28,8 +30,11 @@ from candela.schemas import BAR_COLUMNS, DECODED_BAR_SCHEMA, FEATURE_COLUMNS, FE
 from candela.streaming.topic import latest_bars, parse_records, parsed_bars, parsed_failures, records_from_kafka, ticker_tape
 
 CURRENT, FEATURES, QUARANTINE, LANDED = "current", "features", "quarantine", "landed"
-# Compacted versions of the current and feature tables, and the list of those that are complete.
-COMPACTED, COMPLETE = "compacted", "compacted/complete"
+# Compacted versions of the current and feature tables, each in a folder of its own, and the list of complete ones.
+COMPACTED, COMPLETE = "compacted", "complete"
+# The number of symbol buckets that the current table was created with.
+BUCKETS = "buckets"
+DEFAULT_BUCKETS = 32
 
 _CURRENT_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume", "published_at", "msg_id"]
 # Default micro-batch bounds when replaying a topic: landed files, or Kafka records.
@@ -42,7 +47,7 @@ _CURRENT_DDL = (
 )
 _QUARANTINE_DDL = "msg_id BIGINT, published_at TIMESTAMP, value STRING"
 _LINES_DDL = "msg_id BIGINT, line STRING"
-_COMPLETE_DDL = "last_batch BIGINT"
+_COMPLETE_DDL = "number BIGINT, last_batch BIGINT, version STRING"
 
 
 def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
@@ -62,8 +67,8 @@ def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", **options)
     return spark.readStream.schema(MESSAGE_SCHEMA).options(**{**limits, **options}).format(fmt).load(path)
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+def _write_batch(df: DataFrame, folder: str, batch_id: int, *partitions: str) -> None:
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(f"{folder}/batch={batch_id}")
 
 
 def _create_empty(spark: SparkSession, schema, path: str) -> None:
@@ -117,7 +122,9 @@ def read_ticker_lines(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(_LINES_DDL).parquet(sink).drop("batch")
 
 
-def stream_features(records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def stream_features(
+    records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None, buckets: int = DEFAULT_BUCKETS
+) -> StreamingQuery:
     """Keep the current bars (the newest publication of each symbol and date) and their features.
 
     Row frames and ``lag`` are not allowed on a streaming DataFrame, so each micro-batch is handled as
@@ -128,39 +135,58 @@ def stream_features(records: DataFrame, folder: str, checkpoint: str, trigger: d
     3. for each symbol in the batch, features from its earliest changed date on go to ``folder/features``.
        A late or corrected bar changes its own row and the 19 after it; a new bar only its own.
 
-    ``compact`` merges the batches from time to time.
+    The current bars are kept in ``buckets`` folders by symbol, a number that stays as it was in the first run.
+    A batch reads only the buckets of its own symbols. ``compact`` merges the batches from time to time.
     """
     spark = records.sparkSession
     _create_empty(spark, _QUARANTINE_DDL, f"{folder}/{QUARANTINE}")
     _create_empty(spark, _COMPLETE_DDL, f"{folder}/{COMPLETE}")
     _create_empty(spark, _CURRENT_DDL, f"{folder}/{CURRENT}")
     _create_empty(spark, FEATURE_SCHEMA, f"{folder}/{FEATURES}")
+    spark.range(buckets, buckets + 1).toDF("n").write.mode("ignore").parquet(f"{folder}/{BUCKETS}")
+    buckets = _n_buckets(spark, folder)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         parsed = parse_records(batch).persist()
         _write_batch(parsed_failures(parsed), f"{folder}/{QUARANTINE}", batch_id)
-        _write_batch(latest_bars(parsed_bars(parsed)).select(*_CURRENT_COLUMNS), f"{folder}/{CURRENT}", batch_id)
+        _write_current(latest_bars(parsed_bars(parsed)), f"{folder}/{CURRENT}", batch_id, buckets)
         parsed.unpersist()
 
-        fresh = session.read.schema(_CURRENT_DDL).parquet(f"{folder}/{CURRENT}/batch={batch_id}")
+        fresh = session.read.schema(f"{_CURRENT_DDL}, bucket INT").parquet(f"{folder}/{CURRENT}/batch={batch_id}")
         changed = fresh.groupBy("symbol").agg(F.min("date").alias("first_changed"))
-        bars = read_current(session, folder).join(changed, "symbol", "left_semi")
+        touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]  # one number per bucket at most
+        bars = read_current(session, folder, touched).join(changed, "symbol", "left_semi")
         feat = compute_features(bars.select(*BAR_COLUMNS)).join(changed, "symbol").where("date >= first_changed")
         _write_batch(feat.select(*FEATURE_COLUMNS), f"{folder}/{FEATURES}", batch_id)
 
     return _start(records.writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
 
+def _n_buckets(spark: SparkSession, folder: str) -> int:
+    return spark.read.schema("n BIGINT").parquet(f"{folder}/{BUCKETS}").first()["n"]
+
+
+def _write_current(bars: DataFrame, folder: str, batch_id: int, buckets: int) -> None:
+    bucket = F.pmod(F.hash("symbol"), F.lit(buckets)).cast("int").alias("bucket")
+    rows = bars.select(*_CURRENT_COLUMNS, bucket)
+    _write_batch(rows.repartition("bucket").sortWithinPartitions("bucket", "symbol", "date"), folder, batch_id, "bucket")
+
+
+def _newest_version(spark: SparkSession, folder: str) -> Row | None:
+    """Number, last merged batch and folder name of the newest complete compaction."""
+    return spark.read.schema(_COMPLETE_DDL).parquet(f"{folder}/{COMPLETE}").orderBy(F.desc("number")).first()
+
+
 def _versions(spark: SparkSession, folder: str, table: str, schema: StructType) -> DataFrame:
     """Rows of the newest compacted version of a table and of all batches after it, with their ``batch``."""
     schema = StructType([*schema.fields]).add("batch", LongType())
-    last = spark.read.schema(_COMPLETE_DDL).parquet(f"{folder}/{COMPLETE}").agg(F.max("last_batch")).first()[0]
+    newest = _newest_version(spark, folder)
     batches = spark.read.schema(schema).parquet(f"{folder}/{table}")
-    if last is None:
+    if newest is None:
         return batches
-    compacted = spark.read.schema(schema).parquet(f"{folder}/{COMPACTED}/{table}").where(F.col("batch") == last)
-    return batches.where(F.col("batch") > last).unionByName(compacted)
+    compacted = spark.read.schema(schema).parquet(f"{folder}/{COMPACTED}/{newest['version']}/{table}")
+    return batches.where(F.col("batch") > newest["last_batch"]).unionByName(compacted)
 
 
 def read_stream_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,27 +196,31 @@ def read_stream_features(spark: SparkSession, folder: str) -> DataFrame:
     return newest.select("row.*")
 
 
-def read_current(spark: SparkSession, folder: str) -> DataFrame:
-    """The current-bar table kept by ``stream_features``."""
-    schema = StructType.fromDDL(_CURRENT_DDL)
-    return latest_bars(_versions(spark, folder, CURRENT, schema)).select(*_CURRENT_COLUMNS)
+def read_current(spark: SparkSession, folder: str, buckets: list[int] | None = None) -> DataFrame:
+    """The current-bar table kept by ``stream_features``, or only the given ``buckets`` of it."""
+    rows = _versions(spark, folder, CURRENT, StructType.fromDDL(f"{_CURRENT_DDL}, bucket INT"))
+    rows = rows if buckets is None else rows.where(F.col("bucket").isin(buckets))
+    return latest_bars(rows).select(*_CURRENT_COLUMNS)
 
 
 def compact(spark: SparkSession, folder: str, keep: DataFrame | None = None) -> None:
     """Merge all batches into one version of each table, which readers then start from.
 
-    With ``keep``, a table of symbols, the features of all other symbols are left out. The merged batches
-    stay on disk for readers that have begun with them. A compaction that stops halfway changes nothing,
-    as readers only use versions listed as complete.
+    With ``keep``, a table of symbols, the features of all other symbols are left out. Every compaction writes to a
+    new folder and is listed as complete last, so one that stops halfway changes nothing. Merged batches and
+    earlier versions stay on disk for readers that have begun with them.
     """
-    last = spark.read.schema(f"{_COMPLETE_DDL}, batch BIGINT").parquet(f"{folder}/{FEATURES}").agg(F.max("batch")).first()[0]
+    last = spark.read.schema("batch BIGINT").parquet(f"{folder}/{FEATURES}").agg(F.max("batch")).first()[0]
     if last is None:
         return
     feat = read_stream_features(spark, folder)
     feat = feat if keep is None else keep_tracked(feat, keep)
-    for table, rows in ((CURRENT, read_current(spark, folder)), (FEATURES, feat)):
-        _write_batch(rows.repartitionByRange("symbol", "date").sortWithinPartitions("symbol", "date"), f"{folder}/{COMPACTED}/{table}", last)
-    _write_batch(spark.range(last, last + 1).toDF("last_batch"), f"{folder}/{COMPLETE}", last)
+    newest, version = _newest_version(spark, folder), uuid.uuid4().hex
+    _write_current(read_current(spark, folder), f"{folder}/{COMPACTED}/{version}/{CURRENT}", last, _n_buckets(spark, folder))
+    ordered = feat.repartitionByRange("symbol", "date").sortWithinPartitions("symbol", "date")
+    _write_batch(ordered, f"{folder}/{COMPACTED}/{version}/{FEATURES}", last)
+    number = newest["number"] + 1 if newest else 1
+    _write_batch(spark.createDataFrame([(number, last, version)], _COMPLETE_DDL), f"{folder}/{COMPLETE}", number)
 
 
 def purge_features(spark: SparkSession, folder: str, tracked: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candela.functions.columns import evaluate_once, json_object
+from candela.functions.columns import evaluate_once, json_object, json_string
 from candela.functions.rounding import nan_to_null
 from candela.schemas import PRICE_COLUMNS
 
@@ -22,26 +22,24 @@ DEFAULT_TOPIC = "bars-raw"
 
 # A message date: yyyy-MM-dd, optionally followed by a midnight time.
 MESSAGE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
-# The symbol field must hold a JSON string, not a number, object or null.
-STRING_SYMBOL_PATTERN = r"\"symbol\"\s*:\s*\""
 
 # Columns of a decoded bar record.
 DECODED_COLUMNS = ["msg_id", "published_at", "date", "symbol", *PRICE_COLUMNS]
 
 # Numbers are read as text and cast afterwards: a value that is not a number then yields a
-# NULL field instead of spoiling the whole record.
-_VALUE_TYPE = f"struct<{', '.join(f'{c}:string' for c in ['date', 'symbol', *PRICE_COLUMNS])}>"
+# NULL field instead of spoiling the whole record. The symbol keeps its JSON type, as it must be a string.
+_VALUE_TYPE = f"struct<{', '.join(f'{c}:string' for c in ['date', *PRICE_COLUMNS])}, symbol:variant>"
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """The records with their parsed value ``_m`` and whether it is a bar, ``_good``."""
     value = F.col("value")
-    parsed = evaluate_once(records, json_object(value, _VALUE_TYPE), "_m")
+    typed = F.transform(F.array(json_object(value, _VALUE_TYPE)), lambda m: m.withField("symbol", json_string(m["symbol"])))
+    parsed = evaluate_once(records, F.get(typed, 0), "_m")
     m = F.col("_m")
     day_text = m["date"]
     good = (
         m["symbol"].isNotNull()
-        & value.rlike(STRING_SYMBOL_PATTERN)
         & F.coalesce(day_text.rlike(MESSAGE_DATE_PATTERN), F.lit(False))
         & F.try_to_date(F.substring(day_text, 1, 10), "yyyy-MM-dd").isNotNull()
     )

@@ -111,6 +111,10 @@ HAND = [
     (14, "NNN", 200, '{"Time Series (Daily)": {"2024-01-02": {"o": "1"', "not_json"),
     (15, "OOO", 200, "[1, 2]", "not_json"),
     (16, "PPP", 200, _series({"2024-01-02": {**DAY, "c": "1.5d"}}), "bad_number"),
+    (18, "RRR", 200, _series({"2024-01-02": {f"field {i}": "1" for i in range(5000)}}), "bad_fields"),
+    (19, "SSS", 200, _series({"2024-01-02": {**DAY, "c": "\\\n" * 10_000}}), "bad_number"),
+    (20, "TTT", 200, _series({"2024-01-02": {**DAY, "c": 1.5}}), "bad_number"),
+    (21, "UUU", 200, _series({"2024-01-02": {**DAY, "c": None}}), "bad_number"),
     (17, "QQQ", 399, _series({"2024-01-02": {**DAY, "c": " 12.3400 "}}), None),
 ]
 

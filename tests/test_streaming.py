@@ -255,6 +255,53 @@ def test_batches_write_only_what_they_change_and_can_stop_anywhere(spark, monkey
     assert jobs.purge_features(spark, f"{folder}/live", spark.createDataFrame([("AAA",)], "symbol string")).count() == 0
 
 
+def test_a_stopped_compaction_or_purge_changes_nothing(spark, monkeypatch):
+    from candela.schemas import MESSAGE_SCHEMA
+
+    folder = run_folder(spark, "test_compaction_stops")
+    live = f"{folder}/live"
+    messages = [_message(i, s, d, float(d)) for i, (s, d) in enumerate((s, d) for s in ("AAA", "BBB") for d in range(1, 9))]
+    spark.createDataFrame(messages, MESSAGE_SCHEMA).write.parquet(f"{folder}/topic")
+    jobs.run_to_end(jobs.stream_features(jobs.read_topic(spark, f"{folder}/topic"), live, f"{folder}/_ck"))
+    tables = lambda: [sorted(map(str, read(spark, live).collect())) for read in (jobs.read_stream_features, jobs.read_current)]
+    before, write = tables(), jobs._write_batch
+    jobs.compact(spark, live)
+    only_a = spark.createDataFrame([("AAA",)], "symbol string")
+    for run in (lambda: jobs.compact(spark, live), lambda: jobs.purge_features(spark, live, only_a)):
+        for writes in range(3):  # it stops after so many of its three writes
+            left = [writes]
+
+            def stopping(*args):
+                if not left[0]:
+                    raise RuntimeError("stopped")
+                left[0] -= 1
+                write(*args)
+
+            monkeypatch.setattr(jobs, "_write_batch", stopping)
+            with pytest.raises(RuntimeError, match="stopped"):
+                run()
+            assert tables() == before
+    monkeypatch.setattr(jobs, "_write_batch", write)
+    jobs.compact(spark, live)
+    assert tables() == before
+
+
+def test_a_batch_reads_only_the_buckets_of_its_symbols(spark, monkeypatch):
+    from candela.schemas import MESSAGE_SCHEMA
+
+    folder = run_folder(spark, "test_buckets")
+    read, asked = jobs.read_current, []
+    monkeypatch.setattr(jobs, "read_current", lambda session, live, buckets=None: asked.append(buckets) or read(session, live, buckets))
+    for part, symbols in enumerate([[f"S{i}" for i in range(30)], ["S7"]]):
+        messages = [_message(part * 30 + i, s, 1 + part, 2.0) for i, s in enumerate(symbols)]
+        spark.createDataFrame(messages, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/topic/part={part}")
+        records = jobs.read_topic(spark, f"{folder}/topic")
+        jobs.run_to_end(jobs.stream_features(records, f"{folder}/live", f"{folder}/_ck", buckets=8 + part))
+    assert len(asked[0]) > 1 and len(asked[1]) == 1
+    assert {r.symbol for r in read(spark, f"{folder}/live", asked[1]).collect()} < {f"S{i}" for i in range(30)}
+    assert read(spark, f"{folder}/live").count() == 31
+
+
 def test_ticker_lines_over_a_restart(spark):
     from candela.streaming.topic import ticker_tape
 

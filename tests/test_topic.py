@@ -12,6 +12,7 @@ import pytest
 
 from candela.plans import topic_queries as q
 from candela.plans.feature_queries import spikes, stored_bars
+from candela.streaming import topic
 from tests.conftest import assert_rows_match, data_dir, duck
 
 DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?")
@@ -184,3 +185,14 @@ def test_values_must_be_one_strict_json_object(spark):
     rows = [(i, "bars-raw", 0, at, None, value) for i, value in enumerate(values)]
     got = {r.msg_id for r in subscribe_bars(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()}
     assert got == {i for i, ok in enumerate(values.values()) if ok}
+
+
+def test_only_a_top_level_string_counts_as_symbol(spark):
+    from candela.schemas import MESSAGE_SCHEMA
+
+    body = {"date": "2024-01-02", "open": 1.0, "high": 2.0, "low": 1.0, "close": 1.5, "volume": 10.0}
+    values = [{"symbol": 5, "meta": {"symbol": "A"}}, {"symbol": None, "note": '"symbol": "A"'}, {"meta": {"symbol": "A"}}, {"symbol": "5", "meta": {"symbol": 7}}]
+    rows = [(i, "t", 0, dt.datetime(2024, 1, 3), None, json.dumps({**v, **body})) for i, v in enumerate(values)]
+    records = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    assert [(r.msg_id, r.symbol) for r in topic.decode_bars(records).collect()] == [(3, "5")]
+    assert sorted(r.msg_id for r in topic.quarantined_messages(records).collect()) == [0, 1, 2]
