@@ -214,7 +214,14 @@ def compute_features(bars: DataFrame) -> DataFrame:
         F.avg(_gain(change)).over(trailing(RSI_ROWS)).alias("avg_gain"),
         F.avg(_loss(change)).over(trailing(RSI_ROWS)).alias("avg_loss"),
     )
+    return features_of_frames(framed)
 
+
+def features_of_frames(framed: DataFrame, *keep: str) -> DataFrame:
+    """The feature columns of bars that have their previous close, means, deviation, and mean gain and loss.
+
+    ``keep`` names further columns, which come first.
+    """
     mean, std, close = F.col("sma_20"), F.col("std_20"), F.col("close")
     upper = mean + std * BAND_WIDTHS
     lower = mean - std * BAND_WIDTHS
@@ -226,6 +233,7 @@ def compute_features(bars: DataFrame) -> DataFrame:
         _gap_pct(F.col("open"), F.col("prev_close")).alias("price_gap_pct"),
     )
     return banded.select(
+        *keep,
         *BAR_COLUMNS,
         "sma_20",
         "avg_volume_20",
@@ -238,4 +246,4 @@ def compute_features(bars: DataFrame) -> DataFrame:
         (F.col("volume") > F.col("avg_volume_20") * SPIKE_FACTOR).alias("volume_spike"),
         "price_gap_pct",
         (F.abs(F.col("price_gap_pct")) > GAP_LIMIT_PCT).alias("gap_flag"),
-    ).select(*FEATURE_COLUMNS)
+    ).select(*keep, *FEATURE_COLUMNS)

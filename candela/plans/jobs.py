@@ -9,14 +9,18 @@ from inputs that have since changed.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from candela.operators.bars import current_bars, rows_per_symbol, stale_symbols
+from candela.functions.rounding import nan_to_null
+from candela.operators.bars import current_bars, keep_tracked, rows_per_symbol, stale_symbols
 from candela.operators.indicators import compute_features
 from candela.operators.reports import latest_snapshot, row_count, spike_report, spikes
 from candela.plans.tables import shared_folder
+from candela.schemas import BAR_COLUMNS, FEATURE_COLUMNS, FEATURE_SCHEMA
 from candela.sources import payloads as pl
 from candela.sources.store import (
     BARS,
@@ -30,6 +34,11 @@ from candela.sources.store import (
 )
 
 
+#: Report tables of the refreshes that extend the history or publish by changes.
+EXTENDED_BARS, CHANGES = "extended_bars", "feature_changes"
+TOLERANCE = 1e-9
+
+
 def land_bars(store: BarStore, landed: DataFrame) -> None:
     """Import landed bar files (``<symbol>_daily.csv`` rows with ``file_name``) into the store:
     each symbol's own file, one row per date. Stale copies are not imported."""
@@ -140,6 +149,69 @@ def daily_refresh(store: BarStore, payloads: DataFrame, tracked: DataFrame) -> R
     return RefreshResult(done["cleanup"], done["ingest"], done["processing"], done["load"])
 
 
+def extend_history(store: BarStore, payloads: DataFrame, tracked: DataFrame) -> DataFrame:
+    """A refresh that lets history grow: each symbol's new payload, behind the stored bars that are older.
+
+    A split may lie between the two. On the earliest date on which both have a close above 0, the ratio of the closes
+    gives the factor by which older prices are multiplied and older volumes divided. Symbols without an accepted
+    payload keep their bars, untracked ones go. Returns the rows written, with their ``source`` and ``factor``.
+    """
+    fresh = pl.ingest_bars(payloads, tracked)
+    stored = keep_tracked(store.bars(), tracked)
+    first = fresh.groupBy("symbol").agg(F.min("date").alias("first"))
+    close = lambda bars, name: bars.select("symbol", "date", nan_to_null("close").alias(name)).where(f"{name} > 0")
+    ratio = F.min_by(F.col("new") / F.col("old"), "date").alias("ratio")
+    ratios = close(fresh, "new").join(close(stored, "old"), ["symbol", "date"]).groupBy("symbol").agg(ratio)
+    older = stored.join(first, "symbol", "left").where("first is null or date < first").join(ratios, "symbol", "left")
+    factor = F.when(F.col("first").isNotNull(), F.col("ratio"))
+    older = older.withColumn("factor", F.coalesce(factor, F.lit(1.0))).select(
+        "date", *((F.col(c) * F.col("factor")).alias(c) for c in ("open", "high", "low", "close")),
+        (F.col("volume") / F.col("factor")).alias("volume"), "symbol", F.lit("stored").alias("source"), "factor",
+    )
+    rows = fresh.select(*BAR_COLUMNS, F.lit("payload").alias("source"), F.lit(1.0).alias("factor")).union(older)
+    extended = store.write_table(rows, EXTENDED_BARS)
+    store.replace_bars(extended)
+    cleanup(store, tracked)
+    return extended
+
+
+def _changed(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of ``after`` that ``before`` lacks or has otherwise, and the keys of those that are gone.
+
+    Numbers within a relative TOLERANCE are equal, as sums in another order differ in their last bits.
+    """
+    values = [field for field in FEATURE_SCHEMA.fields if field.name not in ("symbol", "date")]
+
+    def same(field) -> Column:
+        old, new = F.col(f"old.{field.name}"), F.col(f"new.{field.name}")
+        if not isinstance(field.dataType, DoubleType):
+            return old.eqNullSafe(new)
+        near = F.abs(old - new) <= TOLERANCE * F.greatest(F.abs(old), F.abs(new))
+        return old.eqNullSafe(new) | F.coalesce(near, F.lit(False))
+
+    side = lambda df, name: df.select("symbol", "date", F.struct(*(f.name for f in values)).alias(name))
+    both = side(before, "old").join(side(after, "new"), ["symbol", "date"], "full")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+    change = change.when(~reduce(Column.__and__, map(same, values)), "changed")
+    return both.select("symbol", "date", change.alias("change"), "new.*").where("change is not null")
+
+
+def publish_changes(store: BarStore, payloads: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Refresh the stored layers and bring the published table up to date by what changed; returns the changes.
+
+    The changes are written before they are applied, so that downstream copies can follow by the same
+    rows. Unchanged rows of the published table are taken over as they are.
+    """
+    cleanup(store, tracked)
+    ingest(store, payloads, tracked)
+    process(store)
+    published = store.published()
+    changes = store.write_table(_changed(published, store.features()), CHANGES)
+    kept = published.join(changes.select("symbol", "date"), ["symbol", "date"], "left_anti").select(*FEATURE_COLUMNS)
+    store.publish(kept.union(changes.where("change <> 'removed'").select(*FEATURE_COLUMNS)))
+    return changes
+
+
 def ingested_bars(store: BarStore) -> DataFrame:
     """The stored bars of the symbols the latest ingest run accepted."""
     return only_symbols(store.bars(), symbols_of(store.spark.table(store.table(INGEST_REPORT))))

@@ -67,11 +67,11 @@ def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", **options)
     return spark.readStream.schema(MESSAGE_SCHEMA).options(**{**limits, **options}).format(fmt).load(path)
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int, *partitions: str) -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int, *partitions: str) -> None:
     df.write.mode("overwrite").partitionBy(*partitions).parquet(f"{folder}/batch={batch_id}")
 
 
-def _create_empty(spark: SparkSession, schema, path: str) -> None:
+def create_empty(spark: SparkSession, schema, path: str) -> None:
     # An empty topic runs no batch; the folder then still reads back as an empty table. The
     # write is partitioned like the batches, so no file sits beside the batch folders.
     empty = spark.createDataFrame([], schema).withColumn("batch", F.lit(0))
@@ -81,16 +81,16 @@ def _create_empty(spark: SparkSession, schema, path: str) -> None:
 def land_topic(records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Decode the stream into ``folder/landed`` (bars) and ``folder/quarantine`` (bad records),
     one sub-folder per micro-batch, copies included."""
-    _create_empty(records.sparkSession, DECODED_BAR_SCHEMA, f"{folder}/{LANDED}")
-    _create_empty(records.sparkSession, _QUARANTINE_DDL, f"{folder}/{QUARANTINE}")
+    create_empty(records.sparkSession, DECODED_BAR_SCHEMA, f"{folder}/{LANDED}")
+    create_empty(records.sparkSession, _QUARANTINE_DDL, f"{folder}/{QUARANTINE}")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_records(batch).persist()
-        _write_batch(parsed_bars(parsed), f"{folder}/{LANDED}", batch_id)
-        _write_batch(parsed_failures(parsed), f"{folder}/{QUARANTINE}", batch_id)
+        write_batch(parsed_bars(parsed), f"{folder}/{LANDED}", batch_id)
+        write_batch(parsed_failures(parsed), f"{folder}/{QUARANTINE}", batch_id)
         parsed.unpersist()
 
-    return _start(records.writeStream.foreachBatch(each_batch), checkpoint, trigger)
+    return start(records.writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,12 +109,12 @@ def ticker_stream(records: DataFrame, sink: str, checkpoint: str, trigger: dict
     A retried batch overwrites its own folder, so a restart neither loses nor repeats lines.
     Malformed records give no line and never stop the stream.
     """
-    _create_empty(records.sparkSession, _LINES_DDL, sink)
+    create_empty(records.sparkSession, _LINES_DDL, sink)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(ticker_tape(batch), sink, batch_id)
+        write_batch(ticker_tape(batch), sink, batch_id)
 
-    return _start(records.writeStream.foreachBatch(each_batch), checkpoint, trigger)
+    return start(records.writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
 
 def read_ticker_lines(spark: SparkSession, sink: str) -> DataFrame:
@@ -139,17 +139,17 @@ def stream_features(
     A batch reads only the buckets of its own symbols. ``compact`` merges the batches from time to time.
     """
     spark = records.sparkSession
-    _create_empty(spark, _QUARANTINE_DDL, f"{folder}/{QUARANTINE}")
-    _create_empty(spark, _COMPLETE_DDL, f"{folder}/{COMPLETE}")
-    _create_empty(spark, _CURRENT_DDL, f"{folder}/{CURRENT}")
-    _create_empty(spark, FEATURE_SCHEMA, f"{folder}/{FEATURES}")
+    create_empty(spark, _QUARANTINE_DDL, f"{folder}/{QUARANTINE}")
+    create_empty(spark, _COMPLETE_DDL, f"{folder}/{COMPLETE}")
+    create_empty(spark, _CURRENT_DDL, f"{folder}/{CURRENT}")
+    create_empty(spark, FEATURE_SCHEMA, f"{folder}/{FEATURES}")
     spark.range(buckets, buckets + 1).toDF("n").write.mode("ignore").parquet(f"{folder}/{BUCKETS}")
     buckets = _n_buckets(spark, folder)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         parsed = parse_records(batch).persist()
-        _write_batch(parsed_failures(parsed), f"{folder}/{QUARANTINE}", batch_id)
+        write_batch(parsed_failures(parsed), f"{folder}/{QUARANTINE}", batch_id)
         _write_current(latest_bars(parsed_bars(parsed)), f"{folder}/{CURRENT}", batch_id, buckets)
         parsed.unpersist()
 
@@ -158,9 +158,9 @@ def stream_features(
         touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]  # one number per bucket at most
         bars = read_current(session, folder, touched).join(changed, "symbol", "left_semi")
         feat = compute_features(bars.select(*BAR_COLUMNS)).join(changed, "symbol").where("date >= first_changed")
-        _write_batch(feat.select(*FEATURE_COLUMNS), f"{folder}/{FEATURES}", batch_id)
+        write_batch(feat.select(*FEATURE_COLUMNS), f"{folder}/{FEATURES}", batch_id)
 
-    return _start(records.writeStream.foreachBatch(each_batch), checkpoint, trigger)
+    return start(records.writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
 
 def _n_buckets(spark: SparkSession, folder: str) -> int:
@@ -170,7 +170,7 @@ def _n_buckets(spark: SparkSession, folder: str) -> int:
 def _write_current(bars: DataFrame, folder: str, batch_id: int, buckets: int) -> None:
     bucket = F.pmod(F.hash("symbol"), F.lit(buckets)).cast("int").alias("bucket")
     rows = bars.select(*_CURRENT_COLUMNS, bucket)
-    _write_batch(rows.repartition("bucket").sortWithinPartitions("bucket", "symbol", "date"), folder, batch_id, "bucket")
+    write_batch(rows.repartition("bucket").sortWithinPartitions("bucket", "symbol", "date"), folder, batch_id, "bucket")
 
 
 def _newest_version(spark: SparkSession, folder: str) -> Row | None:
@@ -218,9 +218,9 @@ def compact(spark: SparkSession, folder: str, keep: DataFrame | None = None) ->
     newest, version = _newest_version(spark, folder), uuid.uuid4().hex
     _write_current(read_current(spark, folder), f"{folder}/{COMPACTED}/{version}/{CURRENT}", last, _n_buckets(spark, folder))
     ordered = feat.repartitionByRange("symbol", "date").sortWithinPartitions("symbol", "date")
-    _write_batch(ordered, f"{folder}/{COMPACTED}/{version}/{FEATURES}", last)
+    write_batch(ordered, f"{folder}/{COMPACTED}/{version}/{FEATURES}", last)
     number = newest["number"] + 1 if newest else 1
-    _write_batch(spark.createDataFrame([(number, last, version)], _COMPLETE_DDL), f"{folder}/{COMPLETE}", number)
+    write_batch(spark.createDataFrame([(number, last, version)], _COMPLETE_DDL), f"{folder}/{COMPLETE}", number)
 
 
 def purge_features(spark: SparkSession, folder: str, tracked: DataFrame) -> DataFrame:
@@ -232,7 +232,7 @@ def purge_features(spark: SparkSession, folder: str, tracked: DataFrame) -> Data
     return removed
 
 
-def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 

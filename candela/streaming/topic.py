@@ -64,8 +64,8 @@ def decode_bars(records: DataFrame) -> DataFrame:
     return parsed_bars(parse_records(records))
 
 
-def parsed_bars(parsed: DataFrame) -> DataFrame:
-    return parsed.filter("_good").select("msg_id", "published_at", *_bar_columns())
+def parsed_bars(parsed: DataFrame, *keep: str) -> DataFrame:
+    return parsed.filter("_good").select(*keep, "msg_id", "published_at", *_bar_columns())
 
 
 def bad_records(records: DataFrame) -> DataFrame:
@@ -73,8 +73,8 @@ def bad_records(records: DataFrame) -> DataFrame:
     return parsed_failures(parse_records(records))
 
 
-def parsed_failures(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(~F.col("_good")).select("msg_id", "published_at", "value")
+def parsed_failures(parsed: DataFrame, *keep: str) -> DataFrame:
+    return parsed.filter(~F.col("_good")).select(*keep, "msg_id", "published_at", "value")
 
 
 def subscribe_bars(records: DataFrame) -> DataFrame:

@@ -228,7 +228,7 @@ def test_batches_write_only_what_they_change_and_can_stop_anywhere(spark, monkey
     start()
     jobs.compact(spark, f"{folder}/live")
     spark.createDataFrame(second, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/topic/part=1")
-    write = jobs._write_batch
+    write = jobs.write_batch
     for writes in range(3):  # the batch stops after so many of its three writes
         left = [writes]
 
@@ -238,10 +238,10 @@ def test_batches_write_only_what_they_change_and_can_stop_anywhere(spark, monkey
             left[0] -= 1
             write(*args)
 
-        monkeypatch.setattr(jobs, "_write_batch", stopping)
+        monkeypatch.setattr(jobs, "write_batch", stopping)
         with pytest.raises(Exception, match="stopped"):
             start()
-    monkeypatch.setattr(jobs, "_write_batch", write)
+    monkeypatch.setattr(jobs, "write_batch", write)
     start()
     bars = latest_bars(decode_bars(spark.createDataFrame(first + second, MESSAGE_SCHEMA))).select(*BAR_COLUMNS)
     want = [tuple(r) for r in compute_features(bars).collect()]
@@ -264,7 +264,7 @@ def test_a_stopped_compaction_or_purge_changes_nothing(spark, monkeypatch):
     spark.createDataFrame(messages, MESSAGE_SCHEMA).write.parquet(f"{folder}/topic")
     jobs.run_to_end(jobs.stream_features(jobs.read_topic(spark, f"{folder}/topic"), live, f"{folder}/_ck"))
     tables = lambda: [sorted(map(str, read(spark, live).collect())) for read in (jobs.read_stream_features, jobs.read_current)]
-    before, write = tables(), jobs._write_batch
+    before, write = tables(), jobs.write_batch
     jobs.compact(spark, live)
     only_a = spark.createDataFrame([("AAA",)], "symbol string")
     for run in (lambda: jobs.compact(spark, live), lambda: jobs.purge_features(spark, live, only_a)):
@@ -277,11 +277,11 @@ def test_a_stopped_compaction_or_purge_changes_nothing(spark, monkeypatch):
                 left[0] -= 1
                 write(*args)
 
-            monkeypatch.setattr(jobs, "_write_batch", stopping)
+            monkeypatch.setattr(jobs, "write_batch", stopping)
             with pytest.raises(RuntimeError, match="stopped"):
                 run()
             assert tables() == before
-    monkeypatch.setattr(jobs, "_write_batch", write)
+    monkeypatch.setattr(jobs, "write_batch", write)
     jobs.compact(spark, live)
     assert tables() == before
 
