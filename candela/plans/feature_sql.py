@@ -223,3 +223,20 @@ WITH b AS (SELECT DISTINCT symbol, date FROM bars
      span AS (SELECT symbol, min(date) AS first, max(date) AS last FROM b WHERE symbol IN (SELECT symbol FROM tracked) GROUP BY symbol)
 SELECT symbol, days.date FROM span JOIN days ON days.date BETWEEN first AND last
 WHERE (symbol, days.date) NOT IN (SELECT (symbol, date) FROM b)"""
+
+MARKET_BREADTH_SQL = _with("""
+SELECT *, CAST(sum(n_up - n_down) OVER (ORDER BY date) AS BIGINT) AS advance_decline
+FROM (SELECT date, count(*) AS n_symbols, count(*) FILTER (WHERE close > prev_close) AS n_up,
+             count(*) FILTER (WHERE close < prev_close) AS n_down, count(*) FILTER (WHERE close > sma_20) AS n_above_sma,
+             count(*) FILTER (WHERE rsi_signal = 'overbought') AS n_overbought,
+             count(*) FILTER (WHERE rsi_signal = 'oversold') AS n_oversold, count(*) FILTER (WHERE volume_spike) AS n_spikes
+      FROM f GROUP BY date)""")
+
+# Weekly and monthly bars take the place of the daily ones; their symbol carries the period.
+PERIOD_FEATURES_SQL = f"""WITH {CURRENT_BARS_CTE.replace("b AS", "days AS", 1)},
+b AS (
+  SELECT date_trunc(period, date)::DATE AS date, arg_min(open, date) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high,
+         min(low) AS low, arg_max(close, date) FILTER (WHERE close IS NOT NULL) AS close, sum(volume) AS volume, period || ' ' || symbol AS symbol
+  FROM days, (VALUES ('week'), ('month')) AS p(period) GROUP BY period, symbol, date_trunc(period, date)
+){FEATURES_CTE.removeprefix(CURRENT_BARS_CTE)}
+SELECT split_part(symbol, ' ', 1) AS period, {FEATURE_COLUMNS_SQL.replace("symbol,", "split_part(symbol, ' ', 2) AS symbol,")} FROM f"""
