@@ -109,8 +109,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
     often = pairs.groupBy("b").agg(F.floor(F.count("*") / _PAIRS_PER_TASK).alias("more")).where("more > 0")
     often = sized(saved(often))
     more = F.coalesce("more", F.lit(0))
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")).join(often, "b", "left")
+    needed = lambda side: sets.join(sized(saved(pairs.select(F.col(side).alias("id")).distinct())), "id", "left_semi")
+    left = needed("a").select(F.col("id").alias("a"), F.col("shingles").alias("left"))
+    right = needed("b").select(F.col("id").alias("b"), F.col("shingles").alias("right")).join(often, "b", "left")
     right = right.select("b", "right", F.explode(F.sequence(F.lit(0).cast("long"), more)).alias("part"))
     dealt = pairs.join(often, "b", "left").select("a", "b", F.pmod(F.xxhash64("a"), more + 1).alias("part"))
     both = dealt.join(left, "a").join(right, ["b", "part"])
@@ -124,7 +125,7 @@ def _beginnings(frequencies: np.ndarray, similarity: Fraction):
 
     If the first shingle that two sets share has `reach` shingles from itself on in one of them, they share no more
     than that. Sets of n and m shingles are similar if they share p / (p + q) * (n + m), for a similarity
-    of p / q. The smaller set of a pair has the role 0, the larger the role 1.
+    of p / q. The smaller set of a pair has the role 0, the larger the role 1. Of a shingle's rows, one has the mark 1.
     """
     p, q = similarity.numerator, similarity.denominator
 
@@ -139,9 +140,10 @@ def _beginnings(frequencies: np.ndarray, similarity: Fraction):
         times = np.where(largest * q >= p * n, last - first + 1, 0)
         places = np.repeat(np.arange(len(order)), times)
         steps = first + np.arange(len(places)) - np.repeat(np.cumsum(times) - times, times)
+        none = np.zeros(short.sum(), np.int64)
         return np.concatenate([
-            [token[short], np.full(short.sum(), size(n)), np.zeros(short.sum(), np.int64), reach[short]],
-            [token[places], steps, np.ones(len(places), np.int64), reach[places]],
+            [token[short], none + size(n), none, reach[short], none],
+            [token[places], steps, np.ones(len(places), np.int64), reach[places], steps == first],
         ], axis=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,11 +153,11 @@ def _beginnings(frequencies: np.ndarray, similarity: Fraction):
                 sets = [np.array(s.values.to_numpy().view(np.uint64)) for s in part.column("shingles")]
                 found = [rows(s) for s in sets]
                 owner = np.repeat(np.arange(len(sets)), [f.shape[1] for f in found])
-                token, size, role, reach = np.concatenate(found, axis=1)
+                columns = np.concatenate(found, axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(pa.array(owner)), part.column("component").take(pa.array(owner)),
-                     pa.array(np.array([len(s) for s in sets])[owner]), *map(pa.array, (token, size, role, reach))],
-                    ["id", "component", "n", "token", "size", "role", "reach"],
+                     pa.array(np.array([len(s) for s in sets])[owner]), *map(pa.array, columns)],
+                    ["id", "component", "n", "token", "size", "role", "reach", "mark"],
                 )
 
     return run
@@ -174,10 +176,10 @@ def _pairs_left_apart(members: DataFrame, groups: DataFrame, sets: DataFrame, si
     frequencies = np.zeros(FREQUENCY_SLOTS, np.int64)
     for place, n in apart_sets.select(F.explode("shingles").alias("token")).groupBy(slot).count().toLocalIterator():
         frequencies[place] = n
-    schema = "id long, component long, n long, token long, size long, role long, reach long"
+    schema = "id long, component long, n long, token long, size long, role long, reach long, mark long"
     early = saved(apart_sets.mapInArrow(_beginnings(frequencies, similarity), schema))
-    shared = early.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    early = saved(early.join(sized(saved(shared.select("token"))), "token", "left_semi"))
+    shared = early.where("mark = 1").groupBy("token").count().where("count > 1")
+    early = saved(early.join(sized(saved(shared.select("token"))), "token", "left_semi").drop("mark"))
 
     parts = early.groupBy(*key, "component").agg(F.count("*").alias("n"))
     lists = parts.groupBy(*key).agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
@@ -204,17 +206,21 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, similarity: Fracti
     one = [F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands"), F.count("*").alias("copies")]
     classes = saved(filled.groupBy(*same).agg(*one))
 
-    keys = classes.select("id", F.posexplode("bands").alias("band", "key")).repartition("band", "key")
+    keys = classes.select("id", "n_shingles", F.posexplode("bands").alias("band", "key")).repartition("band", "key")
     shared = keys.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(keys.join(shared, ["band", "key"]))
     central = members.groupBy("id").agg(F.sum("n").alias("weight"))
-    centres = members.join(central, "id").groupBy("band", "key").agg(F.max_by("id", F.struct("weight", "id")).alias("centre"))
-    stars = members.join(centres, ["band", "key"]).where("id <> centre")
-    stars = saved(stars.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct())
+    centre = F.max_by(F.struct("id", "n_shingles"), F.struct("weight", "id")).alias("centre")
+    centres = members.join(central, "id").groupBy("band", "key").agg(centre)
+    sizes = [F.col("n_shingles"), F.col("centre.n_shingles")]
+    alike = F.least(*sizes) * similarity.denominator >= F.greatest(*sizes) * similarity.numerator
+    stars = members.join(centres, ["band", "key"]).where(alike & (F.col("id") != F.col("centre.id")))
+    stars = saved(stars.select(F.col("id").alias("a"), F.col("centre.id").alias("b")).distinct())
 
     involved = sized(members.select(F.col("id").alias("doc_id")).distinct())
     sets = saved(texts.join(involved, "doc_id").mapInArrow(_full_sets(shingle_words), "id long, shingles array<long>"))
-    sets = sets.dropDuplicates(["id"])
+    if not sets.groupBy("id").count().where("count > 1").isEmpty():
+        sets = saved(sets.dropDuplicates(["id"]))  # rows with the same doc_id; without any, the sets need no shuffle
     links = saved(_verified(stars, sets, similarity))
     groups = connected_components(links)
 
