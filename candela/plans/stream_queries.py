@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candela.operators import reports
 from candela.plans.tables import read_tracked, run_folder, table_path
-from candela.streaming import jobs
+from candela.streaming import alerts, jobs
 from candela.streaming.topic import DECODED_COLUMNS
 
 
@@ -104,6 +104,15 @@ def stream_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_stream_features(spark, folder)
 
 
+def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that a job raises while bars land, after it was stopped and went on from its checkpoint."""
+    folder = run_folder(spark, "stream_alerts")
+    both = f"{data_dir.rstrip('/')}/{{messages,later_messages}}.parquet"
+    for records in (topic_source(spark, data_dir), jobs.read_topic(spark, both)):
+        jobs.run_to_end(alerts.stream_alerts(records, folder, f"{folder}/_checkpoint"))
+    return alerts.read_alerts(spark, folder)
+
+
 def purge_stale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Untracked symbols removed from the feature table that the topic feeds, with their number of rows."""
     folder = run_folder(spark, "stream_features")

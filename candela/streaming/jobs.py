@@ -143,8 +143,7 @@ def stream_features(
     create_empty(spark, _COMPLETE_DDL, f"{folder}/{COMPLETE}")
     create_empty(spark, _CURRENT_DDL, f"{folder}/{CURRENT}")
     create_empty(spark, FEATURE_SCHEMA, f"{folder}/{FEATURES}")
-    spark.range(buckets, buckets + 1).toDF("n").write.mode("ignore").parquet(f"{folder}/{BUCKETS}")
-    buckets = _n_buckets(spark, folder)
+    buckets = fixed_buckets(spark, folder, buckets)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -163,13 +162,23 @@ def stream_features(
     return start(records.writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
 
+def fixed_buckets(spark: SparkSession, folder: str, buckets: int) -> int:
+    """The number of symbol buckets that ``folder`` began with, which is ``buckets`` if it is new."""
+    spark.range(buckets, buckets + 1).toDF("n").write.mode("ignore").parquet(f"{folder}/{BUCKETS}")
+    return _n_buckets(spark, folder)
+
+
 def _n_buckets(spark: SparkSession, folder: str) -> int:
     return spark.read.schema("n BIGINT").parquet(f"{folder}/{BUCKETS}").first()["n"]
 
 
 def _write_current(bars: DataFrame, folder: str, batch_id: int, buckets: int) -> None:
-    bucket = F.pmod(F.hash("symbol"), F.lit(buckets)).cast("int").alias("bucket")
-    rows = bars.select(*_CURRENT_COLUMNS, bucket)
+    write_buckets(bars.select(*_CURRENT_COLUMNS), folder, batch_id, buckets)
+
+
+def write_buckets(bars: DataFrame, folder: str, batch_id: int, buckets: int) -> None:
+    """Write a batch's bars in one folder per bucket of symbols."""
+    rows = bars.withColumn("bucket", F.pmod(F.hash("symbol"), F.lit(buckets)).cast("int"))
     write_batch(rows.repartition("bucket").sortWithinPartitions("bucket", "symbol", "date"), folder, batch_id, "bucket")
 
 

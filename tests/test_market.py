@@ -18,7 +18,8 @@ from candela.plans.feature_queries import features, stored_bars
 from candela.plans.store_queries import open_store
 from candela.plans.tables import read_payloads, read_tracked
 from candela.schemas import BAR_COLUMNS, BAR_SCHEMA, FEATURE_COLUMNS, MESSAGE_SCHEMA, PRICE_COLUMNS
-from candela.streaming import history
+from candela.streaming import alerts, history
+from candela.streaming.jobs import read_topic, run_to_end
 from candela.streaming.topic import decode_bars
 from tests.conftest import assert_matches_sql, assert_rows_match, data_dir, duck
 from tests.test_topic import brute_decode
@@ -156,30 +157,67 @@ def test_versions_over_two_landings(spark):
     assert_rows_match([tuple(r) for r in q.bar_versions(spark, data_dir("odd")).collect()], expected)
 
 
-def test_features_without_hindsight(spark):
-    """Late, corrected and repeated bars; each row must equal the ordinary features of what was known then."""
+def made_up_records():
+    """Late, corrected and repeated bars of two symbols."""
     rng, records = random.Random(5), []
     for msg_id in range(220):
         day = max(1, min(60, msg_id // 4 + rng.randrange(-25, 3)))
         body = {"date": str(dt.date(2024, 1, 1) + dt.timedelta(day)), "symbol": rng.choice("AB"), "open": 5.0, "high": 9.0, "low": 1.0,
-                "close": rng.choice([None, 2.0, 3.0, 4.5]), "volume": rng.choice([10.0, 90.0])}
+                "close": rng.choice([None, 2.0, 3.0, 4.5] * 6 + [40.0]), "volume": rng.choice([10.0, 90.0])}
         records.append((msg_id, "t", 0, dt.datetime(2024, 5, 1) + dt.timedelta(minutes=msg_id // 2), None, json.dumps(body)))
     rng.shuffle(records)
-    frame = spark.createDataFrame(records + records[:9], MESSAGE_SCHEMA)
+    return records
+
+
+def features_when_new(spark, decoded):
+    """The ordinary features of each bar over what was known when the first of the ``decoded`` rows had it."""
     known, snapshots, moments = {}, [], {}
-    for r in sorted(decode_bars(frame).distinct().collect(), key=lambda r: (r.published_at, r.msg_id)):
+    for r in decoded:
         is_new = (r.symbol, r.date) not in known
         known[r.symbol, r.date] = tuple(r[c] for c in PRICE_COLUMNS)
         if is_new:
             moments[f"{r.symbol} {r.date}"] = r.published_at
             snapshots += [(day, *numbers, f"{r.symbol} {r.date}") for (s, day), numbers in known.items() if s == r.symbol and day <= r.date]
     ordinary = compute_features(spark.createDataFrame(snapshots, BAR_SCHEMA)).collect()
-    expected = [(moments[r.symbol], *(r.symbol[0] if c == "symbol" else r[c] for c in FEATURE_COLUMNS)) for r in ordinary if r.symbol[2:] == str(r.date)]
+    return [(moments[r.symbol], *(r.symbol[0] if c == "symbol" else r[c] for c in FEATURE_COLUMNS)) for r in ordinary if r.symbol[2:] == str(r.date)]
+
+
+def in_order(decoded):
+    return sorted(decoded.distinct().collect(), key=lambda r: (r.published_at, r.msg_id))
+
+
+def test_features_without_hindsight(spark):
+    records = made_up_records()
+    frame = spark.createDataFrame(records + records[:9], MESSAGE_SCHEMA)
+    expected = features_when_new(spark, in_order(decode_bars(frame)))
     got = history.point_in_time_features(decode_bars(frame))
     assert got.columns == ["known_at", *FEATURE_COLUMNS]
     assert_rows_match([tuple(r) for r in got.collect()], expected)
 
 
+def test_each_alert_is_raised_once_over_restarts(spark, tmp_path):
+    records = made_up_records()
+    bad = (999, "t", 0, dt.datetime(2024, 5, 1), None, "{")
+    landings = [records[:90] + [bad], records[90:150] + records[:40], records[150:] + records[60:100], []]
+    decoded, seen = [], set()
+    for number, landed in enumerate(landings):
+        frame = spark.createDataFrame(landed, MESSAGE_SCHEMA)
+        if landed:
+            frame.coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic")
+        decoded += [r for r in in_order(decode_bars(frame)) if r.msg_id not in seen]
+        seen |= {r[0] for r in landed}
+        topic = read_topic(spark, f"{tmp_path}/topic")
+        run_to_end(alerts.stream_alerts(topic, f"{tmp_path}/out", f"{tmp_path}/checkpoint", buckets=3 + number))
+    expected = []
+    for row in features_when_new(spark, decoded):
+        r = dict(zip(["known_at", *FEATURE_COLUMNS], row))
+        raised = [("volume_spike", None)] * bool(r["volume_spike"]) + [("rsi", r["rsi_signal"])] + [("band", r["bb_signal"])]
+        expected += [(r["symbol"], r["date"], name, label, r["known_at"]) for name, label in raised if label != "neutral"]
+    got = [tuple(r) for r in alerts.read_alerts(spark, f"{tmp_path}/out").collect()]
+    assert {r[2] for r in got} == {"volume_spike", "rsi", "band"}
+    assert_rows_match(got, expected)
+
+
 def test_history_grows_and_is_restated(spark):
     d = data_dir("odd")
     store = open_store(spark, d, "extend_test")
