@@ -50,11 +50,14 @@ _TURN = regex.compile(r"<\|start\|>(.*?)<\|message\|>(.*?)<\|end\|>", regex.DOTA
 
 _ORDER = ["place", "role", "text_hash"]
 _WINDOWS = {
-    "conv_id": pa.int64(), "segment": pa.int64(), "number": pa.int32(), "repeated": pa.int32(), "text": pa.string(),
+    "conv_id": pa.int64(), "segment": pa.int64(), "continued": pa.bool_(), "number": pa.int32(), "repeated": pa.int32(), "text": pa.string(),
     "loss": pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])),
 }
-_WINDOWS_DDL = "conv_id long, segment long, number int, repeated int, text string, loss array<struct<start:int,end:int>>"
-_DIGESTS_DDL = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_WINDOWS_DDL = "conv_id long, segment long, continued boolean, number int, repeated int, text string, loss array<struct<start:int,end:int>>"
+_DIGESTS = {
+    "n_turns": pa.int64(), "turns_sha256": pa.string(), "loss_chars": pa.int64(), "loss_sha256": pa.string(), "formatted_chars": pa.int64(),
+}
+_DIGESTS_DDL = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
 def escape(text: str) -> str:
@@ -127,21 +130,28 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, 100).to_pylist()
 
 
+def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows in batches of about 1 MB of text or 10,000 rows."""
+    out, size = [], 0
+    for row in rows:
+        out.append(row)
+        size += len(row.get("text", ""))
+        if size > 1 << 20 or len(out) == 10_000:
+            yield pa.RecordBatch.from_pylist(out, schema)
+            out, size = [], 0
+    yield pa.RecordBatch.from_pylist(out, schema)
+
+
 def _formatter(count: Callable[[str], int], budget: int, history: int):
     """Turns in order to the windows of each segment."""
+    place = ["conv_id", "segment", "continued"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema, out, size = pa.schema(_WINDOWS), [], 0
-        for (conv_id, segment), rows in groupby(_rows(batches), lambda row: (row["conv_id"], row["segment"])):
-            for window in windows([Turn.of(row, count) for row in rows], budget, history):
-                out.append({"conv_id": conv_id, "segment": segment, **window})
-                size += len(window["text"])
-                if size > 1 << 20:
-                    yield pa.RecordBatch.from_pylist(out, schema)
-                    out, size = [], 0
-        yield pa.RecordBatch.from_pylist(out, schema)
+    def formatted(rows: Iterator[dict]) -> Iterator[dict]:
+        for key, turns in groupby(rows, lambda row: [row[c] for c in place]):
+            for window in windows([Turn.of(row, count) for row in turns], budget, history):
+                yield dict(zip(place, key)) | window
 
-    return run
+    return lambda batches: _batches(formatted(_rows(batches)), pa.schema(_WINDOWS))
 
 
 def token_counter(vocabulary: bytes) -> Callable[[str], int]:
@@ -179,11 +189,11 @@ def _segments(turns: DataFrame, size: int, history: int) -> DataFrame:
 def format_conversations(
     turns: DataFrame, count: Callable[[str], int], budget: int = BUDGET, history: int = HISTORY, segment_bytes: int = SEGMENT_BYTES
 ) -> DataFrame:
-    """(conv_id, segment, number, repeated, text, loss): the windows of all conversations in ``turns``.
+    """(conv_id, segment, continued, number, repeated, text, loss): the windows of all conversations in ``turns``.
 
     ``turns`` has the columns conv_id, turn, role and text. ``count`` gives the number of tokens in a text. A window's
     first ``repeated`` turns stand in earlier windows too. ``loss`` lists the character spans to learn. Segments and the
-    window numbers within them are in the order of the conversation.
+    window numbers within them are in the order of the conversation. ``continued`` marks conversations of several segments.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     place = F.coalesce(F.col("turn").cast("long"), F.lit(-(2**63)))
@@ -194,41 +204,58 @@ def format_conversations(
         rows.drop("size")
         .join(segments, ["conv_id", *_ORDER], "left")
         .select("*", F.explode(F.coalesce("segments", F.array(F.lit(0).cast("long")))).alias("segment"))
-        .select("conv_id", "segment", *_ORDER, "text", (F.coalesce("own", F.lit(0)) == F.col("segment")).alias("is_new"))
+        .withColumn("is_new", F.coalesce("own", F.lit(0)) == F.col("segment"))
+        .select("conv_id", "segment", F.col("own").isNotNull().alias("continued"), *_ORDER, "text", "is_new")
     )
     ordered = dealt.repartition("conv_id", "segment").sortWithinPartitions("conv_id", "segment", *_ORDER)
     return ordered.drop("place", "text_hash").mapInArrow(_formatter(count, budget, history), _WINDOWS_DDL)
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    out = []
-    for conv_id, found in groupby(_rows(batches), lambda row: row["conv_id"]):
-        said, learned = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for window in found:
-            for role, text in read_turns(window):
-                said.update(f"{role}\n{text}\n".encode())
-                n_turns += 1
-            for span in window["loss"]:
-                target = unescape(window["text"][span["start"] : span["end"]])
-                learned.update(target.encode())
-                loss_chars += len(target)
-            formatted_chars += len(window["text"])
-        out.append((conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars))
-        if len(out) == 10_000:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], _DIGEST_NAMES)
-            out = []
-    if out:
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], _DIGEST_NAMES)
-
-
-_DIGEST_NAMES = [column.split()[0] for column in _DIGESTS_DDL.split(", ")]
-
-
-def read_back(formatted: DataFrame) -> DataFrame:
+def _digest(found: Iterator[dict]) -> dict:
+    """What the windows of one conversation say, read one after the other."""
+    said, learned = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for window in found:
+        for role, text in read_turns(window):
+            said.update(f"{role}\n{text}\n".encode())
+            n_turns += 1
+        for span in window["loss"]:
+            target = unescape(window["text"][span["start"] : span["end"]])
+            learned.update(target.encode())
+            loss_chars += len(target)
+        formatted_chars += len(window["text"])
+    return dict(zip(_DIGESTS, (n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars)))
+
+
+def _digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digests of the conversations that one task has formatted alone; the windows of others as they are."""
+
+    def read(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, continued), found in groupby(rows, lambda row: (row["conv_id"], row["continued"])):
+            if continued:
+                yield from found
+            else:
+                yield {"conv_id": conv_id} | _digest(found)
+
+    return _batches(read(_rows(batches)), pa.schema(_WINDOWS | _DIGESTS))
+
+
+def _digest_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, done), found in groupby(rows, lambda row: (row["conv_id"], row.get("n_turns") is not None)):
+            yield {"conv_id": conv_id} | ({c: v for c, v in next(found).items() if c in _DIGESTS} if done else _digest(found))
+
+    return _batches(read(_rows(batches)), pa.schema({"conv_id": pa.int64()} | _DIGESTS))
+
+
+def read_back(formatted: DataFrame, in_place: bool = False) -> DataFrame:
     """Per conversation, what its windows say: its turns and the text to learn as digests, and their lengths.
 
-    Windows are read one after the other, so a long conversation needs no more memory than a short one.
+    Windows are read one after the other, so a long conversation needs no more memory than a short one. ``in_place`` is for
+    windows just as ``format_conversations`` returns them, neither stored nor shuffled since: all but continued
+    conversations are then read where they were formatted, and their texts aren't shuffled again.
     """
+    if in_place:
+        formatted = formatted.mapInArrow(_digest_whole, f"{_WINDOWS_DDL}, {_DIGESTS_DDL}")
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "number")
-    return ordered.mapInArrow(_digests, _DIGESTS_DDL)
+    return ordered.mapInArrow(_digest_rest, f"conv_id long, {_DIGESTS_DDL}")

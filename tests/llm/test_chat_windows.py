@@ -74,8 +74,9 @@ def test_every_turn_is_read_back_once(spark, segment_bytes):
     rows += [(51, 0, "user", "twice"), (51, 0, "user", "twice"), (52, 0, "system", "alone"), (53, 0, "</s>", "odd role")]
     turns = spark.createDataFrame([(*row, 1, "x") for row in rows], TURNS).repartition(5)
     formatted = format_conversations(turns, len, 400, 100, segment_bytes).cache()
-    got = {r.conv_id: tuple(r)[1:5] for r in read_back(formatted).collect()}
-    assert got == expected_digests(rows)
+    for read in (read_back(formatted.repartition(7)), read_back(formatted, in_place=True)):
+        got = {r.conv_id: tuple(r)[1:5] for r in read.collect()}
+        assert got == expected_digests(rows)
     assert (formatted.where("segment > 0").count() > 0) == (segment_bytes == 300)
     system = next(text for conv, turn, _, text in rows if (conv, turn) == (0, 0))
     assert all(escape(system) in r.text for r in formatted.where("conv_id = 0").collect())
@@ -84,4 +85,4 @@ def test_every_turn_is_read_back_once(spark, segment_bytes):
 
 
 def test_no_conversations(spark):
-    assert read_back(format_conversations(spark.createDataFrame([], TURNS), len)).collect() == []
+    assert read_back(format_conversations(spark.createDataFrame([], TURNS), len), in_place=True).collect() == []
