@@ -182,6 +182,14 @@ def write_buckets(bars: DataFrame, folder: str, batch_id: int, buckets: int) ->
     write_batch(rows.repartition("bucket").sortWithinPartitions("bucket", "symbol", "date"), folder, batch_id, "bucket")
 
 
+def read_same_buckets(spark: SparkSession, path: str, ddl: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that a batch wrote with ``write_buckets``, and those of earlier batches in the same buckets."""
+    stored = spark.read.schema(f"{ddl}, batch BIGINT, bucket INT").parquet(path)
+    fresh = stored.where(F.col("batch") == batch_id)
+    touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]  # one number per bucket at most
+    return fresh, stored.where((F.col("batch") < batch_id) & F.col("bucket").isin(touched))
+
+
 def _newest_version(spark: SparkSession, folder: str) -> Row | None:
     """Number, last merged batch and folder name of the newest complete compaction."""
     return spark.read.schema(_COMPLETE_DDL).parquet(f"{folder}/{COMPLETE}").orderBy(F.desc("number")).first()

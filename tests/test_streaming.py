@@ -302,6 +302,19 @@ def test_a_batch_reads_only_the_buckets_of_its_symbols(spark, monkeypatch):
     assert read(spark, f"{folder}/live").count() == 31
 
 
+def test_earlier_rows_are_read_from_the_same_buckets_only(spark):
+    path = f"{run_folder(spark, 'test_same_buckets')}/rows"
+    ddl = "symbol STRING, date DATE"
+    day = dt_date(2024, 1, 1)
+    for number, symbols in enumerate([[f"S{i}" for i in range(30)], ["S7"], ["S7", "S8"]]):
+        jobs.write_buckets(spark.createDataFrame([(s, day) for s in symbols], ddl), path, number, 8)
+    fresh, earlier = jobs.read_same_buckets(spark, path, ddl, 1)
+    assert [r.symbol for r in fresh.collect()] == ["S7"]
+    rows = earlier.collect()
+    assert "S7" in {r.symbol for r in rows} and len({r.bucket for r in rows}) == 1 and {r.batch for r in rows} == {0}
+    assert len(rows) < 30
+
+
 def test_ticker_lines_over_a_restart(spark):
     from candela.streaming.topic import ticker_tape
 
