@@ -133,7 +133,8 @@ def _plain_number(x: Column) -> Column:
         F.when(fraction == "", F.lit("0")).otherwise(fraction),
     )
     plain = F.concat(sign, F.when(exponent < 0, small).otherwise(large))
-    return F.when(exponent.isNull(), text).otherwise(plain)
+    # Most numbers have no exponent, and then none of the patterns run.
+    return F.when(F.contains(text, F.lit("E")), plain).otherwise(text)
 
 
 def ticker_line(decoded: DataFrame) -> DataFrame:
