@@ -27,7 +27,7 @@ from candela.operators.bars import keep_tracked
 from candela.operators.indicators import compute_features
 from candela.plans.tables import shared_folder
 from candela.schemas import BAR_COLUMNS, DECODED_BAR_SCHEMA, FEATURE_COLUMNS, FEATURE_SCHEMA, MESSAGE_SCHEMA
-from candela.streaming.topic import latest_bars, parse_records, parsed_bars, parsed_failures, records_from_kafka, ticker_tape
+from candela.streaming.topic import DECODED_COLUMNS, latest_bars, records_from_kafka, sorted_records, ticker_tape
 
 CURRENT, FEATURES, QUARANTINE, LANDED = "current", "features", "quarantine", "landed"
 # Compacted versions of the current and feature tables, each in a folder of its own, and the list of complete ones.
@@ -78,6 +78,14 @@ def create_empty(spark: SparkSession, schema, path: str) -> None:
     empty.write.mode("append").partitionBy("batch").parquet(path)
 
 
+def _bars_of(rows: DataFrame) -> DataFrame:
+    return rows.where("is_bar").select(*DECODED_COLUMNS)
+
+
+def _bad_records_of(rows: DataFrame) -> DataFrame:
+    return rows.where("not is_bar").select("msg_id", "published_at", "value")
+
+
 def land_topic(records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Decode the stream into ``folder/landed`` (bars) and ``folder/quarantine`` (bad records),
     one sub-folder per micro-batch, copies included."""
@@ -85,10 +93,10 @@ def land_topic(records: DataFrame, folder: str, checkpoint: str, trigger: dict |
     create_empty(records.sparkSession, _QUARANTINE_DDL, f"{folder}/{QUARANTINE}")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_records(batch).persist()
-        write_batch(parsed_bars(parsed), f"{folder}/{LANDED}", batch_id)
-        write_batch(parsed_failures(parsed), f"{folder}/{QUARANTINE}", batch_id)
-        parsed.unpersist()
+        rows = sorted_records(batch).persist()
+        write_batch(_bars_of(rows), f"{folder}/{LANDED}", batch_id)
+        write_batch(_bad_records_of(rows), f"{folder}/{QUARANTINE}", batch_id)
+        rows.unpersist()
 
     return start(records.writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
@@ -147,10 +155,10 @@ def stream_features(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        parsed = parse_records(batch).persist()
-        write_batch(parsed_failures(parsed), f"{folder}/{QUARANTINE}", batch_id)
-        _write_current(latest_bars(parsed_bars(parsed)), f"{folder}/{CURRENT}", batch_id, buckets)
-        parsed.unpersist()
+        rows = sorted_records(batch).persist()
+        write_batch(_bad_records_of(rows), f"{folder}/{QUARANTINE}", batch_id)
+        _write_current(latest_bars(_bars_of(rows)), f"{folder}/{CURRENT}", batch_id, buckets)
+        rows.unpersist()
 
         fresh = session.read.schema(f"{_CURRENT_DDL}, bucket INT").parquet(f"{folder}/{CURRENT}/batch={batch_id}")
         changed = fresh.groupBy("symbol").agg(F.min("date").alias("first_changed"))

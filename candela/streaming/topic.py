@@ -77,6 +77,15 @@ def parsed_failures(parsed: DataFrame, *keep: str) -> DataFrame:
     return parsed.filter(~F.col("_good")).select(*keep, "msg_id", "published_at", "value")
 
 
+def sorted_records(records: DataFrame) -> DataFrame:
+    """Every landed record with ``is_bar``: bars as typed columns, bad records with their ``value`` as landed.
+
+    A bar's JSON text is left out, so the rows are small enough to be kept while bars and bad records are written.
+    """
+    text = F.when(~F.col("_good"), F.col("value")).alias("value")
+    return parse_records(records).select(F.col("_good").alias("is_bar"), "msg_id", "published_at", *_bar_columns(), text)
+
+
 def subscribe_bars(records: DataFrame) -> DataFrame:
     """Typed bars, one per distinct ``msg_id`` (a redelivered copy is identical)."""
     return decode_bars(records).distinct()

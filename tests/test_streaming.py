@@ -333,3 +333,24 @@ def test_features_after_a_compaction_and_later_records(spark):
     both = spark.read.parquet(table_path(d, "messages")).unionByName(spark.read.parquet(table_path(d, "later_messages")))
     want = compute_features(latest_bars(decode_bars(both)).select(*BAR_COLUMNS))
     assert_rows_match([tuple(r) for r in q.stream_compaction(spark, d).collect()], [tuple(r) for r in want.collect()], rel=0, absolute=0)
+
+
+@pytest.mark.parametrize("job", [jobs.land_topic, jobs.stream_features])
+def test_a_batch_keeps_less_in_memory_than_its_json_text(spark, monkeypatch, job):
+    folder = run_folder(spark, "test_kept")
+    # Made-up bars of 20 symbols.
+    body = "concat('{\"date\": \"2024-01-', lpad(id % 28 + 1, 2, '0'), '\", \"symbol\": \"S', id % 20, '\", \"open\": 1.25, \"high\": 2.5, \"low\": 1.0, \"close\": 1.5, \"volume\": 100.0}')"
+    rows = spark.range(20_000).selectExpr(
+        "id as msg_id", "'bars' as topic", "0 as topic_partition", "timestamp_seconds(id) as published_at", "'k' as msg_key", f"{body} as value"
+    )
+    rows.coalesce(1).write.parquet(f"{folder}/topic")
+    kept, write = [], jobs.write_batch
+
+    def spied(*args):
+        write(*args)
+        kept.append(sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+
+    before = sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    monkeypatch.setattr(jobs, "write_batch", spied)
+    jobs.run_to_end(job(jobs.read_topic(spark, f"{folder}/topic"), folder, f"{folder}/_checkpoint"))
+    assert 0 < max(kept) - before < rows.selectExpr("sum(length(value))").first()[0]
