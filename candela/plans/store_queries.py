@@ -21,18 +21,21 @@ from candela.schemas import BAR_COLUMNS
 from candela.sources import bar_files
 from candela.sources.feature_files import read_features as read_feature_files
 from candela.sources.feature_files import write_features as write_feature_files
-from candela.sources.store import BarStore
+from candela.sources.store import SHARED_BUCKETS, BarStore
 from candela.streaming.topic import decode_bars, latest_bars
 
 
-def new_store(spark: SparkSession, job: str) -> BarStore:
+def new_store(spark: SparkSession, job: str, buckets: int = 0) -> BarStore:
     """An empty store in a new database and folder."""
-    return BarStore(spark, f"candela_{job}_{uuid.uuid4().hex[:12]}", run_folder(spark, job))
+    return BarStore(spark, f"candela_{job}_{uuid.uuid4().hex[:12]}", run_folder(spark, job), buckets)
 
 
-def open_store(spark: SparkSession, data_dir: str, job: str) -> BarStore:
-    """A new store whose bar layer holds the landed bars of ``data_dir``."""
-    store = new_store(spark, job)
+def open_store(spark: SparkSession, data_dir: str, job: str, buckets: int = 0) -> BarStore:
+    """A new store whose bar layer holds the landed bars of ``data_dir``.
+
+    Refreshes write both layers several times, so theirs share files between symbols (``buckets``).
+    """
+    store = new_store(spark, job, buckets)
     jobs.land_bars(store, read_landed_bars(spark, data_dir))
     return store
 
@@ -126,7 +129,7 @@ def refreshed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table after the refresh runs of several days, one after the other, over one store."""
-    store = open_store(spark, data_dir, "history")
+    store = open_store(spark, data_dir, "history", SHARED_BUCKETS)
     jobs.process(store)
     payloads, tracked = read_payload_runs(spark, data_dir), read_tracked(spark, data_dir)
     days = [r["run_date"] for r in payloads.select("run_date").distinct().orderBy("run_date").collect()]  # one per run

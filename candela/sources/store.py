@@ -1,6 +1,6 @@
 """The bar store: one database of managed catalog tables holding a deployment's state.
 
-Tables, all partitioned by ``symbol`` where they hold per-symbol data:
+Tables, partitioned by ``symbol`` where they hold per-symbol data:
 
 * ``bars`` - headed CSV, the stored bar layer (one file set per symbol, dates ascending);
 * ``features`` - Parquet, the indicator layer computed from ``bars``;
@@ -11,15 +11,20 @@ Tables, all partitioned by ``symbol`` where they hold per-symbol data:
 
 Per-symbol replacement is a dynamic partition overwrite: a write replaces exactly the symbols it
 holds. Removing symbols drops their partitions; the catalog owns the files of a managed table.
+
+With very many symbols, creating a file set for each takes longer than computing its rows. A store with
+``buckets`` keeps both layers as Parquet in that many partitions by a hash of the symbol. Replacing or removing
+symbols then rewrites their buckets, with the rows of the other symbols in them as they were.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from contextlib import contextmanager
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions.columns import sql_literal
@@ -31,6 +36,9 @@ REJECTIONS, INGEST_REPORT, CLEANUP_REPORT = "rejections", "ingest_report", "clea
 PUBLISHED = "bar_features"
 #: Partitions dropped in one statement.
 DROP_BATCH = 500
+#: A number of buckets that suits stores of up to about 100 million bars.
+SHARED_BUCKETS = 64
+_BUCKETS_PROPERTY = "candela.buckets"
 
 _BARS_DDL = "date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, symbol STRING"
 _FEATURES_DDL = (
@@ -42,21 +50,22 @@ _FEATURES_DDL = (
 
 
 class BarStore:
-    """A database named ``database`` whose managed tables live under ``location``."""
+    """A database named ``database`` whose managed tables live under ``location``.
+
+    ``buckets`` says in how many file sets the symbols share their layers; 0 gives each symbol its own. A store that
+    exists keeps the number that it was created with.
+    """
 
-    def __init__(self, spark: SparkSession, database: str, location: str):
+    def __init__(self, spark: SparkSession, database: str, location: str, buckets: int = 0):
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(self.location)}")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table(BARS)} ({_BARS_DDL}) USING csv "
-            "OPTIONS (header 'true') PARTITIONED BY (symbol)"
-        )
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table(FEATURES)} ({_FEATURES_DDL}) USING parquet "
-            "PARTITIONED BY (symbol)"
-        )
+        for name, ddl, by_symbol in ((BARS, _BARS_DDL, "csv OPTIONS (header 'true')"), (FEATURES, _FEATURES_DDL, "parquet")):
+            layout = f"({ddl}, bucket INT) USING parquet PARTITIONED BY (bucket)" if buckets else f"({ddl}) USING {by_symbol} PARTITIONED BY (symbol)"
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table(name)} {layout} TBLPROPERTIES ('{_BUCKETS_PROPERTY}' = '{buckets}')")
+        properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {self.table(BARS)}").collect()}
+        self.buckets = int(properties.get(_BUCKETS_PROPERTY, 0))
 
     def table(self, name: str) -> str:
         return f"{self.database}.{name}"
@@ -88,23 +97,50 @@ class BarStore:
             self.spark.conf.set(key, previous)
 
     def _replace_partitions(self, df: DataFrame, name: str) -> None:
-        # Only the symbols present in ``df`` are replaced.
+        # Only the partitions present in ``df`` are replaced.
         target = self.table(name)
         ordered = df.select(*self.spark.table(target).columns)
+        partition = "bucket" if self.buckets else "symbol"
         with self._dynamic_overwrite():
             (
-                ordered.repartition("symbol")
-                .sortWithinPartitions("symbol", "date")
+                ordered.repartition(partition)
+                .sortWithinPartitions(*dict.fromkeys([partition, "symbol", "date"]))
                 .write.insertInto(target, overwrite=True)
             )
 
+    def _drop_partitions(self, name: str, column: str, values: Iterable[str]) -> None:
+        values = iter(values)
+        while batch := list(islice(values, DROP_BATCH)):
+            partitions = ", ".join(f"PARTITION ({column}={sql_literal(value)})" for value in batch)
+            self.spark.sql(f"ALTER TABLE {self.table(name)} DROP IF EXISTS {partitions}")
+
+    def _in_buckets_of(self, symbols: DataFrame, name: str) -> tuple[DataFrame, list[int]]:
+        """The stored rows that share a bucket with one of ``symbols``, and the numbers of these buckets."""
+        touched = [r["bucket"] for r in symbols.select(self._bucket()).distinct().collect()]  # one number per bucket at most
+        return self.spark.table(self.table(name)).where(F.col("bucket").isin(touched)), touched
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash("symbol"), F.lit(self.buckets)).cast("int").alias("bucket")
+
+    def _replace_symbols(self, df: DataFrame, name: str) -> None:
+        # Only the symbols present in ``df`` are replaced.
+        if self.buckets:
+            symbols = symbols_of(df)
+            stored, _ = self._in_buckets_of(symbols, name)
+            others = symbols_of(stored).join(symbols, "symbol", "left_anti")
+            df = df.select("*", self._bucket())
+            # A run that replaces every symbol needn't read the stored rows.
+            if not others.isEmpty():
+                df = df.unionByName(stored.join(others, "symbol", "left_semi"))
+        self._replace_partitions(df, name)
+
     def replace_bars(self, bars: DataFrame) -> None:
         """Replace the stored bars of every symbol in ``bars``; other symbols keep theirs."""
-        self._replace_partitions(bars.select(*BAR_COLUMNS), BARS)
+        self._replace_symbols(bars.select(*BAR_COLUMNS), BARS)
 
     def replace_features(self, feat: DataFrame) -> None:
         """Replace the stored features of every symbol in ``feat``."""
-        self._replace_partitions(feat.select(*FEATURE_COLUMNS), FEATURES)
+        self._replace_symbols(feat.select(*FEATURE_COLUMNS), FEATURES)
 
     def write_table(self, df: DataFrame, name: str) -> DataFrame:
         """Create or replace a small report table of the store; returns it."""
@@ -112,16 +148,21 @@ class BarStore:
         return self.spark.table(self.table(name))
 
     def drop_symbols(self, stale: DataFrame) -> None:
-        """Drop the partitions of ``stale`` (layer, symbol); no other symbol's files are touched.
+        """Remove the rows of ``stale`` (layer, symbol). Only files that hold rows of these symbols are touched.
 
-        The names pass through the driver in batches of DROP_BATCH. Dropping is idempotent, so a run
+        The names of partitions pass through the driver in batches of DROP_BATCH. Removing is idempotent, so a run
         that stopped halfway is finished by the next one.
         """
         for layer in (FEATURES, BARS):
-            names = (r["symbol"] for r in stale.where(F.col("layer") == layer).select("symbol").toLocalIterator())
-            while batch := list(islice(names, DROP_BATCH)):
-                partitions = ", ".join(f"PARTITION (symbol={sql_literal(name)})" for name in batch)
-                self.spark.sql(f"ALTER TABLE {self.table(layer)} DROP IF EXISTS {partitions}")
+            symbols = stale.where(F.col("layer") == layer).select("symbol")
+            if self.buckets:
+                stored, touched = self._in_buckets_of(symbols, layer)
+                kept = stored.join(symbols, "symbol", "left_anti")
+                filled = {r["bucket"] for r in kept.select("bucket").distinct().collect()}
+                self._replace_partitions(kept, layer)
+                self._drop_partitions(layer, "bucket", (str(bucket) for bucket in touched if bucket not in filled))
+            else:
+                self._drop_partitions(layer, "symbol", (r["symbol"] for r in symbols.toLocalIterator()))
 
     def publish(self, feat: DataFrame | None = None, ranged: bool = False) -> DataFrame:
         """Create or fully replace the published feature table from a new folder."""

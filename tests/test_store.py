@@ -250,3 +250,31 @@ def test_reconciled_counts_add_up(spark):
         assert r.n_equal + r.n_differ + r.n_files_only == files.get(r.symbol, 0)
         assert r.n_equal + r.n_differ + r.n_topic_only == topic.get(r.symbol, 0)
     assert sum(r.n_equal for r in got) > 0
+
+
+def test_symbols_share_files_and_are_replaced_and_removed_alone(spark):
+    """40 symbols in 4 buckets: a bucket loses some of its symbols, then all of them, and the others keep their rows."""
+    from pyspark.sql import functions as F
+
+    names = [f" s{i}" for i in range(39)] + ["it's"]
+    day, later = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    bars = lambda symbols, date, close: spark.createDataFrame([(date, 1.0, 1.0, None, close, 100.0, s) for s in symbols], BAR_SCHEMA)
+    store = BarStore(spark, f"candela_shared_{uuid.uuid4().hex[:8]}", run_folder(spark, "shared"), buckets=4)
+    store.replace_bars(bars(names, day, 1.0))
+    store.replace_bars(bars(names[:3], later, 2.0))
+    jobs.process(store)
+    want = {(s, later, 2.0) for s in names[:3]} | {(s, day, 1.0) for s in names[3:]}
+    rows = lambda df: sorted((r.symbol, r.date, r.close) for r in df.collect())
+    assert rows(store.bars()) == rows(store.features()) == sorted(want)
+    files = {r[0] for r in spark.table(store.table("bars")).select(F.input_file_name()).collect()}
+    assert len(files) == 4
+
+    bucket = {r.symbol: r.bucket for r in spark.table(store.table("bars")).collect()}
+    for gone in (names[:2], [s for s in names if bucket[s] == bucket["it's"]]):
+        tracked = spark.createDataFrame([(s,) for s, _, _ in want if s not in gone], "symbol string")
+        jobs.cleanup(store, tracked)
+        want = {row for row in want if row[0] not in gone}
+        assert rows(store.bars()) == rows(store.features()) == sorted(want)
+
+    again = BarStore(spark, store.database, store.location)
+    assert again.buckets == 4 and rows(again.bars()) == sorted(want)
