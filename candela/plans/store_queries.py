@@ -109,7 +109,7 @@ def cleanup_stale_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refreshed(spark: SparkSession, data_dir: str) -> tuple[BarStore, jobs.RefreshResult]:
-    store = open_store(spark, data_dir, "refresh")
+    store = open_store(spark, data_dir, "refresh", SHARED_BUCKETS)
     jobs.process(store)
     result = jobs.daily_refresh(store, read_payloads(spark, data_dir), read_tracked(spark, data_dir))
     return store, result

@@ -278,3 +278,14 @@ def test_symbols_share_files_and_are_replaced_and_removed_alone(spark):
 
     again = BarStore(spark, store.database, store.location)
     assert again.buckets == 4 and rows(again.bars()) == sorted(want)
+
+
+def test_refreshes_do_not_write_a_file_set_per_symbol(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(q, "SHARED_BUCKETS", 3)
+    store, _ = q._refreshed(spark, data_dir("sf0.01"))
+    for layer in ("bars", "features"):
+        rows = spark.table(store.table(layer)).select("symbol", F.input_file_name().alias("file"))
+        n_symbols, n_files = rows.agg(F.count_distinct("symbol"), F.count_distinct("file")).first()
+        assert n_files <= 3 < n_symbols
