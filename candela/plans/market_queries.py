@@ -15,6 +15,7 @@ from candela.plans.feature_queries import features, stored_bars
 from candela.plans.store_queries import open_store
 from candela.plans.stream_queries import topic_source
 from candela.plans.tables import read_messages, read_payloads, read_tracked, run_folder
+from candela.sources.store import SHARED_BUCKETS
 from candela.streaming import history
 from candela.streaming.jobs import read_topic, run_to_end
 from candela.streaming.topic import decode_bars
@@ -78,13 +79,13 @@ def bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extend_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A refresh that keeps older stored bars in front of each new payload, restated after a split."""
-    store = open_store(spark, data_dir, "extend")
+    store = open_store(spark, data_dir, "extend", SHARED_BUCKETS)
     return jobs.extend_history(store, read_payloads(spark, data_dir), read_tracked(spark, data_dir))
 
 
 def publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a refresh changes in the published table, which is brought up to date by these rows alone."""
-    store = open_store(spark, data_dir, "changes")
+    store = open_store(spark, data_dir, "changes", SHARED_BUCKETS)
     jobs.process(store)
     jobs.load(store)
     return jobs.publish_changes(store, read_payloads(spark, data_dir), read_tracked(spark, data_dir))
