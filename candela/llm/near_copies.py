@@ -13,10 +13,11 @@ keeps the one with the smallest id.
    most neighbours over all bands. The full sets decide. This takes one pair per member,
    not one per pair of members, and joins almost everything that belongs together.
 4. Classes that share a bucket and are still in different groups go through an exact filter. Each set is put in a
-   common order, roughly from rare to frequent shingles. The first shingle that two similar sets share then stands
+   common order, from rare to frequent shingles. The first shingle that two similar sets share then stands
    early in both, so only the beginnings of the sets are joined. How early depends on the sizes of
    both, which are part of the join's key. Pages of one template have their own shingles first and
-   meet only if they share more than the template. Within a joined list, only classes outside its largest
+   meet only if they share more than the template. This takes exact frequencies: with rough ones, shingles of the
+   template come too early, and all pairs of its pages meet. Within a joined list, only classes outside its largest
    group look for partners.
 
 Texts that are null or have no words have an empty set and are linked with nothing. With fewer words
@@ -40,8 +41,6 @@ from candela.llm.tables import read_table, saved, sized
 
 SKETCH_SIZE = 160
 BAND_ROWS = 5
-#: Shingles are ordered by how often their slot is filled; any order gives the same links.
-FREQUENCY_SLOTS = 1 << 15
 #: Sizes of sets that are treated alike are at most 5 % apart.
 _SIZE_STEPS = np.unique(np.floor(1.05 ** np.arange(440)).astype(np.int64))
 #: A set is sent to one more task for each so many pairs that need it.
@@ -120,44 +119,54 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
     return both.where(common * similarity.denominator >= union * similarity.numerator).select("a", "b")
 
 
-def _beginnings(frequencies: np.ndarray, similarity: Fraction):
-    """(id, component, shingles) to one row per early shingle of the set, and per range of sizes that a similar set can have.
+def _by_frequency(sets: DataFrame) -> DataFrame:
+    """(id, component, n, tokens) to each set's size and its shingles that other sets have too, from rare to frequent."""
+    tokens = sets.select("id", F.explode("shingles").alias("token"))
+    common = tokens.groupBy("token").agg(F.count("*").cast("int").alias("often")).where("often > 1")
+    ordered = F.sort_array(F.collect_list(F.struct("often", "token"))).getField("token").alias("tokens")
+    ordered = tokens.join(common, "token").groupBy("id").agg(ordered)
+    return sets.select("id", "component", F.size("shingles").cast("long").alias("n")).join(ordered, "id")
 
-    If the first shingle that two sets share has `reach` shingles from itself on in one of them, they share no more
-    than that. Sets of n and m shingles are similar if they share p / (p + q) * (n + m), for a similarity
-    of p / q. The smaller set of a pair has the role 0, the larger the role 1. Of a shingle's rows, one has the mark 1.
+
+def _beginnings(similarity: Fraction):
+    """(id, component, n, tokens) to one row per early shingle of the set, and per range of sizes that a similar set can have.
+
+    Shingles that no other set has come first and are left out. If the first shingle that two sets share has `reach`
+    shingles from itself on in one of them, they share no more than that. Sets of n and m shingles are similar if
+    they share p / (p + q) * (n + m), for a similarity of p / q. The smaller set of a pair has the role 0, the
+    larger the role 1.
     """
     p, q = similarity.numerator, similarity.denominator
 
-    def rows(shingles: np.ndarray) -> np.ndarray:
-        n = len(shingles)
-        order = np.lexsort((shingles, frequencies[shingles % FREQUENCY_SLOTS]))[: n - -(-p * n // q) + 1]
-        token, reach = shingles[order].view(np.int64), n - np.arange(len(order))
+    def rows(tokens: np.ndarray, n: int) -> np.ndarray:
+        reach = np.arange(len(tokens), 0, -1)
+        early = reach >= -(-p * n // q)
+        token, reach = tokens[early], reach[early]
         size = lambda m: np.searchsorted(_SIZE_STEPS, m, "right")
         short = reach * (p + q) >= 2 * p * n
         largest = np.minimum(n, reach * (p + q) // p - n)
         first, last = size(-(-p * n // q)), size(largest)
         times = np.where(largest * q >= p * n, last - first + 1, 0)
-        places = np.repeat(np.arange(len(order)), times)
+        places = np.repeat(np.arange(len(token)), times)
         steps = first + np.arange(len(places)) - np.repeat(np.cumsum(times) - times, times)
         none = np.zeros(short.sum(), np.int64)
         return np.concatenate([
-            [token[short], none + size(n), none, reach[short], none],
-            [token[places], steps, np.ones(len(places), np.int64), reach[places], steps == first],
+            [token[short], none + size(n), none, reach[short]],
+            [token[places], steps, np.ones(len(places), np.int64), reach[places]],
         ], axis=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 100):
                 part = batch.slice(start, 100)
-                sets = [np.array(s.values.to_numpy().view(np.uint64)) for s in part.column("shingles")]
-                found = [rows(s) for s in sets]
-                owner = np.repeat(np.arange(len(sets)), [f.shape[1] for f in found])
+                sizes = part.column("n").to_numpy()
+                found = [rows(tokens.values.to_numpy(), n) for tokens, n in zip(part.column("tokens"), sizes)]
+                owner = np.repeat(np.arange(len(found)), [f.shape[1] for f in found])
                 columns = np.concatenate(found, axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(pa.array(owner)), part.column("component").take(pa.array(owner)),
-                     pa.array(np.array([len(s) for s in sets])[owner]), *map(pa.array, columns)],
-                    ["id", "component", "n", "token", "size", "role", "reach", "mark"],
+                     pa.array(sizes[owner]), *map(pa.array, columns)],
+                    ["id", "component", "n", "token", "size", "role", "reach"],
                 )
 
     return run
@@ -172,15 +181,8 @@ def _pairs_left_apart(members: DataFrame, groups: DataFrame, sets: DataFrame, si
     apart = sized(saved(placed.join(mixed, bucket, "left_semi").select("id", "component").distinct()))
     apart_sets = sets.join(apart, "id").select("id", "component", "shingles")
 
-    slot = F.pmod("token", F.lit(FREQUENCY_SLOTS)).alias("slot")
-    frequencies = np.zeros(FREQUENCY_SLOTS, np.int64)
-    for place, n in apart_sets.select(F.explode("shingles").alias("token")).groupBy(slot).count().toLocalIterator():
-        frequencies[place] = n
-    schema = "id long, component long, n long, token long, size long, role long, reach long, mark long"
-    early = saved(apart_sets.mapInArrow(_beginnings(frequencies, similarity), schema))
-    shared = early.where("mark = 1").groupBy("token").count().where("count > 1")
-    early = saved(early.join(sized(saved(shared.select("token"))), "token", "left_semi").drop("mark"))
-
+    schema = "id long, component long, n long, token long, size long, role long, reach long"
+    early = saved(_by_frequency(apart_sets).mapInArrow(_beginnings(similarity), schema))
     parts = early.groupBy(*key, "component").agg(F.count("*").alias("n"))
     lists = parts.groupBy(*key).agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
     early = saved(early.join(lists.where("parts > 1").drop("parts"), key))

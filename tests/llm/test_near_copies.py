@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from candela.llm.components import connected_components
-from candela.llm.near_copies import drop_near_copies, near_copy_groups
+from candela.llm.near_copies import _pairs_left_apart, drop_near_copies, near_copy_groups
 from candela.llm.sketches import similarity_sketches
 
 
@@ -63,6 +63,22 @@ def test_links_in_a_large_family_of_less_similar_pages(make_docs):
     assert got == {page: page - page % 2 if page < 80 else page for page in range(400)}
 
 
+def test_pages_of_one_template_are_not_all_compared(spark):
+    """100 families of 4 sets that share 360 of 400 shingles (0.82); two sets of the first family share 375 (0.88)."""
+    numbers = iter(np.random.default_rng(3).integers(0, 2**62, 10**6).tolist())
+    take = lambda n: [next(numbers) for _ in range(n)]
+    sets = []
+    for family in range(100):
+        template, both = take(360), take(15)
+        for page in range(4):
+            own = both + take(25) if family == 0 and page < 2 else take(40)
+            sets.append((4 * family + page, template + own))
+    members = spark.createDataFrame([(0, i // 4, i) for i, _ in sets], "band int, key long, id long")
+    groups = spark.createDataFrame([], "node long, component long")
+    sets = spark.createDataFrame(sets, "id long, shingles array<long>")
+    assert [tuple(pair) for pair in _pairs_left_apart(members, groups, sets, Fraction(85, 100)).collect()] == [(0, 1)]
+
+
 def test_odd_rows(odd_docs):
     rows = near_copy_groups(odd_docs).collect()
     assert len(rows) == odd_docs.count()
