@@ -6,9 +6,12 @@ import datetime as dt
 import json
 import random
 import statistics
+import time
 from collections import defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from candela.operators import direction, market
 from candela.operators.indicators import compute_features
@@ -218,6 +221,26 @@ def test_each_alert_is_raised_once_over_restarts(spark, tmp_path):
     assert_rows_match(got, expected)
 
 
+def test_long_history_sent_newest_first_takes_no_quadratic_time(spark):
+    n = 200_000
+    prices = [(F.col("id") % 7 + 1.0).alias(c) for c in PRICE_COLUMNS]
+    moment, day = F.timestamp_seconds(F.col("id") + 1_700_000_000), F.date_from_unix_date(F.lit(n) - F.col("id").cast("int"))
+    bars = spark.range(n).select(F.col("id").alias("msg_id"), moment.alias("published_at"), day.alias("date"), F.lit("A").alias("symbol"), *prices)
+    start = time.monotonic()
+    # No bar knows an earlier one, so each is its own average.
+    assert history.point_in_time_features(bars).where("sma_20 = close and price_gap_pct is null").count() == n
+    assert time.monotonic() - start < 20
+
+
+def test_known_days_in_any_order_of_arrival():
+    rng = np.random.default_rng(2)
+    for seen in (np.arange(70), np.arange(70)[::-1], rng.permutation(70)):
+        day, moment = np.arange(1, 71), seen.copy()
+        for row, found in enumerate(history._known_days(seen, day, moment)):
+            known = [d for d in range(1, row + 2) if seen[d - 1] <= seen[row]][-20:]
+            assert found.tolist() == [0] * (20 - len(known)) + known
+
+
 def test_history_grows_and_is_restated(spark):
     d = data_dir("odd")
     store = open_store(spark, d, "extend_test")
